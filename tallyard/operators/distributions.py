@@ -28,7 +28,7 @@ def density(df: DataFrame, value: str, by: Sequence[str], points: int = 1000) ->
     which the kernel sum follows to rounding error (the fast Gauss transform of Greengard and
     Strain, 1991), and only the cells meet the points near them.
     """
-    values = df.where(is_finite(value)).select(*by, F.col(value).alias("value"))
+    values = df.where(is_finite(value)).select(*by, F.col(value).alias("value")).dropna()
     grids = materialize(
         values.groupBy(*by)
         .agg(

@@ -81,7 +81,7 @@ def read_value_maps(spark: SparkSession, data_dir: str) -> ValueMaps:
     return ValueMaps(read_table(spark, data_dir, "value_maps"))
 
 
-def distinct_listings(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:
+def read_listing_columns(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:
     """`columns` of each raw listing. They are computed first, so that long texts are not shuffled."""
     named = [column.alias(name) for name, column in columns.items()]
     return read_table(spark, data_dir, "listings").select(*KEY, *named).distinct()
@@ -210,7 +210,7 @@ def listing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's lot as frontage, depth, unit and area, with metres converted to feet."""
-    return distinct_listings(spark, data_dir, lot_columns())
+    return read_listing_columns(spark, data_dir, lot_columns())
 
 
 def demographics_clean(spark: SparkSession, data_dir: str) -> DataFrame:
