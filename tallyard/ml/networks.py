@@ -6,6 +6,7 @@ task is simply run again from the same weights.
 """
 
 import base64
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -109,7 +110,8 @@ def _sum_arrays(arrays: DataFrame, n_tasks: int) -> np.ndarray:
     arrays = arrays.withColumn("part", F.spark_partition_id().cast("long"))
     while n_tasks > FAN_IN:
         groups = arrays.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part")
-        arrays, n_tasks = groups.applyInArrow(add, arrays.schema), -(-n_tasks // FAN_IN)
+        arrays = groups.applyInArrow(add, "sums array<double>, part long")
+        n_tasks = math.ceil(n_tasks / FAN_IN)
     sums = to_matrix(arrays.toArrow()["sums"])
     if not len(sums):
         raise ValueError("there are no training rows")

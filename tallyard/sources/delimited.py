@@ -1,5 +1,6 @@
 """Comma- and tab-separated files with a header row."""
 
+import itertools
 import re
 from collections.abc import Sequence
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.functions.numeric import quoted
 from tallyard.runtime import concurrently
 from tallyard.sources.folders import is_finished, list_folder
 
@@ -19,6 +21,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_NUMBER_PATTERNS = {
+    "long": r"\A *[+-]?\d{1,18} *\z",
+    "double": r"\A *(NaN|[+-]?(Inf(inity)?|(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?)) *\z",
+}
 
 
 def read_delimited(
@@ -34,8 +40,22 @@ def read_delimited(
     a scan. Fields may hold line breaks, so each file is read by one task; pass `multiline=False`
     for huge files that have none, and Spark will split them.
     """
-    reader = spark.read.options(**_DIALECT, sep=sep, multiLine=multiline, enforceSchema=False)
-    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+    reader = spark.read.options(**_DIALECT, sep=sep, enforceSchema=False)
+    # Without inference Spark reads just the header, and takes every column for text.
+    rows = reader.schema(schema or reader.csv(path).schema).csv(path, multiLine=multiline)
+    return rows if schema else _with_inferred_types(rows)
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Make a column a long or a double if it has values and all of them are such numbers.
+
+    Spark's own inference would also take codes such as `12D` or `5F` for numbers.
+    """
+    columns = [F.col(quoted(name)) for name in texts.columns]
+    patterns = list(_NUMBER_PATTERNS.values())
+    fits = texts.agg(*[F.array(*[F.every(c.rlike(p)) for p in patterns]) for c in columns]).first()
+    kinds = [next(itertools.compress(_NUMBER_PATTERNS, fit), "string") for fit in fits]
+    return texts.select([column.cast(kind) for column, kind in zip(columns, kinds)])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:

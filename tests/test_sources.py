@@ -30,7 +30,13 @@ def test_delimited_round_trip(spark, tmp_path, sep):
     schema, path = "id int, text string", str(tmp_path / "out")
     delimited.write_delimited(table(spark, schema, enumerate(AWKWARD)), path, sep)
     assert_same_rows(delimited.read_delimited(spark, path, sep, schema), enumerate(AWKWARD))
-    assert delimited.read_delimited(spark, path, sep).dtypes == [("id", "int"), ("text", "string")]
+    assert delimited.read_delimited(spark, path, sep).dtypes == [("id", "bigint"), ("text", "string")]
+
+
+def test_only_plain_numbers_are_inferred(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("seat,amount,a.b\n12D,1.5E7,-1\n5F,NaN,\n")
+    kinds = dict(delimited.read_delimited(spark, str(tmp_path / "t.csv")).dtypes)
+    assert kinds == {"seat": "string", "amount": "double", "a.b": "bigint"}
 
 
 def test_a_folder_is_loaded_by_extension(spark, tmp_path):
