@@ -6,138 +6,146 @@ functions, without a shuffle.
 """
 
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-ELEMENT_FIELDS = {
-    "node_id": pa.int32(),
-    "parent_id": pa.int32(),
-    "last_descendant_id": pa.int32(),
-    "tag": pa.string(),
-    "attrs": pa.list_(pa.string()),
-    "nth_child": pa.int32(),
-    "nth_of_type": pa.int32(),
-    "child_ids": pa.list_(pa.int32()),
-    "first_text": pa.string(),
-    "lead_text": pa.string(),
-    "text": pa.string(),
-}
+
+from tallyard.functions.arrays import to_lists
+from tallyard.functions.text import empty_to_null
+
+PARSED_PAGE = """
+    elements array<struct<
+        node_id int, parent_id int, last_descendant_id int, tag string, attrs array<string>,
+        nth_child int, nth_of_type int, child_ids array<int>, text_from int, text_to int
+    >>,
+    texts array<string>
+"""
 
 # The elements that the HTML standard gives no content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    r"""<(?:
-        (?P<start>[a-zA-Z][^\s/>]*+)
-        (?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?P<whole>>)?
-      | /(?P<end>[a-zA-Z][^\s/>]*+)[^>]*+>?
+    rf"""(<(?:
+        /[^>]*+>?
+      | script(?=[\s/>]){_ATTRIBUTES}(?<!/)> .*? (?=</script[\s/>]|\Z)
+      | style(?=[\s/>]){_ATTRIBUTES}(?<!/)> .*? (?=</style[\s/>]|\Z)
+      | [a-z]{_ATTRIBUTES}>?
       | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
-    )""",
-    re.VERBOSE | re.DOTALL | re.ASCII,
+      | [!?][^>]*+>?
+    ))""",
+    re.VERBOSE | re.DOTALL | re.ASCII | re.IGNORECASE,
 )
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in ("script", "style")}
+# Elements take far more memory in Python than in Arrow, so a batch is parsed in parts.
+_PAGES_AT_A_TIME = 128
 
 
-def _tokens(page: str) -> Iterator[tuple]:
-    """(text before, start tag, attributes, end tag) for each piece of markup, and the last text.
+def _read_markup(markup: str) -> tuple[str | None, list[str], str | None, str]:
+    """The tag that it opens, its attributes, the tag that it closes, and a script's raw text."""
+    if not (match := _TAG.match(markup)):
+        return None, [], None, ""
+    is_end, tag, source, raw_text = match[1], match[2].lower(), match[3], match[4]
+    if is_end:
+        return None, [], tag, ""
+    found = _ATTRIBUTE.findall(source)
+    attrs = [f"{name.lower()}={unescape(a or b or bare)}" for name, a, b, bare in found]
+    self_closed = source.endswith("/") and not (found and found[-1][3].endswith("/"))
+    return tag, attrs, tag if self_closed or tag in VOID_TAGS else None, raw_text
 
-    An element without content is its own start and end; a comment is neither.
-    """
-    position = 0
-    while markup := _MARKUP.search(page, position):
-        text, position = unescape(page[position : markup.start()]), markup.end()
-        start, source, whole, end = markup.groups()
-        if not whole:
-            yield text, None, None, end and end.lower()
-            continue
-        tag, found = start.lower(), _ATTRIBUTE.findall(source) if source else ()
-        attrs = [f"{name.lower()}={unescape(a or b or bare)}" for name, a, b, bare in found]
-        self_closed = source.endswith("/") and not (found and found[-1][3].endswith("/"))
-        yield text, tag, attrs, tag if self_closed or tag in VOID_TAGS else None
-        if tag in _RAW_TEXT_END and not self_closed:
-            stop = _RAW_TEXT_END[tag].search(page, position).start()
-            yield page[position:stop], None, None, None
-            position = stop
-    yield unescape(page[position:]), None, None, None
-
-
-def _elements(page: str, text_tags: Collection[str]) -> list[dict]:
-    """The page's elements in source order.
+
+def parse_batch(pages: Sequence[str | None]) -> pa.StructArray:
+    """The pages as `PARSED_PAGE`.
 
     An end tag closes the nearest open element of its name and everything opened since; without
     one it is ignored. Only the end of the page closes anything else.
     """
-    elements, texts, n_open = [], [], {}
-    stack = [{"node_id": None, "child_ids": [], "child_tags": {}, "text_from": 0}]
-
-    def close() -> str:
-        element = stack.pop()
-        tag, text_from = element["tag"], element["text_from"]
-        n_open[tag] -= 1
-        element["last_descendant_id"] = len(elements)
-        element["first_text"] = (texts[text_from] or None) if text_from < len(texts) else None
-        element["lead_text"] = "".join(texts[text_from : element.get("lead_to")])
-        if tag in text_tags:
-            element["text"] = "".join(texts[text_from:])
-        return tag
-
-    for text, start, attrs, end in _tokens(page):
-        texts.append(text)
-        if start:
-            parent, node_id = stack[-1], len(elements) + 1
-            parent.setdefault("lead_to", len(texts))
-            parent["child_ids"].append(node_id)
-            parent["child_tags"][start] = parent["child_tags"].get(start, 0) + 1
-            n_open[start] = n_open.get(start, 0) + 1
-            element = {
-                "node_id": node_id,
-                "parent_id": parent["node_id"],
-                "tag": start,
-                "attrs": attrs,
-                "nth_child": len(parent["child_ids"]),
-                "nth_of_type": parent["child_tags"][start],
-                "child_ids": [],
-                "child_tags": {},
-                "text_from": len(texts),
-            }
-            elements.append(element)
-            stack.append(element)
-        if end and n_open.get(end):
-            while close() != end:
-                pass
-    while len(stack) > 1:
-        close()
-    return elements
-
-
-def parse_html(
-    html: Column | str, text_tags: Collection[str] = (), fields: Sequence[str] = (*ELEMENT_FIELDS,)
-) -> Column:
-    """A page as an array with one struct per start tag; empty for null.
-
-    `node_id` is the position in the array, from 1. `attrs` holds `name=value` in source order.
-    `first_text` is the text directly after the start tag, `lead_text` all text before the first
-    child, and `text` all text inside; the last is filled only for `text_tags`.
+    read = cache(_read_markup)
+    tags, attrs, opened, closed, texts, page_ends = [], [], [], [], [], [(0, 0)]
+    for page_no, page in enumerate(pages, 1):
+        pieces, stack, n_open, at = _MARKUP.split(page or ""), [-page_no], {}, len(texts)
+        texts += [unescape(text) if "&" in text else text for text in pieces[::2]]
+        for start, own_attrs, end, raw_text in map(read, pieces[1::2]):
+            at += 1
+            if start:
+                opened += stack[-1], at
+                stack.append(len(tags))
+                tags.append(start)
+                attrs.append(own_attrs)
+                n_open[start] = n_open.get(start, 0) + 1
+                texts[at] = raw_text or texts[at]
+            while n_open.get(end):
+                element = stack.pop()
+                closed += element, len(tags), at
+                n_open[tags[element]] -= 1
+                if tags[element] == end:
+                    break
+        for element in stack[1:]:
+            closed += element, len(tags), len(texts)
+        page_ends.append((len(tags), len(texts)))
+
+    element_ends, text_ends = np.array(page_ends, np.int32).T.copy()
+    elements = _element_structs(tags, attrs, opened, closed, element_ends, text_ends)
+    lists = [(element_ends, elements), (text_ends, pa.array(texts, pa.string()))]
+    lists = [pa.ListArray.from_arrays(ends, values) for ends, values in lists]
+    return pa.StructArray.from_arrays(lists, ["elements", "texts"])
+
+
+def _element_structs(
+    tags: list, attrs: list, opened: list, closed: list, element_ends, text_ends
+) -> pa.StructArray:
+    """Turn positions within the batch into positions within each element's page."""
+    parent, text_from = np.array(opened, np.int32).reshape(-1, 2).T
+    closed = np.array(closed, np.int32).reshape(-1, 3)
+    index, last, text_to = closed[closed[:, 0].argsort()].T
+    first, first_text = (ends[:-1].repeat(np.diff(element_ends)) for ends in (element_ends, text_ends))
+    node_id, nested, tags = index - first + 1, parent >= 0, pa.array(tags, pa.string())
+    same_type = parent.astype(np.int64) * len(tags) + tags.dictionary_encode().indices.to_numpy()
+    fields = {
+        "node_id": node_id,
+        "parent_id": pa.array(parent - first + 1, mask=~nested),
+        "last_descendant_id": last - first,
+        "tag": tags,
+        "attrs": pa.array(attrs, pa.list_(pa.string())),
+        "nth_child": _number_within(parent),
+        "nth_of_type": _number_within(same_type),
+        "child_ids": to_lists(parent[nested], pa.array(node_id[nested]), len(tags)),
+        "text_from": text_from - first_text,
+        "text_to": text_to - first_text,
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _number_within(groups: np.ndarray) -> np.ndarray:
+    """Each entry's number, from 1, among the entries that equal it."""
+    order, numbers = groups.argsort(kind="stable"), np.empty(len(groups), np.int32)
+    numbers[order] = np.arange(1, len(groups) + 1) - groups[order].searchsorted(groups[order])
+    return numbers
+
+
+def parse_html(html: Column | str) -> Column:
+    """A page as its `elements`, one per start tag, and the `texts` between its markup.
+
+    An element's `node_id` is its position in the array, from 1, and `attrs` holds `name=value` in
+    source order. Its text is the `texts` from index `text_from` up to, but without, `text_to`.
     """
-    result = pa.list_(pa.struct([(name, ELEMENT_FIELDS[name]) for name in fields]))
-    text_tags = frozenset(text_tags)
 
-    @F.arrow_udf(from_arrow_type(result))
-    def elements(pages: pa.Array) -> pa.Array:
-        # A few pages at a time: elements take far more memory in Python than in Arrow.
-        slices = (pages[i : i + 32].to_pylist() for i in range(0, len(pages) or 1, 32))
-        parsed = ([_elements(page or "", text_tags) for page in some] for some in slices)
-        return pa.concat_arrays([pa.array(some, result) for some in parsed])
+    @F.arrow_udf(PARSED_PAGE)
+    def parsed(pages: pa.Array) -> pa.Array:
+        starts = range(0, len(pages) or 1, _PAGES_AT_A_TIME)
+        parts = (pages.slice(start, _PAGES_AT_A_TIME).to_pylist() for start in starts)
+        return pa.concat_arrays([parse_batch(part) for part in parts])
 
     # Marked so that the optimiser does not copy the parse into filters on its result.
-    return elements.asNondeterministic()(html)
+    return parsed.asNondeterministic()(html)
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -151,23 +159,26 @@ def is_a(element: Column, tag: str, css_class: str | None = None) -> Column:
     matches = element["tag"] == tag
     if css_class is None:
         return matches
-    return matches & F.array_contains(F.split(attribute(element, "class"), r"\s+"), css_class)
+    among = rf"\Aclass=(?s:.*\s)?{re.escape(css_class)}(?!\S)"
+    return matches & F.exists(element["attrs"], lambda a: a.contains(css_class) & a.rlike(among))
 
 
 class Page:
-    """Selectors over a column made by `parse_html`. Arrays come back in page order."""
+    """Selectors over the two fields of `parse_html`, as columns. Arrays come back in page order."""
 
-    def __init__(self, column: str):
-        self.elements = column
+    def __init__(self, elements: str = "elements", texts: str = "texts"):
+        self._elements = elements
+        self._texts = texts
 
     def all(self, matches: Callable[[Column], Column]) -> Column:
-        return F.filter(self.elements, matches)
+        return F.filter(self._elements, matches)
 
-    def first(self, matches: Callable[[Column], Column]) -> Column:
-        return F.get(self.all(matches), 0)
+    def first(self, matches: Callable[[Column], Column], read: Callable[[Column], Column]) -> Column:
+        """What `read` gives for the first matching element; null without one."""
+        return F.get(F.transform(F.slice(self.all(matches), 1, 1), read), 0)
 
     def element(self, node_id: Column) -> Column:
-        return F.try_element_at(self.elements, node_id)
+        return F.try_element_at(self._elements, node_id)
 
     def parent(self, element: Column) -> Column:
         return self.element(element["parent_id"])
@@ -178,7 +189,7 @@ class Page:
 
     def children(self, element: Column, *tags: str) -> Column:
         """The element's children, or only those with one of `tags`."""
-        children = F.transform(element["child_ids"], lambda node_id: self.element(node_id))
+        children = F.transform(element["child_ids"], self.element)
         return F.filter(children, lambda child: child["tag"].isin(*tags)) if tags else children
 
     def descendants(self, element: Column, tag: str) -> Column:
@@ -187,4 +198,23 @@ class Page:
             F.sequence(own_id, element["last_descendant_id"]),
             lambda node_id: (node_id != own_id) & (self.element(node_id)["tag"] == tag),
         )
-        return F.transform(inside, lambda node_id: self.element(node_id))
+        return F.transform(inside, self.element)
+
+    def text(self, element: Column) -> Column:
+        """All text inside the element."""
+        return self._joined(element["text_from"], element["text_to"])
+
+    def lead_text(self, element: Column) -> Column:
+        """The element's text before its first child."""
+        first_child = self.element(F.get(element["child_ids"], 0))
+        return self._joined(element["text_from"], F.nvl(first_child["text_from"], element["text_to"]))
+
+    def first_text(self, element: Column) -> Column:
+        """The text directly after the element's start tag; null if markup follows at once."""
+        start = element["text_from"]
+        return F.when(start < element["text_to"], empty_to_null(F.get(self._texts, start)))
+
+    def _joined(self, start: Column, stop: Column) -> Column:
+        # `slice` would copy all of the page's texts for every element.
+        own = F.transform(F.sequence(start, stop), lambda i: F.when(i < stop, F.get(self._texts, i)))
+        return F.array_join(own, "")

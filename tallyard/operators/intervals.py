@@ -65,13 +65,10 @@ def _gaps(busy: DataFrame, entity: str) -> DataFrame:
         .selectExpr(entity, f"inline(array(struct(start, stop), {closing}))")
         .groupBy(entity, "start")
         .agg(F.max("stop").alias("stop"))
-        # Each booking is preceded by a marker that sees only the bookings before it.
-        .selectExpr(entity, "start", "explode(array(null, stop)) as stop")
-    )
-    swept = with_running(bookings, "busy_until", "stop", ["start", "stop"], [entity], how="max")
-    return swept.where("stop is null and (busy_until is null or busy_until < start)").selectExpr(
-        entity, "busy_until as gap_start", "start as gap_stop"
     )
+    swept = with_running(bookings, "gap_start", "stop", ["start"], [entity], "max", inclusive=False)
+    gaps = swept.where("gap_start is null or gap_start < start")
+    return gaps.selectExpr(entity, "gap_start", "start as gap_stop")
 
 
 def overlap_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:

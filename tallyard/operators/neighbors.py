@@ -23,7 +23,7 @@ from tallyard.runtime import broadcast_limit, materialize, shuffle_width, stage
 # Neighbours are ordered by the rounded `sq_distance`; `distance` is unrounded.
 NEIGHBOR = "slot int, sq_distance double, donor_id long, distance double, value double"
 _FIELDS = [field.split()[0] for field in NEIGHBOR.split(", ")]
-LEAF_SIZE = 96
+LEAF_SIZE = 128
 SAMPLE_PER_CELL = 256
 MIN_BLOCK_ROWS = 64
 
@@ -44,10 +44,11 @@ class NeighborIndex:
         self.k, self.skip_slot, self.shrink = k, skip_slot, (1 + tolerance) ** -2
         spark = donors.sparkSession
 
-        # Of donors that are alike, only the k with the lowest ids can ever be chosen.
+        # Of donors that are alike, only the k with the lowest ids can be chosen. The hash sorts fast.
         known = F.transform("values", lambda value: value.isNotNull())
         donors = donors.select("donor_id", "vector", "values", known.alias("known"))
-        donors = materialize(best_per_group(donors, ["vector", "known"], ["donor_id"], k))
+        alike = [F.xxhash64("vector"), "vector", "known"]
+        donors = materialize(best_per_group(donors, alike, ["donor_id"], k))
         width = F.max(1 + F.size("vector") + F.size("values"))
         count, width = donors.agg(F.count("*"), width).first()
         self.block_rows = max(broadcast_limit(spark) // (8 * (width or 1)), MIN_BLOCK_ROWS)
@@ -99,10 +100,10 @@ class NeighborIndex:
             "_query", "neighbors", vector.alias("vector"), F.explode(slots).alias("slot")
         )
         last = F.get(F.filter("neighbors", lambda n: n["slot"] == F.col("slot")), self.k - 1)
-        reach = F.coalesce(last["sq_distance"] * self.shrink, F.lit(math.inf))
-        cells = self._cells_within()("vector", "slot", reach)
-        probes = stage(asked.select("_query", "vector", "slot", cells.alias("cells")))
-        return probes.select("_query", "vector", "slot", F.explode("cells").alias("cell"))
+        reach = F.coalesce(last["sq_distance"], F.lit(math.inf))
+        cells = self._cells_within()("vector", "slot", F.col("reach") * self.shrink)
+        probes = stage(asked.withColumn("reach", reach).withColumn("cell", cells).drop("neighbors"))
+        return probes.withColumn("cell", F.explode("cell"))
 
     def _search_cells(self, probes: DataFrame) -> DataFrame:
         """The nearest donors of each probe within each block of its cell."""
@@ -110,8 +111,9 @@ class NeighborIndex:
 
         def search_block(block: pa.Table, donors: pa.Table) -> pa.Table:
             searcher = _Searcher(_donor_arrays(donors), *settings)
-            asked, found = searcher.search(to_matrix(block["vector"]), block["slot"].to_numpy())
-            return pa.Table.from_struct_array(found).add_column(0, "_query", block[0].take(asked))
+            slots, reach = block["slot"].to_numpy(), block["reach"].to_numpy()
+            asked, found = searcher.search(to_matrix(block["vector"]), slots, reach)
+            return pa.table([block["_query"].take(asked), *found.flatten()], ["_query", *_FIELDS])
 
         def shards(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias(name))
@@ -146,7 +148,8 @@ class NeighborIndex:
             searcher = _Searcher(sample.value, *settings)
             for vectors, slots in batches:
                 owners = slots.value_parent_indices().to_numpy()
-                asked, found = searcher.search(to_matrix(vectors)[owners], slots.flatten().to_numpy())
+                slots, anywhere = slots.flatten().to_numpy(), np.full(len(owners), np.inf)
+                asked, found = searcher.search(to_matrix(vectors)[owners], slots, anywhere)
                 yield to_lists(owners[asked], found, len(vectors))
 
         # Marked so that the optimiser does not copy the search into filters on its result.
@@ -193,8 +196,8 @@ class _Searcher:
         self.known = ~np.isnan(self.values)
         self.trees = {}
 
-    def search(self, queries: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
-        """The neighbours of all queries in one flat array, with the query that each belongs to."""
+    def search(self, queries: np.ndarray, slots: np.ndarray, reach: np.ndarray) -> tuple:
+        """The neighbours within squared distance `reach` as one flat array, and whose each is."""
         shape = len(slots), self.k
         rounded, distances, donors = np.zeros(shape), np.zeros(shape), np.full(shape, -1)
         for slot in np.intersect1d(slots, np.flatnonzero(self.known.any(axis=0))):
@@ -204,11 +207,11 @@ class _Searcher:
                 self.trees[slot] = SplitTree(points, LEAF_SIZE)
             tree, asking = self.trees[slot], slots == slot
             wanted = np.delete(queries[asking], skipped, axis=1)
-            rounded[asking], rows = tree.nearest(wanted, self.k, self.shrink)
+            rounded[asking], rows = tree.nearest(wanted, reach[asking], self.k, self.shrink)
             distances[asking] = np.linalg.norm(wanted[:, None] - tree.points[rows], axis=2)
             donors[asking] = np.where(rows < 0, -1, eligible[rows])
 
-        asked, place = np.nonzero(donors >= 0)
+        asked, place = np.nonzero((donors >= 0) & (rounded <= reach[:, None]))
         donor, slot = donors[asked, place], slots[asked]
         ranking = [slot, rounded[asked, place], self.ids[donor]]
         fields = [*ranking, distances[asked, place], self.values[donor, slot]]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyard.functions.numeric import as_column
+from tallyard.functions.numeric import as_column, flag
 from tallyard.runtime import shuffle_width
 
 # Ranges differ in size by chance; several per task even that out.
@@ -32,16 +32,16 @@ def with_running(
     by: Sequence[str] = (),
     how: str = "sum",
     total: str | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add `name`: the sum, min or max of `value` over a row and those before it in its group.
 
-    The order is ascending with nulls first, and should be free of ties. `total` names a further
-    column for the aggregate of the whole group. `df` is scanned three times and shuffled once, so
-    materialize it first if it is costly.
+    The order is ascending with nulls first, and should be free of ties. Unless `inclusive`, the row
+    itself is left out. `total` names a further column for the aggregate of the whole group. `df` is
+    scanned three times and shuffled once, so materialize it first if it is costly.
     """
     aggregate, combine = _AGGREGATES[how]
-    number = _range_number(df, [*by, *order_by]).alias("_range")
-    sliced = df.withColumn("_slice", F.struct(*by, number))
+    sliced = with_range(df, [*by, *order_by]).withColumn("_slice", F.struct(*by, "_range"))
 
     # This window sees one row per range, however large the group is.
     group = Window.partitionBy(*[f"_slice.{key}" for key in by])
@@ -57,9 +57,9 @@ def with_running(
     )
 
     so_far = Window.partitionBy("_slice").orderBy(*order_by)
-    own = aggregate(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return (
-        sliced.withColumn("_own", own)
+        sliced.withColumn("_own", aggregate(value).over(so_far))
         .join(carried, "_slice")
         .select(
             *df.columns,
@@ -77,7 +77,7 @@ def with_position(
 
 
 def best_per_group(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], n: int = 1
+    df: DataFrame, by: Sequence[Column | str], order_by: Sequence[Column | str], n: int = 1
 ) -> DataFrame:
     """The first `n` rows of each group.
 
@@ -96,26 +96,26 @@ def top_ranked(df: DataFrame, name: str, order_by: Sequence[Column | str], n: in
     return rows.select((F.col("_index") + 1).alias(name), "_row.*").drop("_order")
 
 
-def _range_number(df: DataFrame, keys: Sequence[Column | str]) -> Column:
-    """A number that never falls as the keys rise. The sample decides only how even the ranges are."""
+def with_range(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Add `_range`, which never falls as the keys rise. The sample decides only how even it is."""
     names = [f"key_{i}" for i in range(len(keys))]
     named = [as_column(key).alias(name) for key, name in zip(keys, names)]
-    keyed = df.select(*named)
+    keyed, n_ranges = df.select(*named), RANGES_PER_TASK * shuffle_width(df.sparkSession)
 
+    # The least hash of each hash bucket is a uniform sample that needs no row count.
     draw = F.xxhash64(*names)
     sample = (
-        keyed.groupBy(F.pmod(draw, RANGES_PER_TASK * shuffle_width(df.sparkSession)))
+        keyed.groupBy(F.pmod(draw, n_ranges - 1))
         .agg(*[F.min_by(name, draw).alias(name) for name in names])
+        .orderBy(*names)
         .select(F.to_json(F.struct(*names)))
-        .collect()
-    )
-    as_json = "[" + ",".join(row[0] for row in sample) + "]"
-    bounds = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keyed.schema)))
-
-    key = F.struct(*named)
-    strides = [2**bit for bit in range(len(sample).bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda at, stride: F.when(key >= F.get(bounds, at + stride - 1), at + stride).otherwise(at),
     )
+    bounds = [row[0] for row in sample.head(n_ranges)]
+
+    # A binary search with one projection per step, which keeps it in generated code.
+    ranged = df.withColumns({"_key": F.struct(*named), "_range": F.lit(0)})
+    for bit in reversed(range(len(bounds).bit_length())):
+        middles = F.lit(f"[{','.join(bounds[2**bit - 1 :: 2 ** (bit + 1)])}]")
+        middle = F.get(F.from_json(middles, ArrayType(keyed.schema)), "_range")
+        ranged = ranged.withColumn("_range", 2 * F.col("_range") + flag(F.col("_key") >= middle))
+    return ranged.drop("_key")

@@ -4,7 +4,7 @@ Assignments come from a hash of the row's key, so reruns, retried tasks, row ord
 never move a row, and all rows of one key stay together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +33,16 @@ def with_stratified_fold(df: DataFrame, key: str, label: str, folds: int) -> Dat
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
 
 
-def label_codes(df: DataFrame, name: str) -> DataFrame:
+def label_codes(df: DataFrame, name: str, expected: Iterable[str] = ()) -> DataFrame:
     """The classes of text column `name`, trimmed, each with its `label` and `class_weight`.
 
-    Labels count from 0 in code-point order. The weight is all rows over the rows of the class.
+    Labels count from 0 in code-point order; `expected` classes keep their place even without rows.
+    The weight is all rows over the rows of the class.
     """
     counts = df.groupBy(strip(name).alias(name)).count().dropna()
-    classes = sorted(collect_at_most(counts, MAX_LEVELS, "classes"))
-    total = sum(count for _, count in classes)
-    codes = [(value, label, total / count) for label, (value, count) in enumerate(classes)]
+    sizes = dict(collect_at_most(counts, MAX_LEVELS, "classes"))
+    classes, total = sorted({*sizes, *expected}), sum(sizes.values())
+    codes = [(c, label, total / sizes[c]) for label, c in enumerate(classes) if c in sizes]
     return constant_table(df.sparkSession, codes, f"{name} string, label int, class_weight double")
 
 

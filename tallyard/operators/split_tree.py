@@ -7,7 +7,6 @@ import numpy as np
 
 # Squared distances are compared at this many decimals, so rounding noise cannot break a tie.
 DECIMALS = 8
-_TIE = 10.0**-DECIMALS
 
 
 class _Split(NamedTuple):
@@ -61,7 +60,7 @@ class SplitTree:
         pending = [(0, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
             node, rows, gap = pending.pop()
-            near = gap * (1 - 1e-9) <= reach[rows] + _TIE
+            near = _within(gap, reach[rows])
             rows, gap = rows[near], gap[near]
             if len(rows) and node in self.cells:
                 yield node, rows
@@ -72,30 +71,35 @@ class SplitTree:
                 pending.append((left, rows, np.where(x > cut, across, gap)))
                 pending.append((right, rows, np.where(x <= cut, across, gap)))
 
-    def nearest(self, queries: np.ndarray, k: int, shrink: float = 1.0) -> tuple:
-        """Squared distances and rows of the k nearest points, nearest first and lower rows on ties.
+    def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, shrink: float) -> tuple:
+        """Squared distances and rows of the k nearest points; the lower row wins a tie.
 
-        Places beyond the number of points hold the row -1. A `shrink` below 1 narrows the reach
-        within which further cells are searched, which makes the search approximate.
+        Points beyond a query's squared distance in `limits` may be missed, and unfilled places hold
+        the row -1. A `shrink` below 1 narrows the reach within which further cells are searched,
+        which makes the search approximate.
         """
-        queries, copies = np.unique(queries, axis=0, return_inverse=True)
+        distinct, copies = np.unique(np.c_[queries, limits], axis=0, return_inverse=True)
+        queries, reach = distinct[:, :-1], distinct[:, -1].copy()
         distances, found = np.full((len(queries), k), np.inf), np.full((len(queries), k), -1)
-        reach, home = np.full(len(queries), np.inf), np.zeros(len(queries), int)
+        home = np.zeros(len(queries), int)
 
         def search(cell: int, rows: np.ndarray) -> None:
             members = self.cells[cell]
             points = self.points[members]
+            # The box around a cell's points is often much smaller than the cell.
+            outside = queries[rows] - queries[rows].clip(points.min(axis=0), points.max(axis=0))
+            rows = rows[_within(np.einsum("ij,ij->i", outside, outside), reach[rows])]
             step = max(1, 2**18 // max(points.size, 1))
             for some in (rows[i : i + step] for i in range(0, len(rows), step)):
                 apart = queries[some, None, :] - points
                 new = np.einsum("ijk,ijk->ij", apart, apart).round(DECIMALS)
-                closer = new.min(axis=1, initial=np.inf) <= distances[some, -1]
+                closer = new.min(axis=1) <= distances[some, -1]
                 some, new = some[closer], new[closer]
                 pooled = np.hstack([distances[some], new])
                 pooled_rows = np.hstack([found[some], np.broadcast_to(members, new.shape)])
                 best = np.arange(len(some))[:, None], np.lexsort((pooled_rows, pooled))[:, :k]
                 distances[some], found[some] = pooled[best], pooled_rows[best]
-                reach[some] = distances[some, -1] * shrink
+                reach[some] = np.minimum(reach[some], distances[some, -1] * shrink)
 
         for cell, rows in self.home_cells(queries):
             home[rows] = cell
@@ -105,6 +109,11 @@ class SplitTree:
         return distances[copies.ravel()], found[copies.ravel()]
 
 
+def _within(gap: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether a point at squared distance `gap` could, once rounded, still tie with `reach`."""
+    return gap * (1 - 1e-9) <= reach + 10.0**-DECIMALS
+
+
 def _choose_cut(points: np.ndarray) -> tuple[int, float] | None:
     """A cut near the median of the axis that varies most; None if all points are equal."""
     spread = (points - points[0]).var(axis=0)

@@ -1,7 +1,5 @@
 """What all jobs on a stored crawl share: parsing its pages and choosing among repeated fetches."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tallyard.runtime import spread
 from tallyard.sources.tables import read_table
 
 # Selectors for the rows that `parse_pages` returns.
-PAGE = Page("elements")
+PAGE = Page()
 
 ELEMENT_COLUMNS = (
     "node_id",
@@ -21,7 +19,6 @@ ELEMENT_COLUMNS = (
     "attrs",
     "nth_child",
     "nth_of_type",
-    "first_text",
 )
 
 
@@ -29,10 +26,14 @@ def read_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
 
 
-def parse_pages(crawl: DataFrame, kind: str, text_tags: Collection[str] = ()) -> DataFrame:
-    """The fetches of one kind of page that have content, with `elements` in place of `html`."""
+def parse_pages(crawl: DataFrame, kind: str) -> DataFrame:
+    """The fetches of one kind of page that have content, with their `html` parsed for `PAGE`."""
     fetched = crawl.where((F.col("page_kind") == kind) & F.col("html").isNotNull())
-    return fetched.withColumn("elements", parse_html("html", text_tags)).drop("html")
+    return _parsed(fetched)
+
+
+def _parsed(crawl: DataFrame) -> DataFrame:
+    return crawl.withColumn("page", parse_html("html")).select("*", "page.*").drop("html", "page")
 
 
 def latest_fetch(fetches: DataFrame) -> DataFrame:
@@ -42,6 +43,9 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
 
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as one row per HTML element, for extractions written as plain table queries."""
-    elements = parse_html("html", fields=ELEMENT_COLUMNS).alias("elements")
-    pages = read_crawl(spark, data_dir).where("html is not null").select("page_id", elements)
-    return pages.select("page_id", F.inline("elements"))
+    pages = _parsed(read_crawl(spark, data_dir))
+    return pages.select("page_id", "texts", F.explode("elements").alias("element")).select(
+        "page_id",
+        *[f"element.{name}" for name in ELEMENT_COLUMNS],
+        PAGE.first_text(F.col("element")).alias("first_text"),
+    )

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.html import attribute, is_a
-from tallyard.functions.text import any_of, delete_chars, empty_to_null, squish, strip, title_case
+from tallyard.functions.text import (
+    WHITE_SPACE,
+    any_of,
+    delete_chars,
+    empty_to_null,
+    squish,
+    strip,
+    title_case,
+)
 from tallyard.operators.chains import follow_chains
 from tallyard.operators.joins import join_lookup
 from tallyard.plans.crawl.pages import PAGE, latest_fetch, parse_pages, read_crawl
@@ -23,7 +31,7 @@ def report_pages(crawl: DataFrame, with_tables: bool = False) -> DataFrame:
     links = PAGE.all(lambda a: is_a(a, "a") & (attribute(PAGE.parent(a), "direction") == "next"))
     next_href = F.get(F.array_compact(F.transform(links, lambda a: attribute(a, "href"))), 0)
     extracted = [next_href.alias("next_href"), *([_tables().alias("tables")] if with_tables else [])]
-    pages = parse_pages(crawl, "report", ("th", "td") if with_tables else ())
+    pages = parse_pages(crawl, "report")
     return stage(latest_fetch(pages.select("page_id", "url", "fetched_at", *extracted)))
 
 
@@ -35,8 +43,8 @@ def _tables() -> Column:
         return F.flatten(F.transform(parts, lambda section: PAGE.children(section, "tr")))
 
     def cell_text(cell: Column) -> Column:
-        label = squish(delete_chars(cell["text"], "\r\n"))
-        return F.when(cell["tag"] == "th", label).otherwise(strip(cell["text"]))
+        label = squish(delete_chars(PAGE.text(cell), "\r\n"))
+        return F.when(cell["tag"] == "th", label).otherwise(strip(PAGE.text(cell)))
 
     def cells(row: Column) -> Column:
         return F.transform(PAGE.children(row, "th", "td"), cell_text)
@@ -46,7 +54,7 @@ def _tables() -> Column:
         return F.struct(
             attribute(table, "id").alias("table_id"),
             attribute(table, "summary").alias("summary"),
-            F.transform(head, lambda th: F.regexp_replace(th["text"], r"(?U)\s", "")).alias("head"),
+            F.transform(head, lambda th: delete_chars(PAGE.text(th), WHITE_SPACE)).alias("head"),
             F.transform(rows(table, "tbody"), cells).alias("rows"),
         )
 

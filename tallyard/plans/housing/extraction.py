@@ -14,7 +14,8 @@ from tallyard.plans.crawl.pages import PAGE, latest_fetch, parse_pages, read_cra
 from tallyard.runtime import stage
 from tallyard.sources.tables import LISTING_DETAILS, LISTING_FIELDS, LISTING_ROOMS
 
-# The classes that mark the sale date and each figure on an area page.
+# The classes that mark the link to more results, and the sale date and figures of an area page.
+NEXT_PAGE_CLASS = "icon-arrow-right-open"
 SOLD_DATE_CLASS = "rng-listing-details-main-information-market-estimate"
 AREA_MARKERS = {
     "median_age": "rni-median-age",
@@ -40,7 +41,7 @@ def discover_listing_urls(crawl: DataFrame, cities: Sequence[str] | None = None)
         return F.array_compact(F.transform(links, lambda link: attribute(link, "href")))
 
     links = F.flatten(F.transform(PAGE.all(lambda e: is_a(e, "loading-data")), listing_links))
-    next_page = attribute(PAGE.first(lambda e: is_a(e, "a", "icon-arrow-right-open")), "href")
+    next_page = PAGE.first(lambda a: is_a(a, "a", NEXT_PAGE_CLASS), lambda a: attribute(a, "href"))
     pages = parse_pages(crawl, "results").select(
         "page_id", "url", "fetched_at", links.alias("links"), next_page.alias("next")
     )
@@ -55,27 +56,25 @@ def discover_listing_urls(crawl: DataFrame, cities: Sequence[str] | None = None)
 
 def _span_in(css_class: str, number: int = 1) -> Column:
     """The text of the first span that is the `number`th span of a div with this class."""
-    return PAGE.first(
-        lambda span: is_a(span, "span")
-        & (span["nth_of_type"] == number)
-        & is_a(PAGE.parent(span), "div", css_class)
-    )["text"]
 
+    def matches(span: Column) -> Column:
+        in_place = is_a(span, "span") & (span["nth_of_type"] == number)
+        return in_place & is_a(PAGE.parent(span), "div", css_class)
 
-def _detail_tables() -> Column:
-    """Each details table as its rows; a row holds the texts of its spans and first paragraph."""
+    return PAGE.first(matches, PAGE.text)
+
+
+def _detail_rows(first_table: int, n_tables: int, tag: str) -> Column:
+    """The rows of some of the page's details tables, each as the texts of its `tag` elements."""
 
     def rows(table: Column) -> Column:
-        divs = F.filter(PAGE.descendants(table, "div"), lambda d: is_a(PAGE.parent(d), "section"))
-        return F.transform(
-            divs,
-            lambda row: F.struct(
-                PAGE.descendants(row, "span")["text"].alias("spans"),
-                F.get(PAGE.descendants(row, "p"), 0)["text"].alias("paragraph"),
-            ),
-        )
+        return F.filter(PAGE.descendants(table, "div"), lambda d: is_a(PAGE.parent(d), "section"))
 
-    return F.transform(PAGE.all(lambda element: is_a(element, "details-table")), rows)
+    tables = F.slice(PAGE.all(lambda e: is_a(e, "details-table")), first_table, n_tables)
+    return F.transform(
+        F.flatten(F.transform(tables, rows)),
+        lambda row: F.transform(PAGE.descendants(row, tag), PAGE.text),
+    )
 
 
 def rollup_rooms(rooms: Column) -> dict[str, Column]:
@@ -107,29 +106,27 @@ def extract_listings(crawl: DataFrame) -> DataFrame:
     for error pages) and the `reason` why the page cannot be used, if there is one. Details are
     told apart by position alone, so with any other number of rows than expected all are null.
     """
-    address = PAGE.first(lambda e: is_a(e, "span") & (attribute(e, "itemprop") == "streetAddress"))
+
+    def is_address(span: Column) -> Column:
+        return is_a(span, "span") & F.array_contains(span["attrs"], "itemprop=streetAddress")
+
     fields = {
-        "address": address["text"],
+        "address": PAGE.first(is_address, PAGE.text),
         "list_price": delete_chars(_span_in("list-price"), "$,"),
         "sold_price": delete_chars(_span_in("sold-price"), "$,"),
         "beds": delete_text(_span_in("beds-baths", 1), " beds"),
         "baths": delete_text(_span_in("beds-baths", 2), " baths"),
         "parking": delete_text(_span_in("beds-baths", 4), " parking"),
-        "description": PAGE.first(lambda element: is_a(element, "p", "description"))["text"],
+        "description": PAGE.first(lambda p: is_a(p, "p", "description"), PAGE.text),
+        "details": _detail_rows(1, 3, "span"),
+        "rooms": _detail_rows(4, 1, "span"),
+        "extras": F.get(F.flatten(_detail_rows(5, 1, "p")), 0),
     }
-    texts = parse_pages(crawl, "listing", ("span", "p"))
-    texts = texts.withColumns({**fields, "tables": _detail_tables()}).drop("elements")
+    texts = parse_pages(crawl, "listing").withColumns(fields).drop("elements", "texts")
 
-    # The fourth table lists rooms up to its first short row, and the fifth holds the extras.
-    room_rows = F.flatten(F.slice("tables", 4, 1))["spans"]
-    is_short = F.array_append(F.transform(room_rows, lambda spans: F.size(spans) < 3), True)
-    parts = texts.withColumns(
-        {
-            "details": F.flatten(F.slice("tables", 1, 3))["spans"],
-            "rooms": F.slice(room_rows, 1, F.array_position(is_short, True).cast("int") - 1),
-            "extras": F.get(F.array_compact(F.get("tables", 4)["paragraph"]), 0),
-        }
-    )
+    # The list of rooms ends before its first short row.
+    is_short = F.array_append(F.transform("rooms", lambda spans: F.size(spans) < 3), True)
+    rooms = F.slice("rooms", 1, F.array_position(is_short, True).cast("int") - 1)
 
     def detail_value(spans: Column) -> Column:
         return null_where(F.get(spans, 1), F.get(spans, 1).isin("", "Error"))
@@ -138,12 +135,13 @@ def extract_listings(crawl: DataFrame) -> DataFrame:
     reason = F.when(F.col("address").isNull(), "no street address").when(
         detail_rows != expected, F.format_string(f"%d detail rows, not {expected}", detail_rows)
     )
-    checked = parts.withColumns(
+    checked = texts.withColumns(
         {
             "is_listing": F.col("address").isNotNull(),
             "detail_rows": detail_rows,
             "reason": reason,
             "details": F.when(detail_rows == expected, F.transform("details", detail_value)),
+            "rooms": rooms,
         }
     )
     return checked.withColumns(
@@ -153,19 +151,21 @@ def extract_listings(crawl: DataFrame) -> DataFrame:
             **rollup_rooms(F.col("rooms")),
             "date_scraped": F.col("fetched_at").cast("date").cast("string"),
         }
-    ).drop("tables", "details", "rooms")
+    ).drop("details", "rooms")
 
 
 def extract_area_values(crawl: DataFrame) -> DataFrame:
     """The raw sale date and figures of each fetch of an area page that shows a date and an age."""
 
     def figure(marker: str) -> Column:
-        icon = PAGE.first(lambda i: is_a(i, "i", marker) & is_a(PAGE.next_sibling(i), "div"))
-        text = PAGE.element(icon["last_descendant_id"] + 1)["lead_text"]
+        text = PAGE.first(
+            lambda icon: is_a(icon, "i", marker) & is_a(PAGE.next_sibling(icon), "div"),
+            lambda icon: PAGE.lead_text(PAGE.next_sibling(icon)),
+        )
         return strip(delete_text(text, "\r"))
 
     values = F.array(_span_in(SOLD_DATE_CLASS), *map(figure, AREA_MARKERS.values()))
-    pages = parse_pages(crawl, "area", ("span",)).select(
+    pages = parse_pages(crawl, "area").select(
         "page_id", "url", F.transform(values, lambda value: empty_to_null(value)).alias("values")
     )
     named = [F.get("values", i).alias(name) for i, name in enumerate(AREA_VALUES)]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyard.functions.numeric import quoted
 from tallyard.runtime import concurrently
 from tallyard.sources.folders import is_finished, list_folder
+from tallyard.sources.stored import StoredTable
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -65,9 +66,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
 
 def write_predictions(
     df: DataFrame, key: str, prediction: str, path: str, header: Sequence[str]
-) -> None:
-    """Write a key and its integer label as CSV, under the two column names of `header`."""
-    write_delimited(df.select(key, F.col(prediction).cast("int")).toDF(*header), path)
+) -> str:
+    """Write a key and its integer label as CSV, under the two column names of `header`.
+
+    Each call fills and returns a new numbered folder under `path`, so no earlier set is lost.
+    """
+    folder = StoredTable(df.sparkSession, path).next_folder("replace")
+    write_delimited(df.select(key, F.col(prediction).cast("int")).toDF(*header), folder)
+    return folder
 
 
 def read_directory(

@@ -44,12 +44,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        self._write(rows, "replace")
+        rows.write.parquet(self.next_folder("replace"))
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return the whole table as read back."""
-        self._write(rows, "append")
+        rows.write.parquet(self.next_folder("append"))
         return self.read(rows.schema)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -66,9 +66,10 @@ class StoredTable:
         newest = current[-1].number if current else 0
         return [w.path for w in self._writes() if w.number < newest and w not in current]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def next_folder(self, kind: str) -> str:
+        """Where the next `replace` or `append` is to be written."""
         number = max((write.number for write in self._writes()), default=0) + 1
-        rows.write.parquet(f"{self.path}/{number:08d}-{kind}")
+        return f"{self.path}/{number:08d}-{kind}"
 
     def _writes(self) -> list[_Write]:
         names = map(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path))

@@ -33,7 +33,7 @@ def test_running_aggregates_match_a_loop(spark, skewed, how, combine):
 
 def test_a_hot_group_and_a_hot_value_are_cut_into_ranges(spark, skewed):
     df = table(spark, "id long, key string, x double", skewed)
-    sizes = df.groupBy(ordering._range_number(df, ["key", "x", "id"])).count().collect()
+    sizes = ordering.with_range(df, ["key", "x", "id"]).groupBy("_range").count().collect()
     assert max(row["count"] for row in sizes) < len(skewed) / 8
 
 

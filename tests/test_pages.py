@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.functions.html import _elements
+from tallyard.functions.html import parse_batch
 from tallyard.plans.crawl import pages, reports
 from tallyard.plans.housing import extraction, intake
 from tallyard.sources.stored import StoredTable
@@ -45,13 +45,18 @@ def pick(rows, *columns):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_tag_soup_is_read_like_the_standard_parser_reads_it(html):
-    found = [tuple(e[name] for name in pages.ELEMENT_COLUMNS) for e in _elements(html, ())]
+    page = parse_batch(["<p>the page before", html]).to_pylist()[1]
+    found = [
+        (*map(e.get, pages.ELEMENT_COLUMNS), "".join(page["texts"][e["text_from"] : e["text_to"]][:1]) or None)
+        for e in page["elements"]
+    ]
     assert found == page_trees.elements(html)
 
 
 @pytest.mark.parametrize("tail", ['<a href="x', "<!-- <b>", "</di", "<script><b>"])
 def test_a_page_may_end_inside_markup(tail):
-    assert [e["tag"] for e in _elements(f"<p>a{tail}", ())] in (["p"], ["p", "script"])
+    elements = parse_batch([f"<p>a{tail}"]).to_pylist()[0]["elements"]
+    assert [e["tag"] for e in elements] == ["p"] + ["script"] * ("script" in tail)
 
 
 def test_page_elements(spark, rough_dir, crawl):

@@ -17,7 +17,7 @@ from tallyard.sources.stored import StoredTable
 from tallyard.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, plan_of, records, table
 
-AWKWARD = ['a,"b"', " padded\t", "two\nlines", "back\\slash\\", "#é🙂", "007", None]
+AWKWARD = ['a,"b"', " padded\t", "two\nlines", "a\r\nb\rc", "back\\slash\\", "#é🙂", "007", None]
 
 
 def failing(spark):
@@ -99,8 +99,10 @@ def test_a_merged_table_compacts_without_changing(spark, tmp_path):
 
 def test_a_database_table_changes_in_one_transaction(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    numbers = DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numbers")
-    numbers.append(spark.range(2))
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    numbers = DatabaseTable(spark, url, "numbers", split_by="id", splits=3)
+    for _ in range(2):
+        append_new(numbers, spark.range(2), ["id"])
     assert_same_rows(numbers.append(spark.range(1)), zip([0, 0, 1]))
     with pytest.raises(Exception, match="lost"):
         numbers.replace(failing(spark))
@@ -109,7 +111,7 @@ def test_a_database_table_changes_in_one_transaction(spark, tmp_path):
     assert_same_rows(numbers.read(), zip([0, 0, 1]))
 
     numbers.replace(spark.range(10, 20))
-    part = numbers.read(["id"], F.col("id") > 16, split_by="id", splits=3)
+    part = numbers.read().where("id > 16")
     assert "GreaterThan(id,16)" in plan_of(part) and part.rdd.getNumPartitions() == 3
     assert_same_rows(part, zip([17, 18, 19]))
 
