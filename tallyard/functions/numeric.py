@@ -23,6 +23,10 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def nan_to_null(column: Column | str) -> Column:
     return F.nanvl(column, F.lit(None).cast("double"))
 

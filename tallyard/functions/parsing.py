@@ -20,9 +20,9 @@ def _whole(column: Column | str, pattern: str, group: int = 1) -> Column:
 
 
 def parse_amount(column: Column | str, signed: bool = False) -> Column:
-    """A number such as `$4,123.50`; `$`, `,` and surrounding white space are ignored."""
-    sign = "-?" if signed else ""
-    return _whole(delete_chars(column, "$,"), rf"[\s\h]*({sign}{DECIMAL})[\s\h]*").try_cast("double")
+    """A number such as `$4,123.50`; `$`, `,` and surrounding spaces are ignored."""
+    bare, sign = delete_text(delete_text(column, "$"), ","), "-?" if signed else ""
+    return F.when(bare.rlike(rf"\A *{sign}{DECIMAL} *\z"), bare.try_cast("double"))
 
 
 def parse_count(column: Column | str) -> Column:
@@ -40,7 +40,7 @@ def split_plus(column: Column | str) -> tuple[Column, Column]:
 def split_percentages(column: Column | str) -> tuple[Column, Column]:
     """`60% / 40%` as (0.6, 0.4); both are null unless both are numbers."""
     parts = F.split(delete_text(column, "%"), "/", 2)
-    first, second = (parse_amount(F.get(parts, i), signed=True) / 100 for i in (0, 1))
+    first, second = (parse_amount(strip(F.get(parts, i)), signed=True) / 100 for i in (0, 1))
     return F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
 
 
@@ -113,7 +113,7 @@ def extract_title(column: Column | str) -> Column:
 
 def address_field(column: Column | str, position: int) -> Column:
     """A comma-separated field of an address, counted from 1 and trimmed; null if empty."""
-    return empty_to_null(strip(F.split_part(column, F.lit(","), F.lit(position))))
+    return empty_to_null(strip(F.get(F.split(column, ","), position - 1)))
 
 
 def place_name(column: Column | str) -> Column:

@@ -67,7 +67,7 @@ def mention(term: str, not_after: Sequence[str] = (), not_before: Sequence[str]
 
 def tokenize(column: Column | str, breaks: str = WORD_BREAKS) -> Column:
     """The lower-cased words between the `breaks` characters, in order; null for null."""
-    return F.regexp_extract_all(F.lower(column), F.lit(f"[^{re.escape(breaks)}]+"), 0)
+    return F.array_remove(F.split(F.lower(column), f"[{re.escape(breaks)}]+"), "")
 
 
 def keyword_flags(column: Column | str, patterns: Mapping[str, str]) -> dict[str, Column]:

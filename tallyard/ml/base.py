@@ -56,7 +56,7 @@ class DonorModel(FittedModel):
 
     def index(self) -> NeighborIndex:
         if self._index is None:
-            self._index = NeighborIndex(self.donors, self["k"], self["skip_slot"])
+            self._index = NeighborIndex(self.donors, self["k"], self["skip_slot"], shape=self["shape"])
         return self._index
 
     def write(self) -> DefaultParamsWriter:

@@ -33,6 +33,10 @@ def _means(columns: Sequence[str], where: str = "true") -> Column:
     return F.expr(f"array({', '.join(means)})")
 
 
+def _gap_counts(columns: Sequence[str], where: str = "true") -> Column:
+    return F.array(*[F.expr(f"count_if({known_number(c)} is null and {where})") for c in columns])
+
+
 def impute_knn(
     df: DataFrame,
     row_id: str,
@@ -48,11 +52,12 @@ def impute_knn(
     not changed since its last visit.
     """
     rows = materialize(df.select(row_id, is_training.alias("is_training"), *columns))
-    gap_counts = [
-        F.expr(f"array({', '.join(f'count_if({known_number(c)} is null and {w})' for c in columns)})")
-        for w in ("is_training", "true")
-    ]
-    means, training_gaps, all_gaps = rows.agg(_means(columns, "is_training"), *gap_counts).first()
+    means, training_gaps, all_gaps, n_training = rows.agg(
+        _means(columns, "is_training"),
+        _gap_counts(columns, "is_training"),
+        _gap_counts(columns),
+        F.count_if("is_training"),
+    ).first()
     order = sorted((s for s, count in enumerate(all_gaps) if count), key=training_gaps.__getitem__)
 
     rows = rows.select(
@@ -65,7 +70,9 @@ def impute_knn(
     stale = set(order)
     for slot in order * max_passes:
         if slot in stale:
-            refilled = materialize(_refill(open_rows, complete, slot, k))
+            donors = _donors(complete.unionByName(open_rows), slot)
+            index = NeighborIndex(donors, k, shape=(n_training, len(columns)))
+            refilled = materialize(_refill(open_rows, index, slot))
             if not refilled.where("changed").isEmpty():
                 stale.update(order)
             stale.discard(slot)
@@ -78,14 +85,19 @@ def impute_knn(
     )
 
 
-def _refill(open_rows: DataFrame, complete: DataFrame, slot: int, k: int) -> DataFrame:
-    """`open_rows` with the gaps of one column predicted anew, and whether each row has `changed`."""
-    has_gap, value = F.array_contains("gaps", slot), F.col("current")[slot]
-    others = F.filter("current", lambda _, position: position != slot)
-    donors = complete.unionByName(open_rows).where(F.col("is_training") & ~has_gap)
-    index = NeighborIndex(donors.withColumns({"vector": others, "values": F.array(value)}), k)
+def _other_values(slot: int) -> Column:
+    return F.expr(f"filter(current, (value, position) -> position != {slot})")
+
 
-    found = index.search(open_rows, others, F.when(has_gap, F.array(F.lit(0))).otherwise(F.array()))
+def _donors(rows: DataFrame, slot: int) -> DataFrame:
+    knowing = rows.where(f"is_training and not array_contains(gaps, {slot})")
+    return knowing.withColumns({"vector": _other_values(slot), "values": F.slice("current", slot + 1, 1)})
+
+
+def _refill(open_rows: DataFrame, index: NeighborIndex, slot: int) -> DataFrame:
+    """`open_rows` with the gaps of one column predicted anew, and whether each row has `changed`."""
+    asked = F.expr(f"if(array_contains(gaps, {slot}), array(0), array())")
+    found, value = index.search(open_rows, _other_values(slot), asked), F.col("current")[slot]
     new = F.col("new")
     current = F.transform("current", lambda v, position: F.when(position == slot, new).otherwise(v))
     return (
@@ -99,13 +111,14 @@ def fit_neighbor_imputer(
     train: DataFrame, row_id: str, columns: Sequence[str], k: int
 ) -> "NeighborImputer":
     """An imputer for rows not seen yet, which fills all columns side by side in a single pass."""
-    means = train.agg(_means(columns)).first()[0]
+    means, count = train.agg(_means(columns), F.count("*")).first()
     donors = train.select(
         F.col(row_id).alias("donor_id"),
         _mean_filled(columns, means).alias("vector"),
         _known(columns).alias("values"),
     )
-    return NeighborImputer(donors, columns=list(columns), means=means, k=k, skip_slot=True)
+    shape = count, 2 * len(columns)
+    return NeighborImputer(donors, columns=list(columns), means=means, k=k, skip_slot=True, shape=shape)
 
 
 class NeighborImputer(DonorModel):

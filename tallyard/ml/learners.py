@@ -29,11 +29,11 @@ def fit_logistic(examples: Examples, C: float = 1.0) -> Transformer:
     ).fit(examples.rows)
 
 
-def fit_svm(examples: Examples, degree: int = 2, C: float = 1.0) -> Transformer:
+def fit_svm(examples: Examples, degree: int = 2, C: float = 1.0, max_iter: int = 100) -> Transformer:
     """A support vector classifier on explicit polynomial terms, so no kernel matrix is needed."""
     terms = PolynomialExpansion(degree=degree, inputCol="vector", outputCol="terms")
     machine = classification.LinearSVC(
-        featuresCol="terms", regParam=1 / (C * examples.count), standardization=False, tol=1e-3
+        featuresCol="terms", regParam=1 / (C * examples.count), standardization=False, maxIter=max_iter
     )
     return Pipeline(stages=[terms, machine]).fit(examples.rows)
 
@@ -64,7 +64,8 @@ def fit_perceptron_classifier(examples: Examples, hidden_units: int, max_iter: i
 def fit_neighbors(examples: Examples, n_neighbors: int = 5, weighted: bool = False) -> Transformer:
     """A vote of the nearest training rows, plain or `weighted` by one over their distance."""
     donors = examples.rows.selectExpr("row_id donor_id", "features vector", "array(label) values")
-    return NeighborVote(donors, k=n_neighbors, weighted=weighted, skip_slot=False)
+    shape = examples.count, examples.width + 1
+    return NeighborVote(donors, k=n_neighbors, weighted=weighted, skip_slot=False, shape=shape)
 
 
 class NeighborVote(DonorModel):

@@ -7,7 +7,7 @@ distance. Crowded cells are split into blocks of bounded size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.arrays import to_lists, to_matrix
-from tallyard.functions.numeric import flag, uniform_hash
+from tallyard.functions.numeric import array_sum, flag, uniform_hash
 from tallyard.operators.ordering import best_per_group
 from tallyard.operators.split_tree import SplitTree
 from tallyard.runtime import broadcast_limit, materialize, shuffle_width, stage
@@ -38,20 +38,26 @@ class NeighborIndex:
 
     A `tolerance` above 0 gives up exactness for speed: no neighbour is then more than
     1 + tolerance times as far away as the true one of its rank (Arya et al., 1998).
+
+    The donors are measured first, unless the caller knows their `shape`: an upper bound on their
+    number, and the length of `vector` and `values` together.
     """
 
-    def __init__(self, donors: DataFrame, k: int, skip_slot: bool = False, tolerance: float = 0.0):
+    def __init__(
+        self,
+        donors: DataFrame,
+        k: int,
+        skip_slot: bool = False,
+        tolerance: float = 0.0,
+        shape: Sequence[int] | None = None,
+    ):
         self.k, self.skip_slot, self.shrink = k, skip_slot, (1 + tolerance) ** -2
-        spark = donors.sparkSession
-
-        # Of donors that are alike, only the k with the lowest ids can be chosen. The hash sorts fast.
-        known = F.transform("values", lambda value: value.isNotNull())
-        donors = donors.select("donor_id", "vector", "values", known.alias("known"))
-        alike = [F.xxhash64("vector"), "vector", "known"]
-        donors = materialize(best_per_group(donors, alike, ["donor_id"], k))
-        width = F.max(1 + F.size("vector") + F.size("values"))
-        count, width = donors.agg(F.count("*"), width).first()
-        self.block_rows = max(broadcast_limit(spark) // (8 * (width or 1)), MIN_BLOCK_ROWS)
+        spark, donors = donors.sparkSession, donors.select("donor_id", "vector", "values")
+        count, width = shape or donors.selectExpr("count(*)", "max(size(vector || values))").first()
+        self.block_rows = max(broadcast_limit(spark) // (8 + 8 * (width or 0)), MIN_BLOCK_ROWS)
+        if count > self.block_rows:
+            donors = materialize(_without_spare_copies(donors, k))
+            count = donors.count()
 
         self.placed = None
         if count <= self.block_rows:
@@ -218,6 +224,13 @@ class _Searcher:
         return asked, pa.StructArray.from_arrays(fields, _FIELDS)
 
 
+def _without_spare_copies(donors: DataFrame, k: int) -> DataFrame:
+    """Add `known`, and keep only k of the donors that are alike; the others can never be chosen."""
+    marked = donors.withColumn("known", F.transform("values", lambda value: value.isNotNull()))
+    # The leading hash spares the sort from comparing whole vectors.
+    return best_per_group(marked, [F.xxhash64("vector"), "vector", "known"], ["donor_id"], k)
+
+
 def _donor_arrays(donors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, vectors and values in id order, so that the lower row wins a tie."""
     donors = donors.sort_by("donor_id")
@@ -236,9 +249,5 @@ def neighbor_mean(neighbors: Column, weighted: bool = False) -> Column:
             lambda n: F.when(nearest > 0, 1 / n["distance"]).otherwise(flag(n["sq_distance"] == 0)),
         )
         terms = F.zip_with(neighbors["value"], weights, lambda value, weight: value * weight)
-        return F.try_divide(_array_sum(terms), _array_sum(weights))
-    return F.try_divide(_array_sum(neighbors["value"]), F.size(neighbors))
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        return F.try_divide(array_sum(terms), array_sum(weights))
+    return F.try_divide(array_sum(neighbors["value"]), F.size(neighbors))

@@ -82,7 +82,7 @@ def patch_by_key(
         winner = F.struct(F.max_by(value, rank).alias("value"))
         written[column] = F.when(F.count(rank) > 0, winner).alias(f"_patch_{column}")
 
-    patched = df.join(valid.groupBy(key).agg(*written.values()), key, "left")
+    patched = join_lookup(df, valid.groupBy(key).agg(*written.values()), [key])
     cells = {column: F.col(f"_patch_{column}") for column in columns}
     values = {
         column: F.when(cell.isNull(), F.col(column)).otherwise(cell["value"])

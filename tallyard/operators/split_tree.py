@@ -23,6 +23,7 @@ class SplitTree:
 
     def __init__(self, points: np.ndarray, cell_size: int):
         self.points = points
+        self.cell_size = cell_size
         self.splits: dict[int, _Split] = {}
         self.cells: dict[int, np.ndarray] = {}
         pending = [(0, np.arange(len(points)), {})]
@@ -84,7 +85,9 @@ class SplitTree:
         home = np.zeros(len(queries), int)
 
         def search(cell: int, rows: np.ndarray) -> None:
+            # Only equal points overfill a cell, and then the first k are as good as all.
             members = self.cells[cell]
+            members = members[:k] if len(members) > self.cell_size else members
             points = self.points[members]
             # The box around a cell's points is often much smaller than the cell.
             outside = queries[rows] - queries[rows].clip(points.min(axis=0), points.max(axis=0))

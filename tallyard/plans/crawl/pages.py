@@ -23,7 +23,7 @@ ELEMENT_COLUMNS = (
 
 
 def read_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
+    return spread(read_table(spark, data_dir, "crawl_pages"))
 
 
 def parse_pages(crawl: DataFrame, kind: str) -> DataFrame:

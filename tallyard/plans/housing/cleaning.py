@@ -19,7 +19,7 @@ from tallyard.functions.parsing import (
     split_percentages,
     split_plus,
 )
-from tallyard.functions.text import delete_text
+from tallyard.functions.text import delete_text, strip
 from tallyard.operators.joins import enrich, join_lookup
 from tallyard.operators.repair import (
     ValueMaps,
@@ -120,8 +120,8 @@ def type_listings(raw: DataFrame, maps: ValueMaps) -> DataFrame:
 
 def clean_listings(raw: DataFrame, maps: ValueMaps) -> DataFrame:
     """One typed row per listing with a usable price. Rows that share a `KEY` are copies."""
-    priced = type_listings(raw, maps).where(F.col("sold_price") < PRICE_CEILING)
-    return priced.dropDuplicates(list(KEY))
+    typed = type_listings(raw.dropDuplicates(list(KEY)), maps)
+    return typed.where(F.col("sold_price") < PRICE_CEILING)
 
 
 def read_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def type_area_values(raw: DataFrame) -> DataFrame:
     typed = raw.withColumns(
         {
             "sold_date": parse_date(delete_text("sold_date", "SOLD")),
-            **{name: parse_amount(name, signed=True) for name in AREA_AMOUNTS},
+            **{name: parse_amount(strip(name), signed=True) for name in AREA_AMOUNTS},
             "owner_percentage": owners,
             "renter_percentage": renters,
         }

@@ -8,7 +8,8 @@ _LISTINGS = "(SELECT DISTINCT * FROM listings)"
 
 
 def _number(text: str, sign: str = "") -> str:
-    digits = rf"regexp_extract(translate({text}, '$,', ''), '^\s*({sign}\d+(\.\d+)?)\s*$', 1)"
+    pad = r"\s*" if sign else " *"
+    digits = rf"regexp_extract(translate({text}, '$,', ''), '^{pad}({sign}\d+(\.\d+)?){pad}$', 1)"
     return f"try_cast({digits} AS DOUBLE)"
 
 

@@ -63,7 +63,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Spread a small file scan over all cores ahead of costly per-row work.
 
     A scan with enough splits of its own is returned as it is, so large inputs are never shuffled.
@@ -71,7 +71,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list:

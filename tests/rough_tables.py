@@ -96,7 +96,7 @@ ODD_ROWS = {
         {"sold_date": "SOLD 2/30/2020", "owner_renter_divide": "60% / 40% / 0%", "pop_density": "0"},
         {"sold_date": "\tSOLD 2020-3-4\n", "owner_renter_divide": "x / 40%", "median_age": "-1.5"},
         {"sold_date": "SOLD 3/4/20", "median_income": "$ 1,0", "owner_renter_divide": "60/40"},
-        {"sold_date": "SOLD Foo 4, 2020", "total_pop": "1."},
+        {"sold_date": "SOLD Foo 4, 2020", "total_pop": "1.", "median_age": "\t42\n"},
     ],
     "geocodes": [
         {"latitude": -44.1, "longitude": 142.4, "place": "1, a, , b"},

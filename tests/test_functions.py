@@ -11,12 +11,13 @@ from tests.support import INF, NAN, assert_same_rows, table
 
 def check(spark, cases, *columns, schema="x string"):
     """Each case is an input followed by the expected value of each column."""
-    assert_same_rows(table(spark, schema, cases).select("*", *columns).toDF(*"abcde"[: len(columns) + 1]), cases)
+    named = {f"result_{number}": column for number, column in enumerate(columns)}
+    assert_same_rows(table(spark, schema, cases).withColumns(named), cases)
 
 
 def test_amounts(spark):
-    cases = [("$4,123.50", 4123.5, 4123), (" 2.0\n", 2.0, 2), ("-3", -3.0, None), ("9" * 12, 1e12 - 1, None)]
-    cases += [(junk, None, None) for junk in ("1e3", "NaN", ".5", "5.", "1 2", "٣", "", None)]
+    cases = [("$4,123.50", 4123.5, 4123), (" 2.0 ", 2.0, 2), ("-3", -3.0, None), ("9" * 12, 1e12 - 1, None)]
+    cases += [(junk, None, None) for junk in ("1e3", "NaN", ".5", "5.", "1 2", "2\n", "٣", "", None)]
     check(spark, cases, parsing.parse_amount("x", signed=True), parsing.parse_count("x"))
 
 
@@ -59,8 +60,8 @@ def test_fixed_bins_are_closed_on_the_right(spark):
 
 
 def test_tokens_keep_apostrophes_and_other_scripts(spark):
-    cases = [("Don't [walk-in]\\É2\t森—x\r", ["don't", "walk", "in", "é2", "森—x\r"]), ("", []), (None, None)]
-    check(spark, cases, text.tokenize("x"))
+    cases = [("Don't [walk-in]\\É2\t森—x\r", ["don't", "walk", "in", "é2", "森—x\r"])]
+    check(spark, [*cases, ("", []), (None, None)], text.tokenize("x"))
 
 
 def test_misleading_mentions_do_not_set_flags(spark):

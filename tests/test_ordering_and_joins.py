@@ -88,7 +88,8 @@ def test_weighted_buckets_split_rows_on_their_edges(spark, rows, means, medians)
 
 def test_group_stats_are_the_same_broadcast_or_salted(spark, skewed, either_way):
     sizes = Counter(row[1] for row in skewed)
-    result = joins.with_group_stats(table(spark, "id long, key string, x double", skewed), ["key"], n=F.count("*"))
+    df = table(spark, "id long, key string, x double", skewed)
+    result = joins.with_group_stats(df, ["key"], n=F.count("*"))
     assert_same_rows(result, [(key, i, x, None if key is None else sizes[key]) for i, key, x in skewed])
 
 

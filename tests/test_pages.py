@@ -46,10 +46,10 @@ def pick(rows, *columns):
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_tag_soup_is_read_like_the_standard_parser_reads_it(html):
     page = parse_batch(["<p>the page before", html]).to_pylist()[1]
-    found = [
-        (*map(e.get, pages.ELEMENT_COLUMNS), "".join(page["texts"][e["text_from"] : e["text_to"]][:1]) or None)
-        for e in page["elements"]
-    ]
+    found = []
+    for element in page["elements"]:
+        texts = page["texts"][element["text_from"] : element["text_to"]]
+        found.append((*map(element.get, pages.ELEMENT_COLUMNS), "".join(texts[:1]) or None))
     assert found == page_trees.elements(html)
 
 

@@ -68,9 +68,10 @@ def test_unclear_folder_requests_are_rejected(spark, tmp_path, formats, complain
 def test_feed_round_trip(spark, tmp_path):
     at = datetime.datetime(2020, 1, 1, 0, 0, 0, 123456)
     kept = [("p", "c", "top", rank, at, 1.5, "t", text, "") for rank, text in enumerate([*AWKWARD, ""])]
-    others = [("p", *where, at, 1.5, "t", "", "") for where in [("C", "top", 1), ("c", "Top", 1), ("c", "top", 9)]]
+    elsewhere = [("C", "top", 1), ("c", "Top", 1), ("c", "top", 99)]
+    others = [("p", *where, at, 1.5, "t", "", "") for where in elsewhere]
     feeds.write_feed(table(spark, SCHEMAS["feed_posts"], kept + others), f"{tmp_path}/dump")
-    assert_same_rows(feeds.read_feed(spark, f"{tmp_path}/dump", "c", ["top"], 8), kept)
+    assert_same_rows(feeds.read_feed(spark, f"{tmp_path}/dump", "c", ["top"], len(AWKWARD)), kept)
     with pytest.raises(ValueError, match="rising"):
         feeds.read_feed(spark, f"{tmp_path}/dump", "c", ["rising"])
 

@@ -125,7 +125,8 @@ def test_floor_area_components(spark, rough_dir):
     _, strengths, axes = np.linalg.svd(centred, full_matrices=False)
     axes *= np.sign(axes[range(3), np.abs(axes).argmax(axis=1)])[:, None]
     shares = strengths**2 / (strengths**2).sum()
-    expected = [(*key, *pcs, *shares) for *key, pcs in zip(sizes.mls_num, sizes.date_scraped, centred @ axes.T)]
+    scores = zip(sizes.mls_num, sizes.date_scraped, centred @ axes.T)
+    expected = [(*key, *own, *shares) for *key, own in scores]
     assert_same_rows(features.floor_area_components(spark, rough_dir), expected, tolerance=1e-7)
 
 

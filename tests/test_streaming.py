@@ -92,5 +92,5 @@ def test_streamed_prices_equal_those_of_the_saved_models(
     prices = result.drop("was_trained_on")
     assert_same_rows(prices, rows_of(at_once.select(prices.columns)))
     assert all(0 < row[name] < 1e7 for row in rows_of(prices) for name in ("pred_huber", "pred_forest"))
-    train = preparation.listing_holdout_split(spark, rough_dir).where("split = 'train'")
-    assert_same_rows(result.where("was_trained_on").select(*cleaning.KEY), rows_of(train.select(*cleaning.KEY)))
+    train = preparation.listing_holdout_split(spark, rough_dir).where("split = 'train'").select(*cleaning.KEY)
+    assert_same_rows(result.where("was_trained_on").select(*cleaning.KEY), rows_of(train))

@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -24,7 +25,8 @@ def split_words(text, more_breaks=""):
 def described(rough_dir):
     texts = {(r["mls_num"], r["date_scraped"]): r["description"] for r in records(rough_dir, "listings")}
     keyed = {(r["mls_num"], r["date_scraped"]): r for r in run_sql(rough_dir, housing_sql.LISTING_CLEAN)}
-    return [(key, r["sold_price"], Counter(split_words(texts[key], string.digits))) for key, r in keyed.items()]
+    used = {key: Counter(split_words(texts[key], string.digits)) for key in keyed}
+    return [(key, row["sold_price"], used[key]) for key, row in keyed.items()]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def effects(described):
         if 50 < n_docs < len(described) and word not in ("and", "or", "of", "to"):
             has, lacks = ([p for _, p, used in described if (word in used) == side] for side in (True, False))
             uses = sum(used[word] for *_, used in described)
-            rows.append((word, uses, n_docs, sum(has) / len(has) - sum(lacks) / len(lacks), *t_test(has, lacks)))
+            rows.append((word, uses, n_docs, fmean(has) - fmean(lacks), *t_test(has, lacks)))
     rows.sort(key=lambda row: row[-1])
     scaled = [row[-1] * len(rows) / rank for rank, row in enumerate(rows, 1)]
     return [(*row, min(scaled[i:])) for i, row in enumerate(rows)]
