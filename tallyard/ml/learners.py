@@ -1,7 +1,7 @@
 """The model families. Each takes `Examples` and its settings, and returns a fitted transformer.
 
-Penalties are stated as is usual for a sum of losses (`C`, `alpha`) and converted to MLlib's, which
-go with a mean loss.
+All penalties are L2. `C` weighs the summed loss against the penalty, as is usual for support vector
+models; `penalty` weighs the penalty against the mean loss, as MLlib does.
 """
 
 import math
@@ -56,8 +56,10 @@ def fit_boosted_classifier(
 
 
 def fit_perceptron_classifier(examples: Examples, hidden_units: int, max_iter: int) -> Transformer:
+    """One hidden layer. MLlib's network has no penalty, so it is stopped once progress slows."""
+    layers = [examples.width, hidden_units, 2]
     return classification.MultilayerPerceptronClassifier(
-        featuresCol="vector", layers=[examples.width, hidden_units, 2], maxIter=max_iter, seed=SEED
+        featuresCol="vector", layers=layers, maxIter=max_iter, tol=0.05, seed=SEED
     ).fit(examples.rows)
 
 
@@ -81,13 +83,13 @@ def fit_least_squares(examples: Examples) -> Transformer:
     return regression.LinearRegression(featuresCol="vector", tol=1e-12).fit(examples.rows)
 
 
-def fit_huber(examples: Examples, epsilon: float = 1.5, alpha: float = 0.001) -> Transformer:
+def fit_huber(examples: Examples, epsilon: float = 1.5, penalty: float = 0.001) -> Transformer:
     """A linear model whose loss grows only linearly beyond `epsilon` scaled residuals."""
     return regression.LinearRegression(
         featuresCol="vector",
         loss="huber",
         epsilon=max(epsilon, 1 + 1e-6),
-        regParam=alpha / examples.count,
+        regParam=penalty,
         standardization=False,
     ).fit(examples.rows)
 

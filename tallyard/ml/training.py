@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.ml.base import Examples, Learner
@@ -19,7 +19,7 @@ from tallyard.sources.stored import StoredTable
 
 # Learners make hundreds of passes, so tasks should be neither trivial nor huge.
 LEAST_ROWS_PER_TASK = 4000
-MOST_ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 1_000_000
 
 
 class Task(NamedTuple):
@@ -86,24 +86,25 @@ class ModelSet:
 
         A classifier also adds `score_<name>`: its probability of label 1, or else its margin.
         """
-        scored, scale = self.prepare(rows), self.design.target_scale()
+        scored = self.prepare(rows)
         for name, model in self.models.items():
-            kept, scored = scored.columns, model.transform(scored)
-            outputs = set(scored.columns) - set(kept)
-            if "score" in outputs:
-                score, threshold = F.col("score"), 0.5
-            elif "probability" in outputs:
-                score, threshold = vector_to_array(F.col("probability"))[1], 0.5
-            elif "rawPrediction" in outputs:
-                score, threshold = vector_to_array(F.col("rawPrediction"))[1], 0.0
-            else:
-                prediction = scale.restored(F.col("prediction")) if scale else F.col("prediction")
-                scored = scored.select(*kept, prediction.alias(f"pred_{name}"))
-                continue
-            label = (score > threshold).cast("int")
-            scored = scored.select(*kept, score.alias(f"score_{name}"), label.alias(f"pred_{name}"))
+            inputs, scored = scored.columns, model.transform(scored)
+            outputs = set(scored.columns) - set(inputs)
+            scored = scored.withColumns(self._results(name, outputs)).drop(*outputs)
         return scored.drop("features", "vector")
 
+    def _results(self, name: str, outputs: set[str]) -> dict[str, Column]:
+        if "score" in outputs:
+            score, threshold = F.col("score"), 0.5
+        elif "probability" in outputs:
+            score, threshold = vector_to_array(F.col("probability"))[1], 0.5
+        elif "rawPrediction" in outputs:
+            score, threshold = vector_to_array(F.col("rawPrediction"))[1], 0.0
+        else:
+            prediction, scale = F.col("prediction"), self.design.target_scale()
+            return {f"pred_{name}": scale.restored(prediction) if scale else prediction}
+        return {f"score_{name}": score, f"pred_{name}": (score > threshold).cast("int")}
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the set at `path`. It replaces an earlier one only once it is complete."""
         version = f"version-{uuid.uuid4().hex}"

@@ -1,7 +1,6 @@
 """Percentiles of a weighted sample, such as incomes with the number of households each stands for."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.operators import quantiles
 from tallyard.operators.ordering import with_running
