@@ -5,22 +5,24 @@ into ranges at sampled keys. Each range runs its own window and adds what the ea
 group carry over, so a hot group spreads over as many tasks as its share of the rows.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyard.functions.numeric import as_column, flag
-from tallyard.runtime import shuffle_width
+from tallyard.runtime import constant_table, shuffle_width
 
 # Ranges differ in size by chance; several per task even that out.
 RANGES_PER_TASK = 8
 
+# Each aggregate, with how two of its results combine as columns and as numbers.
 _AGGREGATES = {
-    "sum": (F.sum, lambda carried, own: F.coalesce(carried + own, carried, own)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
+    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b), operator.add),
+    "min": (F.min, F.least, min),
+    "max": (F.max, F.greatest, max),
 }
 
 
@@ -34,27 +36,16 @@ def with_running(
     total: str | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add `name`: the sum, min or max of `value` over a row and those before it in its group.
+    """Add `name`: the sum, min or max of the number `value` over a row and those before it in its group.
 
     The order is ascending with nulls first, and should be free of ties. Unless `inclusive`, the row
     itself is left out. `total` names a further column for the aggregate of the whole group. `df` is
     scanned three times and shuffled once, so materialize it first if it is costly.
     """
-    aggregate, combine = _AGGREGATES[how]
+    aggregate, combine, combine_numbers = _AGGREGATES[how]
     sliced = with_range(df, [*by, *order_by]).withColumn("_slice", F.struct(*by, "_range"))
-
-    # This window sees one row per range, however large the group is.
-    group = Window.partitionBy(*[f"_slice.{key}" for key in by])
-    earlier = group.orderBy("_slice._range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(aggregate(value).alias("_subtotal"))
-        .select(
-            "_slice",
-            aggregate("_subtotal").over(earlier).alias("_carried"),
-            aggregate("_subtotal").over(group).alias("_total"),
-        )
-    )
+    subtotals = sliced.groupBy("_slice").agg(aggregate(value).alias("_subtotal"))
+    carried = _carry_by_group(subtotals, by, aggregate) if by else _carry(subtotals, combine_numbers)
 
     so_far = Window.partitionBy("_slice").orderBy(*order_by)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -69,6 +60,29 @@ def with_running(
     )
 
 
+def _carry_by_group(subtotals: DataFrame, by: Sequence[str], aggregate: Callable) -> DataFrame:
+    """What the earlier ranges carry into each. A group has one row per range, however large it is."""
+    group = Window.partitionBy(*[f"_slice.{key}" for key in by])
+    earlier = group.orderBy("_slice._range").rowsBetween(Window.unboundedPreceding, -1)
+    return subtotals.select(
+        "_slice",
+        aggregate("_subtotal").over(earlier).alias("_carried"),
+        aggregate("_subtotal").over(group).alias("_total"),
+    )
+
+
+def _carry(subtotals: DataFrame, combine: Callable) -> DataFrame:
+    """`_carry_by_group` for an ungrouped table, which has just one subtotal per range."""
+    carries, so_far = [], None
+    for own_slice, subtotal in sorted(subtotals.collect()):
+        carries.append((own_slice.asDict(), so_far))
+        if subtotal is not None:
+            so_far = subtotal if so_far is None else combine(so_far, subtotal)
+    kind = dict(subtotals.dtypes)["_subtotal"]
+    schema = f"_slice struct<_range int>, _carried {kind}, _total {kind}"
+    return F.broadcast(constant_table(subtotals.sparkSession, [(*c, so_far) for c in carries], schema))
+
+
 def with_position(
     df: DataFrame, name: str, order_by: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -189,6 +189,7 @@ SELECT {_KEY},
 FROM (SELECT *, lower(basement_details) AS basement FROM {_LISTINGS})
 """
 
+# Words that place an amenity nearby, and uses of "unit" that do not mean a rental.
 _NEARBY = "(close|walk|steps|near|drive|mins|minute|seconds)[^.!]+"
 _NOT_RENTED = r"(opport|comm|wall|(ac|a/c|end|inside)-|(ac|a/c|a\.c|a-c|wall|end|inside) )unit|united"
 

@@ -88,7 +88,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list:
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of fitted values. Unlike `createDataFrame`, it needs no Python workers."""
     fields = StructType.fromDDL(schema)
-    records = F.lit(json.dumps([dict(zip(fields.names, row)) for row in rows]))
+    records = F.lit(json.dumps([dict(zip(fields.names, row)) for row in rows], default=str))
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(fields))))
 
 

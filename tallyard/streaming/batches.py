@@ -4,12 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyard.runtime import constant_table
+from tallyard.sources.folders import list_folder
+
 
 def drain(stream: DataFrame, handle_batch: Callable[[DataFrame], object], progress: str) -> None:
     """Pass all input that has arrived to `handle_batch`, in batches, and then stop.
 
     Spark records finished batches in the folder `progress`, so the next call goes on from there. A
-    batch that was cut short is handed over again, and handling it twice must change nothing.
+    batch that was cut short is handed over again, and handling it twice must change nothing. If no
+    input has ever arrived, one empty batch is handled, so that the job's tables exist.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, _: handle_batch(batch))
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    if not list_folder(stream.sparkSession, f"{progress}/commits"):
+        handle_batch(constant_table(stream.sparkSession, [], stream.schema.toDDL()))

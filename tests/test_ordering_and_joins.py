@@ -31,6 +31,15 @@ def test_running_aggregates_match_a_loop(spark, skewed, how, combine):
     assert_same_rows(ordering.with_running(df, "run", "x", ["id"], ["key"], how, "all"), expected)
 
 
+@pytest.mark.parametrize("kind", ["long", "double", "decimal(20, 2)"])
+def test_an_ungrouped_running_total_passes_over_nulls(spark, kind):
+    values = [i if i % 50 == 7 else None for i in range(400)]
+    df = table(spark, "id int, x long", enumerate(values))
+    result = ordering.with_running(df, "before", F.col("x").cast(kind), ["id"], inclusive=False)
+    assert "SinglePartition" not in plan_of(result)
+    assert_same_rows(result, [(i, x, sum(filter(None, values[:i])) or None) for i, x in enumerate(values)])
+
+
 def test_a_hot_group_and_a_hot_value_are_cut_into_ranges(spark, skewed):
     df = table(spark, "id long, key string, x double", skewed)
     sizes = ordering.with_range(df, ["key", "x", "id"]).groupBy("_range").count().collect()

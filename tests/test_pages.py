@@ -133,8 +133,8 @@ def test_intake_resumes_after_a_stop_and_repeats_nothing(
     assert reasons and all("detail rows" in reason for reason in reasons)
 
 
-def test_ingest_takes_only_the_cities_asked_for(spark, rough_dir, crawl):
+def test_ingest_adds_only_the_cities_asked_for(spark, rough_dir, crawl, tmp_path):
     everything = page_trees.ingested(crawl)
-    city = min(row["city"] for row in everything)
-    result = intake.listing_page_ingest(spark, rough_dir, cities=[city])
-    assert_same_rows(result, [row for row in everything if row["city"] == city])
+    for city in sorted({row["city"] for row in everything})[:2]:
+        stored = intake.listing_page_ingest(spark, rough_dir, str(tmp_path), cities=[city])
+        assert_same_rows(stored, [row for row in everything if row["city"] <= city])

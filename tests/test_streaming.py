@@ -58,6 +58,12 @@ def test_each_post_version_is_stored_once(arriving, with_a_stop, rough_dir, tmp_
     assert_same_rows(result, run_sql(rough_dir, sql.POST_REFRESH))
 
 
+def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    feed = stream_table(spark, f"{tmp_path}/feed", "feed_posts")
+    assert posts.upsert_latest_posts(feed, f"{tmp_path}/out").isEmpty()
+
+
 def test_late_rows_never_overwrite_newer_ones(arriving, with_a_stop, rough_dir, tmp_path):
     feed = arriving("feed_posts")
     result = with_a_stop(posts, lambda: posts.upsert_latest_posts(feed, f"{tmp_path}/out"))
