@@ -115,7 +115,8 @@ class FourierFeatures(FittedModel):
 
         @F.arrow_udf("array<double>")
         def waves(features: pa.Array) -> pa.Array:
-            phases = to_matrix(features) @ frequencies
+            # Rounding keeps a row's result free of its place in the batch.
+            phases = (to_matrix(features) @ frequencies).round(8)
             return from_matrix(np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(shape[1]))
 
         return rows.withColumn("waves", array_to_vector(waves("features")))

@@ -4,13 +4,18 @@ Keys match literally, ignoring case and word boundaries; empty keys are skipped.
 by key and from left to right. Only texts with a hit are returned, and neither operator shuffles.
 """
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyard.functions.text import caseless
 
+_SNIPPETS = pa.struct({"n_hits": pa.int32(), "n_snippets": pa.int32(), "snippets": pa.string()})
+
 
 def _patterns(keys: Sequence[str]) -> list[str]:
     if isinstance(keys, str) or not any(keys):
@@ -34,42 +39,29 @@ def keyword_snippets(
 
     A hit is accepted if it starts at least `spacing` from all hits accepted before it, for any key.
     `n_hits` counts all hits and `n_snippets` the accepted ones.
-    """
-    # Cutting the text before every hit gives the distances between hits. The added first
-    # character keeps a piece in front of a hit at the very start.
-    padded, strides = F.concat(F.lit(" "), text), []
-    for pattern in _patterns(keys):
-        strides.append(F.transform(F.split(padded, f"(?={pattern})"), lambda cut: F.length(cut)))
-
-    def visit_hit(state: Column, stride: Column) -> Column:
-        at, accepted = state["at"] + stride, state["accepted"]
-        crowded = F.exists(accepted, lambda start: F.abs(at - start) < spacing)
-        accepted = F.when(crowded, accepted).otherwise(F.concat(F.array(at), accepted))
-        return F.struct(at.alias("at"), accepted.alias("accepted"))
-
-    def visit_key(accepted: Column, steps: Column) -> Column:
-        start = F.struct(F.lit(-1).alias("at"), accepted.alias("accepted"))
-        return F.aggregate(F.slice(steps, 1, F.size(steps) - 1), start, visit_hit)["accepted"]
-
-    # The newest start is kept first while folding, since it is the likeliest to crowd the next hit.
-    starts = F.reverse(F.aggregate("_strides", F.array().cast("array<int>"), visit_key))
-    n_hits = F.aggregate("_strides", F.lit(0), lambda n, steps: n + F.size(steps) - 1)
-
-    def snippet(start: Column) -> Column:
-        before = F.least(start, F.lit(width))
-        return F.substr(text, start - before + 1, before + width + 1)
 
-    return (
-        df.where(has_keyword(text, keys))
-        .withColumn("_strides", F.array(*strides))
-        .withColumns({"_starts": starts, "n_hits": n_hits})
-        .select(
-            *df.columns,
-            "n_hits",
-            F.size("_starts").alias("n_snippets"),
-            F.array_join(F.transform("_starts", snippet), separator).alias("snippets"),
-        )
-    )
+    Spark picks out the texts with a hit. Accepting hits is sequential, and as a fold of built-in
+    functions it takes quadratic time on long texts, so that step runs in Python.
+    """
+    starts = [re.compile(f"(?={pattern})") for pattern in _patterns(keys)]
+    zone = b"\1" * (2 * spacing - 1)
+
+    def excerpt(content: str) -> tuple[int, int, str]:
+        hits = [hit.start() for start in starts for hit in start.finditer(content)]
+        # One mark per character, shifted so that the zone around offset i begins at index i + 1.
+        crowded, snippets = bytearray(len(content) + 2 * spacing), []
+        for at in hits:
+            if not crowded[at + spacing]:
+                crowded[at + 1 : at + 1 + len(zone)] = zone
+                snippets.append(content[max(at - width, 0) : at + width + 1])
+        return len(hits), len(snippets), separator.join(snippets)
+
+    @F.arrow_udf(from_arrow_type(_SNIPPETS))
+    def excerpts(contents: pa.Array) -> pa.Array:
+        return pa.array(map(excerpt, contents.fill_null("").to_pylist()), _SNIPPETS)
+
+    found = df.where(has_keyword(text, keys)).withColumn("_found", excerpts(text))
+    return found.select(*df.columns, "_found.*")
 
 
 def keyword_sentences(

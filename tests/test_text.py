@@ -100,11 +100,10 @@ def test_keyword_snippets(spark, rough_dir):
     expected = []
     for post_id, text in {(p["post_id"], p["selftext"] or "") for p in records(rough_dir, "feed_posts")}:
         hits = [hit.start() for key in words.SNIPPET_KEYS for hit in re.finditer(key, text, re.I)]
-        blocked, snippets = set(), []
+        accepted = []
         for hit in hits:
-            if hit not in blocked:
-                blocked.update(range(hit - 24, hit + 25))
-                snippets.append(text[max(hit - 50, 0) : hit + 51])
+            accepted += [hit] * all(abs(hit - other) >= 25 for other in accepted)
+        snippets = [text[max(hit - 50, 0) : hit + 51] for hit in accepted]
         expected += [(post_id, len(text), len(hits), len(snippets), "...".join(snippets))] * bool(hits)
     assert_same_rows(words.keyword_snippets(spark, rough_dir), expected)
 
@@ -112,10 +111,15 @@ def test_keyword_snippets(spark, rough_dir):
 def test_snippet_keys_are_literal_and_offsets_are_of_the_original(spark):
     texts = table(spark, "t string", zip(["İİ🙂 A.B axb aaa"]))
     found = concordance.keyword_snippets(texts, "t", ["aa", "", "a.b"], width=1, spacing=1, separator="|")
-    assert "Exchange" not in plan_of(found) and "Python" not in plan_of(found)
+    assert "Exchange" not in plan_of(found)
     assert_same_rows(found.drop("t"), [(3, 3, " aa|aaa| A.")])
 
 
+def test_a_huge_text_full_of_hits_is_excerpted_to_its_end(spark):
+    found = concordance.keyword_snippets(table(spark, "t string", [("rent " * 400_000,)]), "t", ["rent"])
+    assert_same_rows(found.select("n_hits", "n_snippets"), [(400_000, 80_000)])
+
+
 def test_sentences_come_by_key_and_only_once(spark):
     texts = table(spark, "t string", zip(["One cat. Two dogs, a cat. Red", "none", None]))
     found = concordance.keyword_sentences(texts, "t", ["DOGS", "", "cat"], (1, 2), "|").drop("t")
