@@ -39,7 +39,8 @@ def test_t_tests_and_the_cases_without_one(spark):
 
 def test_false_discovery_adjustment_with_ties_and_nulls(spark):
     expected = [(0.01, 0.05), (0.03, 0.05), (0.04, 0.05), (0.04, 0.05), (0.9, 0.9), (None, None)]
-    assert_same_rows(stats.adjust_fdr(table(spark, "p_value double", expected)), expected)
+    expected = [(number, *row) for number, row in enumerate(expected)]
+    assert_same_rows(stats.adjust_fdr(table(spark, "id int, p_value double", expected), "id"), expected)
 
 
 def test_correlations_use_complete_pairs_and_skip_constants(spark):
