@@ -67,7 +67,7 @@ def parse_room_area(column: Column) -> Column:
 
 
 def parse_iso_date(column: Column | str) -> Column:
-    return _whole(column, r"(\d{4}-\d\d?-\d\d?)").try_cast("date")
+    return _whole(column, r"(?!0000)(\d{4}-\d\d?-\d\d?)").try_cast("date")
 
 
 def parse_date(column: Column | str) -> Column:

@@ -127,7 +127,7 @@ class Design(FittedModel):
         """One row per slot, with the levels, mean and deviation that were fitted for its column."""
         fitted = [self[name] for name in ("levels", "means", "deviations")]
         rows = [
-            (slot, name, column, level, *[None if level else part.get(column) for part in fitted])
+            (slot, name, column, level, *[part.get(column) if level is None else None for part in fitted])
             for slot, (name, column, level) in enumerate(self.slots())
         ]
         schema = """slot int, slot_name string, column_name string, level string,

@@ -146,5 +146,6 @@ def out_of_fold(
         models = ModelSet.fit(task, rows.where(fold.isNotNull() & ~fold.eqNullSafe(number)), learners)
         return materialize(models.predict(rows.where(fold.eqNullSafe(number)))), models
 
-    results = concurrently(rows.sparkSession, fit_and_predict, [*range(folds), *[None] * refit])
+    held_out = [*range(folds), None] if refit else range(folds)
+    results = concurrently(rows.sparkSession, fit_and_predict, held_out)
     return stack_tables(*(scored for scored, _ in results)), results[-1][1] if refit else None

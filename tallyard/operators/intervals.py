@@ -47,9 +47,10 @@ def free_intervals(windows: DataFrame, busy: DataFrame, entity: str) -> DataFram
         .groupBy(entity, "window")
         .agg(F.explode(F.sequence(F.min("passed") + 1, F.max("passed") + 1)).alias("gap_no"))
     )
-    # An entity without bookings has no gap rows; `greatest` and `least` then leave its window whole.
+    # Only an entity without bookings has no first gap; `greatest` and `least` leave its window whole.
     return (
         join_lookup(spanned, numbered, [entity, "gap_no"])
+        .where("gap_stop is not null or gap_no = 1")
         .select(entity, "window.*", "gap_start", "gap_stop")
         .withColumns({"start": F.greatest("start", "gap_start"), "stop": F.least("stop", "gap_stop")})
         .where("start < stop")

@@ -7,11 +7,11 @@ distance. Crowded cells are split into blocks of bounded size.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyard.functions.arrays import to_lists, to_matrix
@@ -124,7 +124,7 @@ class NeighborIndex:
         def shards(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias(name))
 
-        def blocks(side: DataFrame, key: str, own: str, other: str):
+        def blocks(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
             # The shard counts have one row per cell, and the sample bounds the number of cells.
             return (
                 side.join(F.broadcast(shard_counts), "cell")
@@ -146,7 +146,8 @@ class NeighborIndex:
             search_block, f"_query long, {NEIGHBOR}"
         )
 
-    def _search_sample(self):
+    def _search_sample(self) -> Callable:
+        """A function from `vector` and `slots` to the neighbours among the broadcast donors."""
         sample, settings = self.sample, (self.k, self.skip_slot, self.shrink)
 
         @F.arrow_udf(f"array<struct<{NEIGHBOR}>>")
@@ -161,7 +162,8 @@ class NeighborIndex:
         # Marked so that the optimiser does not copy the search into filters on its result.
         return neighbors.asNondeterministic()
 
-    def _home_cell(self):
+    def _home_cell(self) -> Callable:
+        """A function from `vector` to its cell. Every task cuts the same cells from the sample."""
         sample, cell_size = self.sample, self.cell_size
 
         @F.arrow_udf("int")
@@ -175,7 +177,8 @@ class NeighborIndex:
 
         return home_cell
 
-    def _cells_within(self):
+    def _cells_within(self) -> Callable:
+        """A function from `vector`, `slot` and a squared distance to the cells within that distance."""
         sample, cell_size, skip_slot = self.sample, self.cell_size, self.skip_slot
 
         @F.arrow_udf("array<int>")
@@ -207,7 +210,7 @@ class _Searcher:
         shape = len(slots), self.k
         rounded, distances, donors = np.zeros(shape), np.zeros(shape), np.full(shape, -1)
         for slot in np.intersect1d(slots, np.flatnonzero(self.known.any(axis=0))):
-            eligible, skipped = np.flatnonzero(self.known[:, slot]), [slot] * self.skip_slot
+            eligible, skipped = np.flatnonzero(self.known[:, slot]), [slot] if self.skip_slot else []
             if slot not in self.trees:
                 points = np.delete(self.vectors[eligible], skipped, axis=1)
                 self.trees[slot] = SplitTree(points, LEAF_SIZE)

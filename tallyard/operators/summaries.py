@@ -106,20 +106,16 @@ def rate_with_interval(df: DataFrame, groupings: Sequence[Sequence[str]], target
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """Each column's `position` from 1, `n_rows` and `n_missing` (null or NaN), from one scan."""
-    columns = []
-    for position, (name, kind) in enumerate(df.dtypes, 1):
-        missing = F.isnull(quoted(name))
-        if kind in ("float", "double"):
-            missing |= F.isnan(quoted(name))
-        columns.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.count("*").alias("n_rows"),
-                F.count_if(missing).alias("n_missing"),
-            )
+    """Each column's `position` from 1, `n_rows` and number of nulls `n_missing`, from one scan."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(quoted(name))).alias("n_missing"),
         )
+        for position, name in enumerate(df.columns, 1)
+    ]
     return df.select(F.inline(F.array(*columns)))
 
 

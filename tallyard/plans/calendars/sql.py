@@ -9,7 +9,7 @@ def _gaps(windows: str) -> str:
         SELECT w.*, start_min, end_min FROM windows w JOIN busy_times b
         ON w.person_id = b.person_id AND start_min < end_min AND start_min < hi AND end_min > lo
         UNION ALL SELECT *, lo - 1, lo FROM windows
-        UNION ALL SELECT *, hi, hi + 1 FROM windows
+        UNION ALL SELECT *, hi, hi FROM windows
     )
     SELECT *, start_min AS gap_end, max(end_min) OVER (
         PARTITION BY request_id, side ORDER BY start_min

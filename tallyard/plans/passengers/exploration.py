@@ -89,8 +89,8 @@ def survival_missingness_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of survival, the numeric columns, and each class and port."""
     train = _training_file(spark, data_dir)
-    indicators = dummies(train, ["pclass", "embarked"])
-    return correlation_matrix(train.withColumns(indicators), [*NUMERIC_COLUMNS, *indicators])
+    numbers = {name: F.col(name) for name in NUMERIC_COLUMNS}
+    return correlation_matrix(train, numbers | dummies(train, ["pclass", "embarked"]))
 
 
 def survival_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

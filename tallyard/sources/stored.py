@@ -11,6 +11,7 @@ from tallyard.runtime import concurrently
 from tallyard.sources.folders import is_finished, list_folder
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(replace|append)")
+_MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
@@ -44,12 +45,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        rows.write.parquet(self.next_folder("replace"))
+        rows.write.options(**_MARK_WHEN_FINISHED).parquet(self.next_folder("replace"))
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return the whole table as read back."""
-        rows.write.parquet(self.next_folder("append"))
+        rows.write.options(**_MARK_WHEN_FINISHED).parquet(self.next_folder("append"))
         return self.read(rows.schema)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:

@@ -25,6 +25,7 @@ NEVER_NULL = {
 }
 REPEATING = ("listings", "demographics", "geocodes", "feed_posts", "busy_times")
 
+FOREVER = 2**63 - 1
 _ADDRESS = '<SPAN ITEMPROP="streetAddress">1 Test&nbsp;Way</SPAN>'
 _REPORT = "https://reports.example/made-up/"
 
@@ -116,6 +117,7 @@ ODD_ROWS = {
         {"ticket": "", "cabin": "-1", "full_name": 'Ü, Dr. "A", Señor. B\nC', "age": 0.0},
         {"ticket": " 12 ", "cabin": "É99999999999", "embarked": "a.b", "survived": None},
         {"ticket": "ab12c", "cabin": "T200", "full_name": "A, the Countess. B", "survived": 2},
+        {"embarked": "h", "sex": "Female"},
         {"source_file": "test", "survived": 1, "embarked": "unseen", "sex": "unknown"},
     ],
     "feed_posts": [
@@ -129,10 +131,12 @@ ODD_ROWS = {
         {"person_id": -1, "start_min": -(10**15), "end_min": 10},
         {"person_id": -1, "start_min": 10, "end_min": 20},
         {"person_id": -1, "start_min": 30, "end_min": 10**15},
+        {"person_id": -3, "start_min": 50, "end_min": FOREVER},
     ],
     "meeting_requests": [
         dict(host_id=-1, host_from=0, host_to=10**16, guest_id=-2, guest_from=25, guest_to=10**17),
         dict(host_id=-1, host_from=20, host_to=30, guest_id=-1, guest_from=30, guest_to=40),
+        dict(host_id=-3, host_from=0, host_to=99, guest_id=-1, guest_from=0, guest_to=FOREVER),
     ],
     "weighted_sample": [{"val": INF}, {"val": -0.0, "wgt": 1e-9}, {"wgt": INF}, {"wgt": NAN}],
 }

@@ -39,7 +39,7 @@ def test_dimensions(spark):
 
 def test_dates(spark):
     cases = [(written, date(2020, 3, 4)) for written in ("3/4/2020", " Mar 04, 2020\n", "2020-3-04")]
-    cases += [(junk, None) for junk in ("2/30/2020", "3/4/20", "March 4, 2020", "2020", "2020-3-4 x", None)]
+    cases += [(junk, None) for junk in ("2/30/2020", "3/4/20", "March 4, 2020", "2020", "1/1/0000", None)]
     check(spark, cases, parsing.parse_date("x"))
 
 
