@@ -5,12 +5,13 @@ import pytest
 from tallyard.runtime import BROADCAST_SETTING
 from tallyard.session import build_session
 from tests.rough_tables import write_rough_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
+    small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", small)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,9 +32,8 @@ def rough_dir(data_dir, tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Makes operators take the way that they take when nothing is small enough to broadcast."""
-    spark.conf.set(BROADCAST_SETTING, "0")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "partitioned"])

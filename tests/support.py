@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -74,6 +75,17 @@ def _close(a, b, rel: float, tolerance: float) -> bool:
     return a == b
 
 
+@contextmanager
+def settings(spark, changed: dict):
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import intervals, joins, ordering, quantiles
 from tallyard.operators.chains import follow_chains
-from tests.support import INF, NAN, assert_same_rows, plan_of, table
+from tests.support import INF, NAN, assert_same_rows, plan_of, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -105,12 +105,9 @@ def test_group_stats_are_the_same_broadcast_or_salted(spark, skewed, either_way)
 def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) as key")
     lookup = spark.range(30_000).selectExpr("id as key").hint("merge")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.salted_join(rows, lookup, ["key"], "inner")
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
@@ -120,6 +117,20 @@ def test_enrich_fans_out_on_conflicts_but_not_on_copies(spark):
     assert_same_rows(joins.enrich(rows, extra, ["k"]), [(1, "a"), (1, None), (2, None), (None, None)])
 
 
+def test_spark_can_split_a_hot_key_on_the_right_of_enrich(spark):
+    extra = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) as k", "xxhash64(id) as v")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        enriched = joins.enrich(spark.range(60_000).toDF("k"), extra, ["k"])
+        assert len(enriched.collect()) == 100_000
+        assert "skew=true" in plan_of(enriched)
+
+
 def test_chains_of_any_length_end_at_cycles_and_dead_ends(spark):
     links = {i: i + 1 for i in range(300)} | {300: 120, 400: 400, 401: None}
     starts = [("long", 0), ("ring", 200), ("self", 400), ("end", 401), ("two", 290), ("two", 295)]

@@ -5,14 +5,13 @@ import re
 import pytest
 
 from tallyard.plans.catalog import all_jobs
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 @pytest.fixture
 def plan(spark, data_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield lambda job: plan_of(all_jobs()[job](spark, data_dir))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield lambda job: plan_of(all_jobs()[job](spark, data_dir))
 
 
 def columns_read(plan: str) -> set[str]:
