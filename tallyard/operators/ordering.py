@@ -16,7 +16,8 @@ from tallyard.functions.numeric import as_column, flag
 from tallyard.runtime import constant_table, shuffle_width
 
 # Ranges differ in size by chance; several per task even that out.
-RANGES_PER_TASK = 8
+RANGES_PER_TASK = 16
+MAX_RANGES = 2**16
 
 # Each aggregate, with how two of its results combine as columns and as numbers.
 _AGGREGATES = {
@@ -114,7 +115,8 @@ def with_range(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Add `_range`, which never falls as the keys rise. The sample decides only how even it is."""
     names = [f"key_{i}" for i in range(len(keys))]
     named = [as_column(key).alias(name) for key, name in zip(keys, names)]
-    keyed, n_ranges = df.select(*named), RANGES_PER_TASK * shuffle_width(df.sparkSession)
+    keyed = df.select(*named)
+    n_ranges = min(RANGES_PER_TASK * shuffle_width(df.sparkSession), MAX_RANGES)
 
     # The least hash of each hash bucket is a uniform sample that needs no row count.
     draw = F.xxhash64(*names)
