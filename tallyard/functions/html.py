@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from functools import cache
 from html import unescape
+from html.entities import html5
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +46,33 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&#(?:[0-9]+|[xX][0-9a-fA-F]+);?|&([a-zA-Z0-9]+[;=]?)")
+# Python refuses to read a number of thousands of digits; none with over eight is a character.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Elements take far more memory in Python than in Arrow, so a batch is parsed in parts.
 _PAGES_AT_A_TIME = 128
 
 
-def _read_markup(markup: str) -> tuple[str | None, list[str], str | None, str]:
+def decode_text(text: str) -> str:
+    """Decode the character references of text between tags."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def decode_attribute(value: str) -> str:
+    """Decode the character references of an attribute value.
+
+    Unlike in text, a name without `;` is no reference if `=`, a letter or a digit follows it. That
+    keeps a query string such as `?id=1&copy=2` intact.
+    """
+    return _REFERENCE.sub(lambda m: m[0] if m[1] and m[1] not in html5 else decode_text(m[0]), value)
+
+
+def split_markup(page: str) -> list[str]:
+    """The page's raw texts at the even indexes, with the markup between them at the odd ones."""
+    return _MARKUP.split(page)
+
+
+def read_markup(markup: str) -> tuple[str | None, list[str], str | None, str]:
     """The tag that it opens, its attributes, the tag that it closes, and a script's raw text."""
     if not (match := _TAG.match(markup)):
         return None, [], None, ""
@@ -57,7 +80,7 @@ def _read_markup(markup: str) -> tuple[str | None, list[str], str | None, str]:
     if is_end:
         return None, [], tag, ""
     found = _ATTRIBUTE.findall(source)
-    attrs = [f"{name.lower()}={unescape(a or b or bare)}" for name, a, b, bare in found]
+    attrs = [f"{name.lower()}={decode_attribute(a or b or bare)}" for name, a, b, bare in found]
     self_closed = source.endswith("/") and not (found and found[-1][3].endswith("/"))
     return tag, attrs, tag if self_closed or tag in VOID_TAGS else None, raw_text
 
@@ -68,11 +91,11 @@ def parse_batch(pages: Sequence[str | None]) -> pa.StructArray:
     An end tag closes the nearest open element of its name and everything opened since; without
     one it is ignored. Only the end of the page closes anything else.
     """
-    read = cache(_read_markup)
+    read = cache(read_markup)
     tags, attrs, opened, closed, texts, page_ends = [], [], [], [], [], [(0, 0)]
     for page_no, page in enumerate(pages, 1):
-        pieces, stack, n_open, at = _MARKUP.split(page or ""), [-page_no], {}, len(texts)
-        texts += [unescape(text) if "&" in text else text for text in pieces[::2]]
+        pieces, stack, n_open, at = split_markup(page or ""), [-page_no], {}, len(texts)
+        texts += map(decode_text, pieces[::2])
         for start, own_attrs, end, raw_text in map(read, pieces[1::2]):
             at += 1
             if start:

@@ -1,16 +1,18 @@
 """Page extraction, link following and the housing intake, against page-by-page versions."""
 
+from datetime import datetime
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.functions.html import parse_batch
+from tallyard.functions.html import decode_attribute, decode_text, parse_batch
 from tallyard.plans.crawl import pages, reports
 from tallyard.plans.housing import extraction, intake
 from tallyard.sources.stored import StoredTable
-from tallyard.sources.tables import LISTING_COLUMNS, LISTING_DETAILS, LISTING_FIELDS, LISTING_ROOMS
+from tallyard.sources.tables import LISTING_COLUMNS, LISTING_DETAILS, LISTING_FIELDS, LISTING_ROOMS, SCHEMAS
 from tests import page_trees
-from tests.support import assert_same_rows, plan_of, records, rows_of
+from tests.support import assert_same_rows, plan_of, records, rows_of, table
 
 # Pieces of made-up, often broken markup.
 PIECES = (
@@ -59,6 +61,43 @@ def test_a_page_may_end_inside_markup(tail):
     assert [e["tag"] for e in elements] == ["p"] + ["script"] * ("script" in tail)
 
 
+@pytest.mark.parametrize(
+    "written, meant",
+    [
+        ("/l?id=1&region=n&section=a&copy=2", "/l?id=1&region=n&section=a&copy=2"),
+        ("/l?id=1&amp;copy=2&amp;amp;", "/l?id=1&copy=2&amp;"),
+        ("&copy 2020 &copy; &notit; &lt", "© 2020 © &notit; <"),
+        ("&#65;&#x42=&#67x", "AB=Cx"),
+    ],
+)
+def test_references_in_attributes(written, meant):
+    assert decode_attribute(written) == meant
+
+
+def test_references_of_any_length_are_decoded():
+    assert decode_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
+def test_both_kinds_of_chain_follow_links_with_query_strings(spark, tmp_path):
+    # Made-up pages whose links hold names that would be character references in text.
+    site, query = "https://homes.example", "?p=2&section=a&copy=1"
+    listed = '<loading-data><div><a href="{}/l?id={}&region=n"></a></div><div></div></loading-data>'
+    arrow = f'<a class="icon-arrow-right-open" href="{site}/s{query}"></a>'
+    fetches = [
+        (f"{site}/s", "results", "bay", True, listed.format(site, 1) + arrow),
+        (f"{site}/s{query}", "results", "bay", False, listed.format(site, 2)),
+        (f"{site}/r", "report", None, True, f'<p direction="next"><a href="r{query}"></a></p>'),
+        (f"{site}/r{query}", "report", None, False, "<p>The end</p>"),
+    ]
+    rows = [(i, *fetch[:4], datetime(2020, 5, 1), fetch[4]) for i, fetch in enumerate(fetches)]
+    table(spark, SCHEMAS["crawl_pages"], rows).write.parquet(f"{tmp_path}/crawl_pages.parquet")
+
+    found = extraction.listing_url_discovery(spark, str(tmp_path)).collect()
+    assert {row[1] for row in found} == {f"{site}/l?id=1&region=n", f"{site}/l?id=2&region=n"}
+    walked = reports.report_page_chain(spark, str(tmp_path)).collect()
+    assert {row[2] for row in walked} == {f"{site}/r", f"{site}/r{query}"}
+
+
 def test_page_elements(spark, rough_dir, crawl):
     expected = [(p["page_id"], *row) for p in crawl for row in page_trees.elements(p["html"])]
     assert_same_rows(pages.page_elements(spark, rough_dir), expected)
