@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import per_text, text_or_empty
+from tallyard.llm.batches import per_text, struct_of, text_or_empty
 from tallyard.llm.words import cut_at, raw_bytes
 
 IDENTITY_LANES = 32
@@ -61,13 +61,27 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def shared(ones: pa.Array, others: pa.Array) -> pa.Array:
-        a, b = (_lanes(side)[:, IDENTITY_LANES:].astype(np.float64) for side in (ones, others))
-        apart = ((a - b) ** 2).sum(axis=1) / np.maximum((a * a + b * b).sum(axis=1), 1)
-        return pa.array(np.maximum(1 - apart, 0))
+        return pa.array(_shared(_lanes(ones), _lanes(others)))
 
     return shared(one, other)
 
 
+def compared(text: Column | str, other: Column | str) -> Column:
+    """Two texts' `fingerprint` and `other_fingerprint` and the `likeness` of those, as a struct from one pass."""
+
+    def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+        a, b = _sums(texts), _sums(others)
+        return struct_of(fingerprint=_packed(a), other_fingerprint=_packed(b), likeness=_shared(a, b))
+
+    result_type = "fingerprint binary, other_fingerprint binary, likeness double"
+    return per_text(compare, result_type, text, text_or_empty(other))
+
+
+def _shared(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    a, b = (lanes[:, IDENTITY_LANES:].astype(np.float64) for lanes in (ones, others))
+    return np.maximum(1 - ((a - b) ** 2).sum(axis=1) / np.maximum((a * a + b * b).sum(axis=1), 1), 0)
+
+
 def _sums(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts.cast(pa.large_binary()), b"\n")
     paragraphs = lines.flatten()

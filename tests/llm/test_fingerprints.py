@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.llm.fingerprints import EMPTY, fingerprint, likeness, updated
+from tallyard.llm.fingerprints import EMPTY, compared, fingerprint, likeness, updated
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import table
 
@@ -47,6 +47,8 @@ def test_likeness_estimates_the_share_of_common_text(spark):
     rows = table(spark, "share double, a string, b string", [*pairs, (1, None, ""), (0, None, "a")])
     found = np.array(rows.select("share", likeness(fingerprint("a"), fingerprint("b"))).collect())
     assert (found[found[:, 0] == 1, 1] == 1).all() and found.min() == 0
+    separately = F.struct(fingerprint("a"), fingerprint("b"), likeness(fingerprint("a"), fingerprint("b")))
+    assert rows.select(compared("a", "b")).collect() == rows.select(separately).collect()
     for share in (0, 0.25, 0.75):
         assert found[found[:, 0] == share, 1].mean() == pytest.approx(share, abs=0.06)
 
