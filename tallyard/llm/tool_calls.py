@@ -38,7 +38,7 @@ def format_chats(messages: DataFrame, tools: DataFrame, max_messages: int = 1000
     one conversation. A log may lack the two tool columns, and its other columns are ignored.
     """
     messages = _completed(messages)
-    rounds = _call_rounds(messages.where(F.size("tool_calls") > 0))
+    rounds = stage(_call_rounds(messages.where(F.size("tool_calls") > 0)))
     calls = rounds.select("conv_id", "message", "round", "cyclic", F.inline("calls"))
     calls = calls.select("conv_id", _place("round", "slot"), "cyclic", "id", "name", "arguments", "uses")
     others = messages.where(F.size("tool_calls") == 0)
@@ -124,29 +124,24 @@ def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
     Every mention of an identifier is hash-joined to one summary of that identifier, so repeated ids
     never multiply rows.
     """
-    named = stack_tables(
-        calls.select("conv_id", "id", "place", F.lit("call").alias("kind")),
-        results.select(
-            "conv_id",
-            F.col("tool_call_id").alias("id"),
-            _place(),
-            F.lit("result").alias("kind"),
-            _message_json("tool_call_id"),
-        ),
-    )
-    uses = calls.where(~F.col("cyclic"))
-    uses = uses.select("conv_id", F.explode("uses").alias("id"), "place", F.lit("use").alias("kind"))
-    link = F.to_json(F.struct("conv_id", "id")).alias("link")
-    is_call, is_result, is_use = (F.col("kind") == kind for kind in ("call", "result", "use"))
+    answers = results.select("conv_id", F.col("tool_call_id").alias("id"), _place(), _message_json("tool_call_id"))
+    by_kind = {
+        "call": calls.select("conv_id", "id", "place"),
+        "result": answers,
+        "use": calls.where(~F.col("cyclic")).select("conv_id", F.explode("uses").alias("id"), "place"),
+    }
+    mentions = stack_tables(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items()))
+    mentions = stage(mentions.withColumn("link", F.to_json(F.struct("conv_id", "id"))))
+    is_call, is_result, is_use = (F.col("kind") == kind for kind in by_kind)
 
     call, result = F.when(is_call, F.col("place")), F.when(is_result, F.col("place"))
-    summaries = named.where(F.isnotnull("id")).groupBy(link)
-    summaries = summaries.agg(
+    by_link = mentions.where(F.isnotnull("id") & ~is_use).groupBy("link")
+    summaries = by_link.agg(
         F.min(call).alias("call"),
         (F.min(call) != F.max(call)).alias("calls_differ"),
         (F.min(result) != F.max(result)).alias("results_differ"),
     )
-    mentions = salted_join(stack_tables(named, uses).select("*", link), summaries.hint("shuffle_hash"), ["link"])
+    mentions = salted_join(mentions, summaries.hint("shuffle_hash"), ["link"])
     errors = _errors(
         missing_result=is_call & F.isnull("results_differ"),
         duplicate_call=is_call & F.col("calls_differ"),

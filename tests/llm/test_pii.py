@@ -95,7 +95,7 @@ def test_neighbouring_and_overlapping_finds_are_all_masked():
     assert masked("look at jo.7@example.org or x192.0.2.1y@example.org") == "look at <EMAIL> or <EMAIL>"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1 ", "one ", "a at ", "a.", "а", "a dot ", "a at a dot "])
+@pytest.mark.parametrize("unit", "a|1|1 |1.|a@|+1 |one |a at |a.|а|a dot |a at a dot ".split("|"))
 def test_long_repetitive_texts_take_linear_time(unit):
     began = time.process_time()
     personal_spans(unit * 50_000)
@@ -105,7 +105,8 @@ def test_long_repetitive_texts_take_linear_time(unit):
 def test_a_rewriting_knows_the_way_back():
     rewritten = Rewriting("ab--cdXe", [(2, 4, ""), (4, 5, "123"), (6, 7, "")])
     assert rewritten.text == "ab123de"
-    assert [rewritten.source_span(*span) for span in [(0, 2), (3, 4), (1, 7), (6, 7)]] == [(0, 2), (4, 5), (1, 8), (7, 8)]
+    spans = {(0, 2): (0, 2), (3, 4): (4, 5), (1, 7): (1, 8), (6, 7): (7, 8)}
+    assert {span: rewritten.source_span(*span) for span in spans} == spans
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -55,7 +55,10 @@ CHATS = {
         *(result(2, call_id) for call_id in ("later", "twice", "stray", None)),
         result(3, "later", "again"),
     ],
-    "arguments": [calls(0, ("a", "{"), ("b", None), ("c", "{}", "other"), ("d", "{}")), *(result(1, i) for i in "abcd")],
+    "arguments": [
+        calls(0, ("a", "{"), ("b", None), ("c", "{}", "other"), ("d", "{}")),
+        *(result(1, call_id) for call_id in "abcd"),
+    ],
     "repeats": [calls(0, ("a", uses())), result(1, "a"), says(2, "user", "hi")] * 3,
     None: [says(None, "user", "last"), says(1, "assistant", "w" * 70_000), says(1, "user", ""), says(0, None, None)],
 }
