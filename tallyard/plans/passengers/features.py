@@ -69,17 +69,19 @@ def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _without_nan(read_table(spark, data_dir, "passengers"))
 
 
-def pool_passengers(spark: SparkSession, train: DataFrame | str, test: DataFrame | str) -> DataFrame:
+def pool_passengers(
+    spark: SparkSession, train: DataFrame | str, test: DataFrame | str, multiline: bool | None = None
+) -> DataFrame:
     """Stack the two inputs, each a table or the path of CSV files, and mark the `source_file`.
 
-    The test input has no `survived`.
+    The test input has no `survived`. `multiline` is as for `read_delimited`.
     """
     schema = StructType.fromDDL(SCHEMAS["passengers"])
 
     def load(source: DataFrame | str, name: str, absent: set[str]) -> DataFrame:
         if isinstance(source, str):
             declared = StructType([field for field in schema if field.name not in absent])
-            source = read_delimited(spark, source, schema=declared)
+            source = read_delimited(spark, source, schema=declared, multiline=multiline)
         if "source_file" in source.columns:
             return source
         return source.withColumn("source_file", F.lit(name))

@@ -33,20 +33,30 @@ def read_delimited(
     path: str,
     sep: str = ",",
     schema: StructType | str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a delimited file or folder; empty fields are null.
 
     A declared `schema` is checked against the header. Without one, types are inferred, which costs
-    a scan. Fields may hold line breaks, so each file is read by one task; pass `multiline=False`
-    for huge files that have none, and Spark will split them.
+    a scan. Large files are split between tasks, unless fields hold line breaks: then each file needs
+    one task. A parallel scan finds out which is the case, unless `multiline` says so.
     """
+    if multiline is None:
+        multiline = not _lines_are_records(spark, path, sep)
     reader = spark.read.options(**_DIALECT, sep=sep, enforceSchema=False)
     # Without inference Spark reads just the header, and takes every column for text.
     rows = reader.schema(schema or reader.csv(path).schema).csv(path, multiLine=multiline)
     return rows if schema else _with_inferred_types(rows)
 
 
+def _lines_are_records(spark: SparkSession, path: str, sep: str) -> bool:
+    """Whether no line ends inside a quoted field, or is a record so blank that a split read would skip it."""
+    sep, line = re.escape(sep), F.col("value")
+    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{sep}]*+)'
+    is_unfinished = line.contains('"') & ~line.rlike(rf"\A{field}(?:{sep}{field})*+\z")
+    return spark.read.text(path).where(is_unfinished | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Make a column a long or a double if it has values and all of them are such numbers.
 
@@ -77,13 +87,13 @@ def write_predictions(
 
 
 def read_directory(
-    spark: SparkSession, folder: str, extensions: Sequence[str], formats: Sequence[str]
+    spark: SparkSession, folder: str, extensions: Sequence[str], formats: Sequence[str], multiline: bool | None = None
 ) -> dict[str, DataFrame]:
     """One table per file of `folder`, named by the text before the file name's first dot.
 
     `extensions` and `formats` are paired: ("csv", "txt") with ("csv", "tsv") reads `.txt` files as
     tab-separated. Other files and subfolders are ignored, except that a finished Spark output
-    counts as one file.
+    counts as one file. `multiline` is as for `read_delimited`.
     """
     if len(extensions) != len(formats):
         raise ValueError("give exactly one format per extension")
@@ -105,6 +115,6 @@ def read_directory(
     def load(table: str) -> DataFrame:
         name, sep = files[table]
         literal_name = re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
-        return read_delimited(spark, f"{folder}/{literal_name}", sep)
+        return read_delimited(spark, f"{folder}/{literal_name}", sep, multiline=multiline)
 
     return dict(zip(files, concurrently(spark, load, files)))
