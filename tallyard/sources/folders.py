@@ -24,3 +24,9 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether `path` is the output of a Spark write that ran to its end."""
     file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
     return file_system.exists(marker)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.runtime import concurrently
-from tallyard.sources.folders import is_finished, list_folder
+from tallyard.sources.folders import folder_bytes, is_finished, list_folder
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append)")
+# Compaction waits until it can merge at least this many folders of like size.
+MERGE_WIDTH = 4
+
+_FOLDER_NAME = re.compile(r"(\d{8})-(?:(replace)|append|merge-(\d{8}))")
 _MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
+    """A folder, which stands in for all earlier ones from the number `since` on."""
+
     number: int
-    kind: str
+    since: int
     path: str
 
 
@@ -24,9 +29,10 @@ class StoredTable:
     """A table kept as numbered Parquet folders under one path.
 
     Every write goes to a new folder, which counts only once Spark has marked it finished. The
-    table is the newest finished `replace` and the finished `append`s after it. So a failed write
-    changes nothing, a job may read the table that it is replacing, and nothing is ever deleted;
-    `superseded` lists what a retention policy may remove. One writer at a time is assumed.
+    table is the newest finished `replace` and the finished `append`s after it, where a `merge` stands
+    in for the run of folders that it was made from. So a failed write changes nothing, a job may read
+    the table that it is replacing, and nothing is ever deleted; `superseded` lists what a retention
+    policy may remove. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,6 +59,23 @@ class StoredTable:
         rows.write.options(**_MARK_WHEN_FINISHED).parquet(self.next_folder("append"))
         return self.read(rows.schema)
 
+    def compact(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the newest folders with their rows after `rewrite`, if there are enough of like size.
+
+        A folder takes part only once those after it are together as large. A row's folder thus doubles
+        with each rewrite, and a table of n batches has about log n folders and rewrites of each row.
+        """
+        run, run_bytes = [], 0
+        for write in reversed(self._current()):
+            own_bytes = folder_bytes(self.spark, write.path)
+            run.append((write, own_bytes <= run_bytes))
+            run_bytes += own_bytes
+        n_merged = max((n for n, (_, is_outgrown) in enumerate(run, 1) if is_outgrown), default=0)
+        if n_merged >= MERGE_WIDTH:
+            merged = [write for write, _ in run[:n_merged]]
+            rows = rewrite(self.spark.read.parquet(*[write.path for write in merged]))
+            rows.write.options(**_MARK_WHEN_FINISHED).parquet(self.next_folder(f"merge-{merged[-1].since:08d}"))
+
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """A resumable stage: reuse the table if it was finished, otherwise build and store it."""
         return self.read() if self.exists() else self.replace(build())
@@ -68,21 +91,19 @@ class StoredTable:
         return [w.path for w in self._writes() if w.number < newest and w not in current]
 
     def next_folder(self, kind: str) -> str:
-        """Where the next `replace` or `append` is to be written."""
+        """Where the next `replace`, `append` or `merge` is to be written."""
         number = max((write.number for write in self._writes()), default=0) + 1
         return f"{self.path}/{number:08d}-{kind}"
 
     def _writes(self) -> list[_Write]:
-        names = map(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path))
-        return [_Write(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+        names = filter(None, map(_FOLDER_NAME.fullmatch, list_folder(self.spark, self.path)))
+        return [_Write(int(n[1]), 0 if n[2] else int(n[3] or n[1]), f"{self.path}/{n[0]}") for n in names]
 
     def _current(self) -> list[_Write]:
         current = []
         for write in reversed(self._writes()):
-            if is_finished(self.spark, write.path):
+            if (not current or write.number < current[0].since) and is_finished(self.spark, write.path):
                 current.insert(0, write)
-                if write.kind == "replace":
-                    break
         return current
 
 

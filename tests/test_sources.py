@@ -1,5 +1,6 @@
 """Round trips through files, stored tables and an in-process database. All rows are made up."""
 
+import csv
 import datetime
 import uuid
 
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyard.__main__ import main
 from tallyard.plans.folders import describe_folder
+from tallyard.plans.passengers.features import pool_passengers
 from tallyard.plans.posts import loading
 from tallyard.runtime import collect_at_most, shared_folder, stage
 from tallyard.sources import delimited, feeds
 from tallyard.sources.jdbc import DatabaseTable
-from tallyard.sources.merging import MergedTable, append_new
+from tallyard.sources.merging import MergedTable, append_new, known_keys
 from tallyard.sources.stored import StoredTable
 from tallyard.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, plan_of, records, table
+from tests.support import assert_same_rows, plan_of, records, settings, table
 
 AWKWARD = ['a,"b"', " padded\t", "two\nlines", "a\r\nb\rc", "back\\slash\\", "#é🙂", "007", None]
 
@@ -91,13 +93,60 @@ def test_a_stored_table_changes_all_at_once_or_not_at_all(spark, tmp_path):
 
 def test_a_merged_table_compacts_without_changing(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
-    merged = MergedTable(stored, lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), 2)
-    for batch in ([(1, 5), (2, 1)], [(1, 3)], [(2, 4), (3, 0)]):
+    merged = MergedTable(stored, lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")))
+    for batch in ([(1, 5), (2, 1)], [(1, 3)], [(2, 4), (3, 0)], [(1, 3)]):
         merged.upsert(table(spark, "k int, v int", batch))
     assert len(stored.folders()) == 1
     assert_same_rows(merged.read(), [(1, 5), (2, 4), (3, 0)])
 
 
+def test_fifty_batches_leave_few_folders_and_a_replay_changes_nothing(spark, tmp_path):
+    stored, most_folders = StoredTable(spark, str(tmp_path)), 0
+    stored.replace(spark.range(-200_000, 0, numPartitions=1))
+    for batch in [*range(50), 49, 7]:
+        result = append_new(stored, spark.range(10 * batch, 10 * batch + 15, numPartitions=1), ["id"])
+        most_folders = max(most_folders, len(stored.folders()))
+    assert_same_rows(result.where("id >= 0"), zip(range(505)))
+    assert most_folders <= 10 and stored.folders()[0].endswith("00000001-replace")
+
+
+def test_a_failed_compaction_changes_nothing(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    for number in range(4):
+        stored.append(spark.range(number, number + 1, numPartitions=1))
+    with pytest.raises(Exception, match="lost"):
+        stored.compact(lambda _: failing(spark))
+    assert len(stored.folders()) == 4
+    stored.compact(lambda rows: rows)
+    assert_same_rows(stored.read(), zip(range(4)))
+    assert (len(stored.folders()), len(stored.superseded())) == (1, 5)
+
+
+def test_only_the_clusters_of_a_batch_are_searched_for_its_keys(spark, tmp_path):
+    rows = table(spark, "k int, day int", [(1, 5), (2, 6), (3, None), (4, 7)])
+    found = known_keys(StoredTable(spark, str(tmp_path)).replace(rows), rows.where("k in (1, 3)"), ["k"], "day")
+    assert "Or(EqualTo(day,5),IsNull(day))" in plan_of(found)
+    assert_same_rows(found, zip([1, 3]))
+
+
+@pytest.mark.parametrize("name, is_split", [('Doe, Ms. "Jo"', True), ("Doe,\nMs. Jo", False)])
+def test_one_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, name, is_split):
+    header = "passenger_id survived pclass full_name sex age sibsp parch ticket fare cabin embarked".split()
+    rows = [(i, 1, 3, "Roe, Mr. Al" if i != 777 else name, "male", 2.5, 0, 0, "7", 1.0, "C1", "S") for i in range(999)]
+    with open(tmp_path / "train.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        pooled = pool_passengers(spark, f"{tmp_path}/train.csv", table(spark, SCHEMAS["passengers"], []).where("false"))
+        for read in (pooled.select(header), delimited.read_directory(spark, str(tmp_path), ["csv"], ["csv"])["train"]):
+            assert (read.rdd.getNumPartitions() > 4) == is_split
+            assert_same_rows(read, rows)
+
+
+def test_a_record_of_only_tabs_survives(spark, tmp_path):
+    (tmp_path / "blank.tsv").write_text("a\tb\n1\tx\n\t\n")
+    assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/blank.tsv", "\t"), [(1, "x"), (None, None)])
+
+
 def test_a_database_table_changes_in_one_transaction(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
