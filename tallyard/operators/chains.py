@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import stack_tables
+from tallyard.operators.joins import lookup_joiner, stack_tables
 from tallyard.runtime import materialize
 
 # Each pass makes the shortcuts this many times longer.
@@ -34,9 +34,11 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _extend(state: DataFrame, span: int) -> DataFrame:
     shortcuts = state.where("hop is null").selectExpr("origin as node", "node as target")
+    # Many chains may run into one page, so the joins have to bear a hot key.
+    with_target = lookup_joiner(shortcuts, ["node"])
     walked = state.withColumn("path", F.array("node"))
     for _ in range(GROWTH - 1):
-        walked = walked.join(shortcuts, "node", "left").selectExpr(
+        walked = with_target(walked).selectExpr(
             "walk",
             "origin",
             "hop",

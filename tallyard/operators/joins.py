@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +21,15 @@ def join_lookup(
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. Null keys match nothing.
     """
+    return lookup_joiner(lookup, on, how)(rows)
+
+
+def lookup_joiner(lookup: DataFrame, on: Sequence[str], how: str = "left") -> Callable[[DataFrame], DataFrame]:
+    """`join_lookup` as a function of the rows, for a lookup that is computed and measured only once."""
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+        return lambda rows: rows.join(F.broadcast(lookup), list(on), how)
+    return lambda rows: salted_join(rows, lookup, on, how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -77,7 +82,7 @@ def enrich(rows: DataFrame, extra: DataFrame, on: Sequence[str]) -> DataFrame:
     join. So matched and unmatched rows are found separately.
     """
     extra = extra.distinct()
-    unmatched = rows.join(extra.select(*on).distinct(), list(on), "left_anti")
+    unmatched = join_lookup(rows, extra.select(*on).distinct(), on, "left_anti")
     return stack_tables(rows.join(extra, list(on)), unmatched)
 
 
