@@ -1,9 +1,10 @@
-"""k-nearest-neighbour join by Euclidean distance, exact at any size and free of all-pairs work.
+"""k-nearest-neighbour join by Euclidean distance, exact at any size.
 
-Donors that fit the broadcast limit are searched right where the queries are. Otherwise a sample of
-them is, which gives every query a distance that its true neighbours cannot exceed. The other donors
-are then partitioned into cells of space, and a query is sent only to the cells within that
-distance. Crowded cells are split into blocks of bounded size.
+Donors that fit the broadcast limit are searched right where the queries are. Otherwise space is cut
+into cells, and each crowded cell is cut again from a sample of its own, until a cell fits a task. A
+query first searches its home cell, which gives it a radius that shrinks as the donors grow denser, and
+is then sent only to the other cells within that radius. How many those are depends on the number of
+dimensions that matter, and not on the number of donors.
 """
 
 import math
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ from tallyard.functions.arrays import to_lists, to_matrix
 from tallyard.functions.numeric import array_sum, flag, uniform_hash
 from tallyard.operators.ordering import best_per_group
 from tallyard.operators.split_tree import SplitTree
-from tallyard.runtime import broadcast_limit, materialize, shuffle_width, stage
+from tallyard.runtime import broadcast_limit, constant_table, materialize, shuffle_width, stage
 
 # Neighbours are ordered by the rounded `sq_distance`; `distance` is unrounded.
 NEIGHBOR = "slot int, sq_distance double, donor_id long, distance double, value double"
 _FIELDS = [field.split()[0] for field in NEIGHBOR.split(", ")]
 LEAF_SIZE = 128
-SAMPLE_PER_CELL = 256
+SAMPLE_PER_SLOT = 256
 MIN_BLOCK_ROWS = 64
+# A new cell is cut around at least this many sampled donors.
+_SAMPLE_PER_CELL = 8
+# The cuts are broadcast, so their number is held to the broadcast limit too.
+_CUT_BYTES = 32
+_MIN_CUTS = 4096
+_CUT_FIELDS = "node int, axis int, cut double"
+_CUT = pa.struct({"node": pa.int32(), "axis": pa.int32(), "cut": pa.float64()})
 
 
 class NeighborIndex:
@@ -59,16 +68,17 @@ class NeighborIndex:
             donors = materialize(_without_spare_copies(donors, k))
             count = donors.count()
 
-        self.placed = None
-        if count <= self.block_rows:
-            self.sample = spark.sparkContext.broadcast(_donor_arrays(donors.toArrow()))
-            return
-        n_cells = max(math.ceil(2 * count / self.block_rows), shuffle_width(spark))
-        sampled = self._sampled(donors, SAMPLE_PER_CELL * n_cells)
-        sample = _donor_arrays(donors.where(sampled).toArrow())
-        self.sample = spark.sparkContext.broadcast(sample)
-        self.cell_size = max(len(sample[0]) // n_cells, 1)
-        self.placed = stage(donors.where(~sampled).withColumn("cell", self._home_cell()("vector")))
+        self.placed = self.cuts = None
+        if count > self.block_rows:
+            sampled = self._sampled(donors)
+            self.placed, self.cuts = self._partitioned(donors.where(~sampled), count)
+            donors = donors.where(sampled)
+        self.sample = spark.sparkContext.broadcast(_donor_arrays(donors.toArrow()))
+
+    def release(self) -> None:
+        """Free the executors' copies of the index. A later search would fetch them again."""
+        for shared in filter(None, (self.sample, self.cuts)):
+            shared.unpersist()
 
     def search(self, queries: DataFrame, vector: Column, slots: Column | None = None) -> DataFrame:
         """Add `neighbors`, an array of `NEIGHBOR` structs by slot and then by rising distance.
@@ -81,35 +91,67 @@ class NeighborIndex:
             return rows
 
         rows = stage(rows.withColumn("_query", F.monotonically_increasing_id()))
-        candidates = rows.select("_query", F.inline("neighbors")).unionByName(
-            self._search_cells(self._probes(rows, vector, slots))
-        )
-        nearest = best_per_group(candidates, ["_query", "slot"], ["sq_distance", "donor_id"], self.k)
+        nearest, probes = self._near_home(rows, vector, slots)
+        nearest = self._nearest(nearest, self._search_cells(probes))
         neighbor = F.struct(*_FIELDS)
         lists = nearest.groupBy("_query").agg(F.sort_array(F.collect_list(neighbor)).alias("_found"))
         return rows.join(lists, "_query", "left").select(
             *queries.columns, F.coalesce("_found", "neighbors").alias("neighbors")
         )
 
-    def _sampled(self, donors: DataFrame, wanted: int) -> Column:
-        """Picks about `wanted` donors for each slot, so rarely known slots get a bound as well."""
+    def _partitioned(self, donors: DataFrame, count: int) -> tuple[DataFrame, Broadcast]:
+        """The donors with their `cell`, and the cuts that make the cells."""
+        spark, tree, tried = donors.sparkSession, SplitTree.from_cuts([]), set()
+        cell_rows = max(min(self.block_rows, 2 * count // shuffle_width(spark)), MIN_BLOCK_ROWS)
+        # Beyond so many cells they grow instead, and are searched in several blocks each.
+        cell_rows = max(cell_rows, 4 * count // max(broadcast_limit(spark) // _CUT_BYTES, _MIN_CUTS))
+
+        def cut_cell(sample: pa.Table) -> pa.Table:
+            n_parts = math.ceil(2 * sample["count"][0].as_py() / cell_rows)
+            cuts = SplitTree(to_matrix(sample["vector"]), max(len(sample) // n_parts, _SAMPLE_PER_CELL)).cuts()
+            return pa.table({"cell": sample["cell"][:1], "cuts": pa.array([cuts], pa.list_(_CUT))})
+
+        placed, cuts = donors.withColumn("cell", F.lit(0)), spark.sparkContext.broadcast([])
+        crowded = [(0, count)]
+        while crowded:
+            sized = placed.join(F.broadcast(constant_table(spark, crowded, "cell int, count long")), "cell")
+            drawn = sized.where(uniform_hash("donor_id", len(tree.splits) + 1) * F.col("count") < self.block_rows)
+            finer = drawn.groupBy("cell").applyInArrow(cut_cell, f"cell int, cuts array<struct<{_CUT_FIELDS}>>")
+            for cell, own_cuts in sorted(finer.collect()):
+                cells = [cell]
+                for node, axis, cut in own_cuts:
+                    cells += tree.divide(cells[node], axis, cut)
+            tried.update(cell for cell, _ in crowded)
+            cuts = spark.sparkContext.broadcast(tree.cuts())
+            placed = stage(donors.withColumn("cell", _home_cell(cuts)("vector")))
+            sizes = placed.groupBy("cell").count().where(F.col("count") > cell_rows)
+            crowded = [tuple(row) for row in sizes.collect() if row.cell not in tried]
+        return placed, cuts
+
+    def _sampled(self, donors: DataFrame) -> Column:
+        """Picks some donors of each slot, which bound the radius where a home cell has too few."""
         slots = donors.select(F.posexplode("known").alias("slot", "known"))
         counts = sorted(slots.groupBy("slot").agg(F.count_if("known")).collect())
-        wanted = min(wanted, self.block_rows / len(counts))
+        wanted = min(SAMPLE_PER_SLOT, self.block_rows / len(counts))
         rates = F.lit([wanted / max(count, 1) for _, count in counts])
         rate = F.array_max(F.zip_with("known", rates, lambda known, r: known.cast("int") * r))
         return uniform_hash("donor_id", 0) < rate
 
-    def _probes(self, rows: DataFrame, vector: Column, slots: Column) -> DataFrame:
-        """One row per query, slot and cell that may hold a nearer donor than the sample did."""
-        asked = rows.select(
-            "_query", "neighbors", vector.alias("vector"), F.explode(slots).alias("slot")
-        )
-        last = F.get(F.filter("neighbors", lambda n: n["slot"] == F.col("slot")), self.k - 1)
-        reach = F.coalesce(last["sq_distance"], F.lit(math.inf))
-        cells = self._cells_within()("vector", "slot", F.col("reach") * self.shrink)
-        probes = stage(asked.withColumn("reach", reach).withColumn("cell", cells).drop("neighbors"))
-        return probes.withColumn("cell", F.explode("cell"))
+    def _near_home(self, rows: DataFrame, vector: Column, slots: Column) -> tuple[DataFrame, DataFrame]:
+        """The nearest donors in the sample and the home cell, and a probe for each cell that may have nearer."""
+        asked = rows.select("_query", vector.alias("vector"), F.explode(slots).alias("slot"))
+        asked = stage(asked.withColumn("cell", _home_cell(self.cuts)("vector")))
+        at_home = self._search_cells(asked.withColumn("reach", F.lit(math.inf)))
+        nearest = stage(self._nearest(rows.select("_query", F.inline("neighbors")), at_home))
+
+        reach = F.when(F.count("*") == self.k, F.max("sq_distance")).alias("reach")
+        bounded = asked.join(nearest.groupBy("_query", "slot").agg(reach), ["_query", "slot"], "left")
+        bounded = bounded.withColumn("reach", F.coalesce("reach", F.lit(math.inf)))
+        cells = F.array_remove(self._cells_within()("vector", "slot", F.col("reach") * self.shrink), F.col("cell"))
+        return nearest, stage(bounded.withColumn("cell", cells)).withColumn("cell", F.explode("cell"))
+
+    def _nearest(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        return best_per_group(some.unionByName(others), ["_query", "slot"], ["sq_distance", "donor_id"], self.k)
 
     def _search_cells(self, probes: DataFrame) -> DataFrame:
         """The nearest donors of each probe within each block of its cell."""
@@ -125,7 +167,7 @@ class NeighborIndex:
             return side.groupBy("cell").agg(F.ceil(F.count("*") / self.block_rows).alias(name))
 
         def blocks(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
-            # The shard counts have one row per cell, and the sample bounds the number of cells.
+            # The shard counts have one row per cell, and the number of cells is bounded.
             return (
                 side.join(F.broadcast(shard_counts), "cell")
                 .select(
@@ -162,28 +204,13 @@ class NeighborIndex:
         # Marked so that the optimiser does not copy the search into filters on its result.
         return neighbors.asNondeterministic()
 
-    def _home_cell(self) -> Callable:
-        """A function from `vector` to its cell. Every task cuts the same cells from the sample."""
-        sample, cell_size = self.sample, self.cell_size
-
-        @F.arrow_udf("int")
-        def home_cell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tree = SplitTree(sample.value[1], cell_size)
-            for vectors in batches:
-                cells = np.zeros(len(vectors), np.int32)
-                for cell, rows in tree.home_cells(to_matrix(vectors)):
-                    cells[rows] = cell
-                yield pa.array(cells)
-
-        return home_cell
-
     def _cells_within(self) -> Callable:
         """A function from `vector`, `slot` and a squared distance to the cells within that distance."""
-        sample, cell_size, skip_slot = self.sample, self.cell_size, self.skip_slot
+        cuts, skip_slot = self.cuts, self.skip_slot
 
         @F.arrow_udf("array<int>")
         def cells(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            tree = SplitTree(sample.value[1], cell_size)
+            tree = SplitTree.from_cuts(cuts.value)
             for vectors, slots, reach in batches:
                 queries = to_matrix(vectors).copy()
                 if skip_slot:
@@ -196,6 +223,21 @@ class NeighborIndex:
         return cells
 
 
+def _home_cell(cuts: Broadcast) -> Callable:
+    """A function from `vector` to the cell that it lies in."""
+
+    @F.arrow_udf("int")
+    def home_cell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tree = SplitTree.from_cuts(cuts.value)
+        for vectors in batches:
+            cells = np.zeros(len(vectors), np.int32)
+            for cell, rows in tree.home_cells(to_matrix(vectors)):
+                cells[rows] = cell
+            yield pa.array(cells)
+
+    return home_cell
+
+
 class _Searcher:
     """One block of donors inside a task, with a tree for each slot that is asked for."""
 

@@ -1,6 +1,6 @@
 """The in-task half of the neighbour search: a k-d tree queried a whole batch at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,27 +26,42 @@ class SplitTree:
         self.cell_size = cell_size
         self.splits: dict[int, _Split] = {}
         self.cells: dict[int, np.ndarray] = {}
-        pending = [(0, np.arange(len(points)), {})]
+        self._boxes: dict[int, dict] = {0: {}}
+        pending = [(0, np.arange(len(points)))]
         while pending:
-            node, rows, box = pending.pop()
+            node, rows = pending.pop()
             chosen = _choose_cut(points[rows]) if len(rows) > cell_size else None
             if chosen is None:
                 self.cells[node] = rows
                 continue
-            axis, cut = chosen
-            low, high = box.get(axis, (-np.inf, np.inf))
-            left = 2 * len(self.splits) + 1
-            self.splits[node] = _Split(axis, cut, low, high, left, left + 1)
-            below = points[rows, axis] <= cut
-            pending.append((left, rows[below], {**box, axis: (low, cut)}))
-            pending.append((left + 1, rows[~below], {**box, axis: (cut, high)}))
+            below = points[rows, chosen[0]] <= chosen[1]
+            pending += zip(self.divide(node, *chosen), (rows[below], rows[~below]))
+
+    @classmethod
+    def from_cuts(cls, cuts: Iterable[tuple[int, int, float]]) -> "SplitTree":
+        """The cells of another tree's `cuts`, without any points."""
+        tree = cls(np.empty((0, 0)), 1)
+        for cut in cuts:
+            tree.divide(*cut)
+        return tree
+
+    def cuts(self) -> list[tuple[int, int, float]]:
+        return [(node, split.axis, float(split.cut)) for node, split in self.splits.items()]
+
+    def divide(self, cell: int, axis: int, cut: float) -> tuple[int, int]:
+        """Cut a cell in two, and return the numbers of the lower and the upper part."""
+        box, left = self._boxes.pop(cell), 2 * len(self.splits) + 1
+        low, high = box.get(axis, (-np.inf, np.inf))
+        self.splits[cell] = _Split(axis, cut, low, high, left, left + 1)
+        self._boxes |= {left: {**box, axis: (low, cut)}, left + 1: {**box, axis: (cut, high)}}
+        return left, left + 1
 
     def home_cells(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the rows of `queries` that lie in it."""
         pending = [(0, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
-            if len(rows) and node in self.cells:
+            if len(rows) and node not in self.splits:
                 yield node, rows
             elif len(rows):
                 split = self.splits[node]
@@ -63,7 +78,7 @@ class SplitTree:
             node, rows, gap = pending.pop()
             near = _within(gap, reach[rows])
             rows, gap = rows[near], gap[near]
-            if len(rows) and node in self.cells:
+            if len(rows) and node not in self.splits:
                 yield node, rows
             elif len(rows):
                 axis, cut, low, high, left, right = self.splits[node]
