@@ -33,14 +33,14 @@ def with_stratified_fold(df: DataFrame, key: str, label: str, folds: int) -> Dat
     return dealt.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
 
 
-def label_codes(df: DataFrame, name: str, expected: Iterable[str] = ()) -> DataFrame:
+def label_codes(df: DataFrame, name: str, expected: Iterable[str] = (), max_classes: int = MAX_LEVELS) -> DataFrame:
     """The classes of text column `name`, trimmed, each with its `label` and `class_weight`.
 
     Labels count from 0 in code-point order; `expected` classes keep their place even without rows.
     The weight is all rows over the rows of the class.
     """
     counts = df.groupBy(strip(name).alias(name)).count().dropna()
-    sizes = dict(collect_at_most(counts, MAX_LEVELS, "classes"))
+    sizes = dict(collect_at_most(counts, max_classes, "classes"))
     classes, total = sorted({*sizes, *expected}), sum(sizes.values())
     codes = [(c, label, total / sizes[c]) for label, c in enumerate(classes) if c in sizes]
     return constant_table(df.sparkSession, codes, f"{name} string, label int, class_weight double")

@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyard.functions.numeric import constant_array, flag, is_finite, quoted
-from tallyard.operators.joins import stack_tables
+from tallyard.operators.joins import join_lookup, stack_tables
 from tallyard.operators.quantiles import cuts_from_counts
 from tallyard.runtime import collect_at_most, constant_table, materialize
 
-# Levels become columns or slots. A column with more than this many is an id, not a category.
+# Where levels set the width of a result, more than this many are by default taken for a mistake.
 MAX_LEVELS = 10_000
 NORMAL_95 = 1.96
 
 
-def levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's distinct non-null values as text, in code-point order."""
+def levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Each column's distinct non-null values as text, in code-point order; an error if there are too many."""
     texts = df.select([F.col(c).cast("string") for c in columns])
     cells = texts.unpivot([], list(columns), "column_name", "level").dropna().distinct()
     found = {column: [] for column in columns}
-    for column, level in sorted(collect_at_most(cells, MAX_LEVELS, f"levels in {list(columns)}")):
+    for column, level in sorted(collect_at_most(cells, max_levels, f"levels in {list(columns)}")):
         found[column].append(level)
     return found
 
 
-def dummies(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+def dummies(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, Column]:
     """A 0/1 column `<column>_<level>` for each level that occurs; null gives 0 in all of them."""
     return {
         f"{column}_{level}": flag(F.col(column).cast("string") == level)
-        for column, found in levels(df, columns).items()
+        for column, found in levels(df, columns, max_levels).items()
         for level in found
     }
 
@@ -79,20 +79,9 @@ def crosstab(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Zero-filled contingency tables in long form: `breakdown`, `row_value`, `col_value`, `n`."""
     counts = group_summary(df, pairs, n=F.count("*"))
     counts = materialize(counts.selectExpr("breakdown", "values[0] row_value", "values[1] col_value", "n"))
-    headings = counts.select("breakdown", "col_value").distinct()
-    headings = [row.asDict() for row in collect_at_most(headings, MAX_LEVELS, "crosstab columns")]
-
-    own_headings = F.filter(
-        constant_array(headings, "struct<breakdown string, col_value string>"),
-        lambda heading: heading["breakdown"] == F.col("breakdown"),
-    )
-    cells = F.map_from_entries(F.collect_list(F.struct("col_value", "n")))
-    return (
-        counts.groupBy("breakdown", "row_value")
-        .agg(cells.alias("cells"))
-        .withColumn("col_value", F.explode(own_headings["col_value"]))
-        .selectExpr("breakdown", "row_value", "col_value", "coalesce(cells[col_value], 0) as n")
-    )
+    rows, columns = (counts.select("breakdown", side).distinct() for side in ("row_value", "col_value"))
+    zeros = join_lookup(rows, columns, ["breakdown"], "inner").withColumn("n", F.lit(0))
+    return stack_tables(counts, zeros).groupBy("breakdown", "row_value", "col_value").agg(F.sum("n").alias("n"))
 
 
 def rate_with_interval(df: DataFrame, groupings: Sequence[Sequence[str]], target: str) -> DataFrame:
