@@ -1,9 +1,13 @@
 """Conversions between Arrow list columns and NumPy arrays, for code that runs inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CELLS_AT_A_TIME = 2**20
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix, with NaN for null."""
@@ -20,3 +24,17 @@ def to_lists(owners: np.ndarray, items: pa.Array, n_rows: int) -> pa.ListArray:
     """One list per row, holding the items that it owns in their present order."""
     offsets = np.append(0, np.bincount(owners, minlength=n_rows).cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, items.take(np.argsort(owners, kind="stable")))
+
+
+def dense_blocks(vectors: pa.StructArray, width: int) -> Iterator[np.ndarray]:
+    """MLlib vectors, sparse or dense, after `unwrap_udt`, as the rows of matrices of bounded size."""
+    step = max(_CELLS_AT_A_TIME // width, 1)
+    for part in (vectors.slice(start, step) for start in range(0, len(vectors), step)):
+        indices, values = part.field("indices"), part.field("values")
+        sizes = values.value_lengths().to_numpy()
+        rows = np.arange(len(part)).repeat(sizes)
+        columns = np.arange(len(rows)) - (sizes.cumsum() - sizes)[rows]
+        columns[np.asarray(indices.is_valid())[rows]] = indices.flatten().to_numpy()
+        block = np.zeros((len(part), width))
+        block[rows, columns] = values.flatten().to_numpy()
+        yield block

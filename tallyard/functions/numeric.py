@@ -68,11 +68,11 @@ def fixed_bins(column: Column, width: float, top: Column) -> Column:
     return F.when(edge * float(width) <= top, (edge - 1).try_cast("int"))
 
 
-def equal_width_bin(column: Column, low: float, high: float, bins: int) -> Column:
+def equal_width_bin(column: Column, low: float, high: float, bins: int, tolerance: float = 0.0) -> Column:
     """Which of `bins` equal parts of [low, high] holds the value; the last one includes `high`."""
     if low == high:
         return F.lit(0)
-    return F.least(F.floor(bins * (column - low) / (high - low)), F.lit(bins - 1)).cast("int")
+    return F.least(F.floor(bins * (column - low) / (high - low) + tolerance), F.lit(bins - 1)).cast("int")
 
 
 def uniform_hash(key: Column | str, seed: int) -> Column:

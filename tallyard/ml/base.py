@@ -1,6 +1,6 @@
 """What learners take and what they return."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.ml import Model, Transformer
@@ -14,13 +14,14 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from tallyard.operators.neighbors import NeighborIndex
+from tallyard.runtime import concurrently
 
 
 class Examples(NamedTuple):
     """Prepared training rows with their number and the number of features.
 
-    `rows` has `row_id`, `label`, and the predictors both as the array `features` and as the MLlib
-    `vector`.
+    `rows` has `row_id`, `label` and the predictors as the MLlib `vector`, which is sparse where that is
+    smaller. Its dense form, the array `features`, is computed only for a learner that reads it.
     """
 
     rows: DataFrame
@@ -33,6 +34,35 @@ class Examples(NamedTuple):
 Learner = Callable[[Examples], Transformer]
 
 
+def grows_with(setting: str, shorten: Callable[[Transformer, int], Transformer]) -> Callable:
+    """Mark a fitting function whose model, cut by `shorten`, is that for any lower value of `setting`."""
+
+    def mark(fit: Callable) -> Callable:
+        fit.length_setting, fit.shorten = setting, shorten
+        return fit
+
+    return mark
+
+
+def fit_all(examples: Examples, learners: Mapping[str, Learner]) -> dict[str, Transformer]:
+    """Fit the learners side by side. Of those that differ only in their length, only the longest is run."""
+    runs = {}
+    for name, learner in learners.items():
+        fit, settings = getattr(learner, "func", learner), dict(getattr(learner, "keywords", {}))
+        length = settings.pop(getattr(fit, "length_setting", None), None)
+        runs.setdefault((fit, repr(sorted(settings.items()))) if length else name, {})[name] = length
+
+    def run(lengths: dict[str, int | None]) -> dict[str, Transformer]:
+        longest = max(lengths, key=lengths.get)
+        model = learners[longest](examples)
+        shorter = {name: learners[name].func.shorten(model, n) for name, n in lengths.items() if name != longest}
+        return shorter | {longest: model}
+
+    fitted = concurrently(examples.rows.sparkSession, run, runs.values())
+    models = {name: model for some in fitted for name, model in some.items()}
+    return {name: models[name] for name in learners}
+
+
 class FittedModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A transformer whose fitted values are plain JSON data, so it saves like any MLlib model."""
 

@@ -1,16 +1,19 @@
 """Columns to numeric vectors by role, with all levels and scales learned from training rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import constant_array, quoted
 from tallyard.ml.base import FittedModel
 from tallyard.ml.power import PowerScale, fit_power
-from tallyard.operators.summaries import MAX_LEVELS
-from tallyard.runtime import collect_at_most, constant_table
+from tallyard.runtime import constant_table
 
 MISSING_LEVEL = "None"
 
@@ -48,16 +51,22 @@ def _level(column: str) -> str:
 
 
 def fit_design(
-    train: DataFrame, roles: Roles, power: bool = False, box_cox_target: str | None = None
+    train: DataFrame,
+    roles: Roles,
+    power: bool = False,
+    box_cox_target: str | None = None,
+    tags: Sequence[str] | None = None,
 ) -> "Design":
     """Learn levels, means and deviations in one aggregation.
 
     With `power`, numbers get a Yeo-Johnson transform before they are standardised. A
-    `box_cox_target` has its transform fitted in the same passes.
+    `box_cox_target` has its transform fitted in the same passes. If `tags` are given, just those get
+    slots in the tag columns.
     """
     texts = {column: f"array({_level(column)})" for column in roles.categorical}
     texts |= {column: f"array_compact(array(string({quoted(column)})))" for column in roles.binary}
-    texts |= {column: f"coalesce(array_compact({quoted(column)}), array())" for column in roles.tags}
+    if tags is None:
+        texts |= {column: f"coalesce(array_compact({quoted(column)}), array())" for column in roles.tags}
     numbers = [*map(known_number, roles.numeric), "0d"]
     cells = [f"array(({i}, string(null), {number}))" for i, number in enumerate(numbers)]
     cells += [
@@ -75,17 +84,19 @@ def fit_design(
             F.expr("if(min(x) < max(x), sqrt(var_pop(x) * count(x) / count(*)), 0) as deviation"),
         )
     )
-    summary = collect_at_most(summary, MAX_LEVELS + len(numbers), "levels of the predictors")
+    # One row per slot, which is no more than the coefficients of any model on this design.
+    summary = summary.collect()
     moments = dict.fromkeys(range(len(numbers)), Row(n=0, mean=0.0, deviation=0.0))
     moments |= {row.i: row for row in summary if row.level is None}
 
+    levels = {column: sorted(tags or ()) for column in roles.tags}
+    for i, column in enumerate(texts, len(numbers)):
+        levels[column] = sorted(row.level for row in summary if row.i == i)
+
     fitted = {
         "roles": roles,
         "n_rows": moments[0].n,
-        "levels": {
-            column: sorted(row.level for row in summary if row.i == i)
-            for i, column in enumerate(texts, len(numbers))
-        },
+        "levels": levels,
         "means": {column: moments[i].mean for i, column in enumerate(roles.numeric)},
         "deviations": {column: moments[i].deviation for i, column in enumerate(roles.numeric)},
     }
@@ -100,7 +111,10 @@ def _filled(means: dict[str, float]) -> dict[str, Column]:
 
 
 class Design(FittedModel):
-    """Adds `features`, an array of doubles without null or NaN."""
+    """Adds the MLlib `vector` and its dense form, the array `features`, without null or NaN.
+
+    Levels are looked up in hash tables, so a row costs only as much as it has non-zero slots.
+    """
 
     def power_scale(self, column: str) -> PowerScale | None:
         fitted = self["powers"].get(column)
@@ -135,35 +149,63 @@ class Design(FittedModel):
         return constant_table(spark, rows, schema)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        roles = Roles(*self["roles"])
-        levels = {c: constant_array(found, "string") for c, found in self["levels"].items()}
         filled = {f"_filled_{column}": value for column, value in _filled(self["means"]).items()}
-
-        def scaled(column: str) -> Column:
-            name, mean = f"_filled_{column}", self["means"][column]
-            if scale := self.power_scale(column):
-                return scale.scaled(name)
-            deviation = self["deviations"][column]
-            return F.expr(f"({quoted(name)} - {mean!r}d) / {deviation!r}d" if deviation else "0d")
-
-        def one_hot(column: str, value: Column) -> Column:
-            own = F.expr(_level(column))
-            return F.transform(levels[column], lambda v: F.when(v == own, value).otherwise(0.0))
+        inputs, assemble = self._encoding
+        encoded = assemble.transform(rows.withColumns(filled).select("*", *inputs))
+        vector = _sized(F.col("_assembled"), "vector", len(self.slots()))
+        return with_features(encoded.select(*map(quoted, rows.columns), vector))
+
+    @cached_property
+    def _encoding(self) -> tuple[list[Column], PipelineModel]:
+        """The columns from which the blocks of the vector are made, and the steps that make them."""
+        roles, levels = Roles(*self["roles"]), self["levels"]
+        inputs, steps, blocks = [], [], []
+
+        def add_indicators(texts: dict[str, Column]) -> bool:
+            known = [f"{i} {level}" for i, column in enumerate(texts) for level in levels[column]]
+            if known:
+                name = f"_block_{len(blocks)}"
+                numbered = [_prefixed(f"{i} ", own) for i, own in enumerate(texts.values())]
+                inputs.append(F.concat(*numbered).alias(f"{name}_texts"))
+                steps.append(CountVectorizerModel.from_vocabulary(known, f"{name}_texts", name, binary=True))
+                blocks.append(name)
+            return bool(known)
 
         def ordinal(column: str) -> Column:
-            position = F.array_position(levels[column], F.col(column).cast("string"))
+            position = F.array_position(constant_array(levels[column], "string"), F.col(column).cast("string"))
             return F.greatest(position - 1.0, F.lit(0.0))
 
-        def multi_hot(column: str) -> Column:
-            return F.transform(
-                levels[column], lambda v: F.when(F.array_contains(column, v), 1.0).otherwise(0.0)
-            )
-
+        add_indicators({column: F.array(F.expr(_level(column))) for column in roles.categorical})
         flags = [F.expr(f"coalesce({known_number(column)}, 0d)") for column in roles.flags]
-        features = F.concat(
-            *[one_hot(column, F.lit(1.0)) for column in roles.categorical],
-            F.array(*map(scaled, roles.numeric), *map(ordinal, roles.binary), *flags),
-            *map(multi_hot, roles.tags),
-            *[one_hot(category, scaled(number)) for number, category in roles.crossed],
-        )
-        return rows.withColumns(filled).withColumn("features", features).drop(*filled)
+        if numbers := [*map(self._scaled, roles.numeric), *map(ordinal, roles.binary), *flags]:
+            inputs.append(_sized(array_to_vector(F.array(*numbers)), "_numbers", len(numbers)))
+            blocks.append("_numbers")
+        add_indicators({column: F.coalesce(F.array_compact(column), F.array()) for column in roles.tags})
+        for number, category in roles.crossed:
+            if add_indicators({category: F.array(F.expr(_level(category)))}):
+                level = blocks.pop()
+                inputs.append(self._scaled(number).alias(f"{level}_factor"))
+                steps.append(Interaction(inputCols=[f"{level}_factor", level], outputCol=f"{level}_crossed"))
+                blocks.append(f"{level}_crossed")
+        return inputs, PipelineModel([*steps, VectorAssembler(inputCols=blocks, outputCol="_assembled")])
+
+    def _scaled(self, column: str) -> Column:
+        name, mean = f"_filled_{column}", self["means"][column]
+        if scale := self.power_scale(column):
+            return scale.scaled(name)
+        deviation = self["deviations"][column]
+        return F.expr(f"({quoted(name)} - {mean!r}d) / {deviation!r}d" if deviation else "0d")
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add `features`, the dense form of `vector`. Spark computes it only if it is read."""
+    return rows.withColumn("features", vector_to_array(F.col("vector")))
+
+
+def _sized(vector: Column, name: str, width: int) -> Column:
+    """The vector with its width declared, which MLlib would otherwise run a job to find."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": width}})
+
+
+def _prefixed(prefix: str, texts: Column) -> Column:
+    return F.transform(texts, lambda text: F.concat(F.lit(prefix), text))

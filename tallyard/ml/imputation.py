@@ -6,6 +6,7 @@ nearest training rows that know it, by Euclidean distance over the other columns
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,8 @@ def impute_knn(
     """`row_id`, the filled `columns` and `n_filled`, re-predicting the gaps until nothing changes.
 
     A pass visits the columns by rising number of training gaps, and each sees the latest values of
-    the others. Only rows with gaps are rewritten, and a column is skipped while the others have
-    not changed since its last visit.
+    the others. Only rows with gaps are rewritten and indexed anew; complete rows are indexed once per
+    column. A column is skipped while the others have not changed since its last visit.
     """
     rows = materialize(df.select(row_id, is_training.alias("is_training"), *columns))
     means, training_gaps, all_gaps, n_training = rows.agg(
@@ -67,16 +68,22 @@ def impute_knn(
         _mean_filled(columns, means).alias("current"),
     )
     complete, open_rows = rows.where("size(gaps) = 0"), rows.where("size(gaps) > 0")
-    stale = set(order)
+
+    def index(donors: DataFrame, slot: int) -> NeighborIndex:
+        return NeighborIndex(_donors(donors, slot), k, shape=(n_training, len(columns)))
+
+    stale, settled = set(order), {slot: index(complete, slot) for slot in order}
     for slot in order * max_passes:
         if slot in stale:
-            donors = _donors(complete.unionByName(open_rows), slot)
-            index = NeighborIndex(donors, k, shape=(n_training, len(columns)))
-            refilled = materialize(_refill(open_rows, index, slot))
+            changing = index(open_rows, slot)
+            refilled = materialize(_refill(open_rows, settled[slot], changing, slot))
+            changing.release()
             if not refilled.where("changed").isEmpty():
                 stale.update(order)
             stale.discard(slot)
             open_rows = refilled.drop("changed")
+    for finished in settled.values():
+        finished.release()
 
     return complete.unionByName(open_rows).select(
         F.col("donor_id").alias(row_id),
@@ -94,45 +101,59 @@ def _donors(rows: DataFrame, slot: int) -> DataFrame:
     return knowing.withColumns({"vector": _other_values(slot), "values": F.slice("current", slot + 1, 1)})
 
 
-def _refill(open_rows: DataFrame, index: NeighborIndex, slot: int) -> DataFrame:
+def _refill(open_rows: DataFrame, settled: NeighborIndex, changing: NeighborIndex, slot: int) -> DataFrame:
     """`open_rows` with the gaps of one column predicted anew, and whether each row has `changed`."""
     asked = F.expr(f"if(array_contains(gaps, {slot}), array(0), array())")
-    found, value = index.search(open_rows, _other_values(slot), asked), F.col("current")[slot]
-    new = F.col("new")
+    found = settled.search(open_rows, _other_values(slot), asked).withColumnRenamed("neighbors", "settled")
+    found = changing.search(found, _other_values(slot), asked)
+    nearest = F.slice(F.sort_array(F.concat("settled", "neighbors")), 1, settled.k)
+    value, new = F.col("current")[slot], F.col("new")
     current = F.transform("current", lambda v, position: F.when(position == slot, new).otherwise(v))
     return (
-        found.withColumn("new", F.coalesce(neighbor_mean(F.col("neighbors")), value))
+        found.withColumn("new", F.coalesce(neighbor_mean(nearest), value))
         .withColumns({"changed": new != value, "current": current})
-        .drop("neighbors", "new")
+        .drop("settled", "neighbors", "new")
     )
 
 
 def fit_neighbor_imputer(
-    train: DataFrame, row_id: str, columns: Sequence[str], k: int
-) -> "NeighborImputer":
-    """An imputer for rows not seen yet, which fills all columns side by side in a single pass."""
+    train: DataFrame, row_id: str, columns: Sequence[str], k: int, passes: int = 1
+) -> tuple[PipelineModel, DataFrame]:
+    """An imputer for rows not seen yet, and `train` as it fills it.
+
+    Each of the `passes` fills all columns side by side, from the values that the pass before left in
+    the row and in the donors.
+    """
     means, count = train.agg(_means(columns), F.count("*")).first()
-    donors = train.select(
-        F.col(row_id).alias("donor_id"),
-        _mean_filled(columns, means).alias("vector"),
-        _known(columns).alias("values"),
-    )
-    shape = count, 2 * len(columns)
-    return NeighborImputer(donors, columns=list(columns), means=means, k=k, skip_slot=True, shape=shape)
+    settings = {"columns": list(columns), "means": means, "k": k, "skip_slot": True, "shape": (count, 2 * len(columns))}
+    steps = []
+    for number in range(1, passes + 1):
+        train = materialize(steps[-1].transform(train)) if steps else train
+        donors = train.select(
+            F.col(row_id).alias("donor_id"),
+            _so_far(train, columns, means).alias("vector"),
+            _known(columns).alias("values"),
+        )
+        steps.append(ImputationPass(donors, is_last=number == passes, **settings))
+    return PipelineModel(steps), steps[-1].transform(train)
+
+
+def _so_far(rows: DataFrame, columns: Sequence[str], means: Sequence[float]) -> Column:
+    return F.col("_filled") if "_filled" in rows.columns else _mean_filled(columns, means)
 
 
-class NeighborImputer(DonorModel):
-    """Replaces the fitted columns with doubles that have no gaps."""
+class ImputationPass(DonorModel):
+    """Predicts each row's gaps into `_filled`. The last pass puts those values into the columns."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         columns = self["columns"]
-        start = _mean_filled(columns, self["means"])
+        start = _so_far(rows, columns, self["means"])
 
         def fill(value: Column, slot: Column) -> Column:
             own = F.filter("neighbors", lambda neighbor: neighbor["slot"] == slot)
             return F.coalesce(neighbor_mean(own), value)
 
         found = self.index().search(rows, start, _gaps(columns))
+        found = found.withColumn("_filled", F.transform(start, fill)).drop("neighbors")
         filled = {column: F.expr(f"_filled[{slot}]") for slot, column in enumerate(columns)}
-        found = found.withColumn("_filled", F.transform(start, fill))
-        return found.withColumns(filled).drop("neighbors", "_filled")
+        return found.withColumns(filled).drop("_filled") if self["is_last"] else found

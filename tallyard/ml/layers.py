@@ -1,8 +1,8 @@
-"""The arithmetic of the two network shapes, on one mini-batch inside a task.
+"""The gradients of the two network shapes that MLlib lacks, on some rows inside a task.
 
-A network keeps no weights: they are passed in as one flat array, which Spark ships and averages.
-`forward` returns the outputs and a function that turns the loss's gradient by the outputs into its
-gradient by the weights.
+A network keeps no weights: they are passed in as one flat array, the same in every task. `forward`
+returns the outputs and a function that turns the loss's gradient by the outputs into its gradient by
+the weights.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tallyard.functions.arrays import to_matrix
+from tallyard.functions.arrays import dense_blocks
 
 
 class Network:
@@ -35,22 +35,13 @@ def _flat(parts: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class Dense(Network):
-    """Fully connected layers with ReLU between them.
+    """Fully connected layers with ReLU between them. An input is an unwrapped MLlib vector."""
 
-    An input is a list of numbers or, with `from_ids`, of the positions that hold a 1.
-    """
-
-    def __init__(self, sizes: Sequence[int], from_ids: bool = False):
-        self.from_ids = from_ids
+    def __init__(self, sizes: Sequence[int]):
         self.shapes = [shape for pair in zip(sizes, sizes[1:]) for shape in (pair, pair[1:])]
 
     def forward(self, weights: np.ndarray, inputs: pa.Array) -> tuple[np.ndarray, Callable]:
-        if self.from_ids:
-            signal = np.zeros((len(inputs), self.shapes[0][0]), np.float32)
-            signal[inputs.value_parent_indices().to_numpy(), inputs.flatten().to_numpy()] = 1
-        else:
-            signal = to_matrix(inputs).astype(np.float32)
-
+        signal = np.vstack(list(dense_blocks(inputs, self.shapes[0][0])))
         parts, seen = self.unpack(weights), []
         for matrix, bias in zip(parts[::2], parts[1::2]):
             seen.append(np.maximum(signal, 0) if seen else signal)

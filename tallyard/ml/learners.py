@@ -5,21 +5,27 @@ models; `penalty` weighs the penalty against the mean loss, as MLlib does.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel, Transformer, classification, regression
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.arrays import from_matrix, to_matrix
-from tallyard.ml.base import DonorModel, Examples, FittedModel
+from tallyard.functions.arrays import dense_blocks, from_matrix
+from tallyard.ml.base import DonorModel, Examples, FittedModel, grows_with
+from tallyard.ml.metrics import log_loss
 from tallyard.operators.neighbors import neighbor_mean
+from tallyard.operators.sampling import is_held_out
 
 SEED = 3
 _TREES = {"featuresCol": "vector", "maxBins": 64, "seed": SEED}
+_UNTIL_CONVERGED = 2**31 - 1
+_VALIDATION_SHARE = 0.2
+_VALIDATION_SEED = 11
 
 
 def fit_logistic(examples: Examples, C: float = 1.0) -> Transformer:
@@ -29,11 +35,18 @@ def fit_logistic(examples: Examples, C: float = 1.0) -> Transformer:
     ).fit(examples.rows)
 
 
-def fit_svm(examples: Examples, degree: int = 2, C: float = 1.0, max_iter: int = 100) -> Transformer:
-    """A support vector classifier on explicit polynomial terms, so no kernel matrix is needed."""
+def fit_svm(examples: Examples, degree: int = 2, C: float = 1.0, tolerance: float = 1e-3) -> Transformer:
+    """A support vector classifier on explicit polynomial terms, so no kernel matrix is needed.
+
+    It runs for as many iterations as its objective takes to settle within `tolerance`.
+    """
     terms = PolynomialExpansion(degree=degree, inputCol="vector", outputCol="terms")
     machine = classification.LinearSVC(
-        featuresCol="terms", regParam=1 / (C * examples.count), standardization=False, maxIter=max_iter
+        featuresCol="terms",
+        regParam=1 / (C * examples.count),
+        standardization=False,
+        maxIter=_UNTIL_CONVERGED,
+        tol=tolerance,
     )
     return Pipeline(stages=[terms, machine]).fit(examples.rows)
 
@@ -47,6 +60,15 @@ def fit_forest_classifier(examples: Examples, n_trees: int, max_depth: int) -> T
     return forest.fit(examples.rows)
 
 
+def first_trees(model: Transformer, n_trees: int) -> Transformer:
+    """A boosted model as it was after its first trees. Only MLlib's JVM classes have that constructor."""
+    whole = model._java_obj
+    construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    shorter = construct(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
+    return type(model)(shorter).setFeaturesCol("vector")
+
+
+@grows_with("n_rounds", first_trees)
 def fit_boosted_classifier(
     examples: Examples, n_rounds: int, max_depth: int, learning_rate: float
 ) -> Transformer:
@@ -55,12 +77,38 @@ def fit_boosted_classifier(
     ).fit(examples.rows)
 
 
-def fit_perceptron_classifier(examples: Examples, hidden_units: int, max_iter: int) -> Transformer:
-    """One hidden layer. MLlib's network has no penalty, so it is stopped once progress slows."""
-    layers = [examples.width, hidden_units, 2]
+def perceptron(layers: Sequence[int], max_iter: int) -> classification.MultilayerPerceptronClassifier:
+    """MLlib's network on `vector`, under the plain mean loss of all rows.
+
+    MLlib averages over blocks, so with larger blocks the rows at each partition's end would count more.
+    """
     return classification.MultilayerPerceptronClassifier(
-        featuresCol="vector", layers=layers, maxIter=max_iter, tol=0.05, seed=SEED
-    ).fit(examples.rows)
+        featuresCol="vector", layers=list(layers), maxIter=max_iter, blockSize=1, seed=SEED
+    )
+
+
+def fit_perceptron_classifier(examples: Examples, hidden_units: int, max_iter: int | Sequence[int]) -> Transformer:
+    """One hidden layer, trained for `max_iter` iterations.
+
+    MLlib's network has no penalty, so it overfits if it trains too long. Given several rising lengths,
+    the last that still lowers the loss on a fifth of the rows, held out for that purpose, is used.
+    """
+    layers = [examples.width, hidden_units, 2]
+    if not isinstance(max_iter, int):
+        max_iter = _best_length(examples.rows, layers, max_iter)
+    return perceptron(layers, max_iter).fit(examples.rows)
+
+
+def _best_length(rows: DataFrame, layers: Sequence[int], lengths: Sequence[int]) -> int:
+    held_out, best = is_held_out("row_id", _VALIDATION_SHARE, _VALIDATION_SEED), (math.inf, lengths[0])
+    for length in lengths:
+        scored = perceptron(layers, length).fit(rows.where(~held_out)).transform(rows.where(held_out))
+        scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
+        loss = scored.agg(log_loss("label", "score")).first()[0]
+        if loss is None or loss >= best[0]:
+            break
+        best = loss, length
+    return best[1]
 
 
 def fit_neighbors(examples: Examples, n_neighbors: int = 5, weighted: bool = False) -> Transformer:
@@ -106,7 +154,7 @@ def fit_rbf_regression(
 
 
 class FourierFeatures(FittedModel):
-    """Adds the vector `waves`, whose dot products approximate the Gaussian kernel of `features`."""
+    """Adds the vector `waves`, whose dot products approximate the Gaussian kernel of `vector`."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         shape, scale = (self["width"], self["n_waves"]), math.sqrt(2 * self["gamma"])
@@ -114,12 +162,12 @@ class FourierFeatures(FittedModel):
         frequencies = np.random.RandomState(self["seed"]).normal(0, scale, shape)
 
         @F.arrow_udf("array<double>")
-        def waves(features: pa.Array) -> pa.Array:
+        def waves(vectors: pa.Array) -> pa.Array:
             # Rounding keeps a row's result free of its place in the batch.
-            phases = (to_matrix(features) @ frequencies).round(8)
+            phases = np.vstack([block @ frequencies for block in dense_blocks(vectors, shape[0])]).round(8)
             return from_matrix(np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(shape[1]))
 
-        return rows.withColumn("waves", array_to_vector(waves("features")))
+        return rows.withColumn("waves", array_to_vector(waves(F.unwrap_udt("vector"))))
 
 
 def fit_tree_regressor(examples: Examples, max_depth: int) -> Transformer:
@@ -131,6 +179,7 @@ def fit_forest_regressor(examples: Examples, n_trees: int, max_depth: int) -> Tr
     return forest.fit(examples.rows)
 
 
+@grows_with("n_rounds", first_trees)
 def fit_boosted_regressor(
     examples: Examples, n_rounds: int, max_depth: int, learning_rate: float, loss: str = "squared"
 ) -> regression.GBTRegressionModel:
@@ -140,12 +189,3 @@ def fit_boosted_regressor(
     return regression.GBTRegressor(
         **_TREES, maxIter=n_rounds, maxDepth=max_depth, stepSize=step, lossType=loss
     ).fit(examples.rows)
-
-
-def with_tree_terms(model: regression.GBTRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add `terms`, each tree's weighted prediction. The first n sum to the model after n trees."""
-    scored, terms = rows, []
-    for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        scored = tree.setFeaturesCol("vector").setPredictionCol(f"_tree_{number}").transform(scored)
-        terms.append(f"_tree_{number} * {weight!r}d")
-    return scored.select(*rows.columns, F.expr(f"array({', '.join(terms)}) as terms"))

@@ -1,38 +1,37 @@
-"""Data-parallel training of the networks that MLlib lacks: a regressor, sparse text input, an LSTM.
+"""Gradient descent on Spark for the networks that MLlib lacks: a regressor and an LSTM.
 
-In each pass every task improves the current weights on its own rows with mini-batch Adam, and the
-results are averaged by row count (Zinkevich et al., 2010). Rows never leave their task, and a lost
-task is simply run again from the same weights.
+There is one model. For each step, every task sums the gradients of its rows at the same weights, and
+Spark adds those sums up. The result therefore does not depend on how the rows are partitioned, and a
+lost task is simply run again.
 """
 
 import base64
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.arrays import from_matrix, to_matrix
-from tallyard.ml.base import Examples, FittedModel
+from tallyard.ml.base import Examples, FittedModel, grows_with
 from tallyard.ml.layers import Dense, Network, Recurrent
 from tallyard.ml.learners import SEED
 
 SHAPES = {"dense": Dense, "recurrent": Recurrent}
-# No task, and no final sum, takes in the weights of more tasks than this.
+# No task, and no final sum, takes in the gradients of more tasks than this.
 FAN_IN = 32
-_SCORING_ROWS = 256
+_ROWS_AT_A_TIME = 256
 
 
 class Schedule(NamedTuple):
-    """`n_averagings` times, each task makes `local_passes` over its rows."""
+    """Each of the `passes` deals the rows out, by a hash of their id, to `steps_per_pass` steps of Adam."""
 
-    n_averagings: int
-    local_passes: int = 1
-    batch_size: int = 32
-    learning_rate: float = 0.001
+    passes: int
+    steps_per_pass: int = 1
+    learning_rate: float = 0.01
     weight_decay: float = 0.0
 
 
@@ -41,51 +40,46 @@ def _build(layout: Mapping) -> Network:
     return SHAPES[settings.pop("shape")](**settings)
 
 
-def train_network(
-    rows: DataFrame, inputs: str, layout: Mapping, schedule: Schedule
-) -> Iterator["NetworkModel"]:
-    """Learn `label` from the array column `inputs`, yielding the model after each averaging.
+def _inputs(layout: Mapping) -> Column:
+    return F.unwrap_udt("vector") if layout["shape"] == "dense" else F.col("word_ids")
 
-    `layout` names a `shape` of `SHAPES` and its settings. A network with one output is a regressor
-    under squared loss; one with two is a classifier under log loss. `rows` is read once per
-    averaging, so it should be materialized, in random order.
+
+def train_network(rows: DataFrame, layout: Mapping, schedule: Schedule) -> Iterator["NetworkModel"]:
+    """Learn `label`, yielding the model after each pass.
+
+    `layout` names a `shape` of `SHAPES` and its settings; a dense network reads `vector` and a recurrent
+    one `word_ids`. A network with one output is a regressor under squared loss; one with two is a
+    classifier under log loss. `rows` also has a `row_id`, and should be materialized.
     """
-    network = _build(layout)
-    rows, weights = rows.select(inputs, "label"), network.initial_weights(SEED)
-    n_tasks = rows.rdd.getNumPartitions()
-    for number in range(schedule.n_averagings):
-        # The step size falls to nothing over the run, so the tasks' results end up close together.
-        rate = schedule.learning_rate * (1 - number / schedule.n_averagings)
-        descend = _local_descent(network, weights, schedule._replace(learning_rate=rate), number)
-        sums = _sum_arrays(rows.mapInArrow(descend, "sums array<double>"), n_tasks)
-        weights = (sums[1:] / sums[0]).astype("<f4")
-        yield NetworkModel(inputs=inputs, layout=layout, weights=base64.b64encode(weights).decode())
-
-
-def _local_descent(network: Network, start: np.ndarray, schedule: Schedule, seed: int):
-    """A task's work: its row count, followed by its improved weights times that count."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, momentum, energy = start.copy(), np.zeros_like(start), np.zeros_like(start)
-        random, n_rows, step = np.random.default_rng(seed), 0, 0
+    network, n_tasks = _build(layout), rows.rdd.getNumPartitions()
+    weights, steps = network.initial_weights(SEED).astype(float), 0
+    momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
+    for number in range(schedule.passes):
+        own_step = F.pmod(F.xxhash64("row_id", F.lit(number)), schedule.steps_per_pass)
+        for step in range(schedule.steps_per_pass):
+            batch = rows.where(own_step == step).select(_inputs(layout).alias("inputs"), "label")
+            sums = _sum_arrays(batch.mapInArrow(_gradient_sums(network, weights), "sums array<double>"), n_tasks)
+            gradient, steps = sums[1:] / max(sums[0], 1) + schedule.weight_decay * weights, steps + 1
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient**2 - energy)
+            rate = schedule.learning_rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
+            weights -= rate * momentum / (np.sqrt(energy) + 1e-8)
+        yield NetworkModel(layout=layout, weights=base64.b64encode(weights.astype("<f4")).decode())
+
+
+def _gradient_sums(network: Network, weights: np.ndarray) -> Callable:
+    """A task's work: its row count, followed by the sum of its rows' gradients."""
+    weights = weights.astype(np.float32)
+
+    def sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(weights))
         for batch in batches:
-            n_rows += batch.num_rows
-            for _ in range(schedule.local_passes):
-                shuffled = random.permutation(batch.num_rows)
-                for first in range(0, batch.num_rows, schedule.batch_size):
-                    some = batch.take(shuffled[first : first + schedule.batch_size])
-                    outputs, backward = network.forward(weights, some.column(0))
-                    slope = _loss_slope(outputs, some.column(1).to_numpy())
-                    gradient, step = backward(slope / schedule.batch_size), step + 1
-                    gradient += schedule.weight_decay * weights
-                    momentum += 0.1 * (gradient - momentum)
-                    energy += 0.001 * (gradient**2 - energy)
-                    rate = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-                    weights -= rate * momentum / (np.sqrt(energy) + 1e-8)
-        if n_rows:
-            yield pa.record_batch({"sums": from_matrix(np.append(1.0, weights)[None] * n_rows)})
-
-    return descend
+            for some in (batch.slice(i, _ROWS_AT_A_TIME) for i in range(0, len(batch), _ROWS_AT_A_TIME)):
+                outputs, backward = network.forward(weights, some["inputs"])
+                sums += np.append(len(some), backward(_loss_slope(outputs, some["label"].to_numpy())))
+        yield pa.record_batch({"sums": from_matrix(sums[None])})
+
+    return sum_gradients
 
 
 def _loss_slope(outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -112,15 +106,15 @@ def _sum_arrays(arrays: DataFrame, n_tasks: int) -> np.ndarray:
         groups = arrays.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part")
         arrays = groups.applyInArrow(add, "sums array<double>, part long")
         n_tasks = math.ceil(n_tasks / FAN_IN)
-    sums = to_matrix(arrays.toArrow()["sums"])
-    if not len(sums):
-        raise ValueError("there are no training rows")
-    return sums.sum(axis=0)
+    return to_matrix(arrays.toArrow()["sums"]).sum(axis=0)
 
 
 class NetworkModel(FittedModel):
     """Adds a regressor's `prediction`, or a classifier's probability of label 1 as `score`."""
 
+    # The models after each pass up to this one, if the training kept them. They are not saved.
+    by_pass: Sequence["NetworkModel"] = ()
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         network = _build(self["layout"])
         weights = np.frombuffer(base64.b64decode(self["weights"]), "<f4")
@@ -129,27 +123,21 @@ class NetworkModel(FittedModel):
         def respond(inputs: pa.Array) -> pa.Array:
             # Double precision and rounding keep a row's result free of its place in the batch.
             precise = weights.astype(float)
-            parts = (inputs[i : i + _SCORING_ROWS] for i in range(0, len(inputs), _SCORING_ROWS))
+            parts = (inputs[i : i + _ROWS_AT_A_TIME] for i in range(0, len(inputs), _ROWS_AT_A_TIME))
             outputs = np.vstack([network.forward(precise, part)[0] for part in parts])
             return pa.array(_response(outputs).round(10))
 
         name = "prediction" if network.shapes[-1] == (1,) else "score"
-        return rows.withColumn(name, respond(self["inputs"]))
+        return rows.withColumn(name, respond(_inputs(self["layout"])))
 
 
+@grows_with("passes", lambda model, passes: model.by_pass[passes - 1])
 def fit_perceptron_regressor(
     examples: Examples, hidden_units: int | Sequence[int] = 32, passes: int = 90
 ) -> NetworkModel:
     """A network with squared loss and one hidden layer, or one per entry of `hidden_units`."""
-    sizes = [examples.width, *np.atleast_1d(hidden_units).tolist(), 1]
-    local_passes = min(passes, 10)
-    schedule = Schedule(
-        n_averagings=passes // local_passes,
-        local_passes=local_passes,
-        batch_size=int(np.clip(examples.count // 64, 32, 512)),
-        learning_rate=0.01,
-        # As with a prior, the pull towards zero matters less the more rows there are.
-        weight_decay=10 / examples.count,
-    )
-    *_, model = train_network(examples.rows, "features", {"shape": "dense", "sizes": sizes}, schedule)
-    return model
+    layout = {"shape": "dense", "sizes": [examples.width, *np.atleast_1d(hidden_units).tolist(), 1]}
+    # As with a prior, the pull towards zero matters less the more rows there are.
+    models = list(train_network(examples.rows, layout, Schedule(passes, weight_decay=10 / examples.count)))
+    models[-1].by_pass = models
+    return models[-1]

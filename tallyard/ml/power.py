@@ -52,17 +52,16 @@ class PowerScale(NamedTuple):
         return F.expr(f"({powered} - {self.mean!r}d) / {self.deviation!r}d")
 
     def restored(self, scaled: Column) -> Column:
-        """The inverse of a Box-Cox `scaled`, held within the range of the fitted values.
+        """The inverse of a Box-Cox `scaled`, which may lie beyond all the fitted values.
 
-        Outside that range the inverse need not exist, so a wild prediction takes the nearer end.
+        Only where no finite, positive inverse exists does a wild prediction take the nearer fitted end.
         """
         if not self.box_cox:
             raise ValueError("only a Box-Cox transform can be restored")
-        power = self.exponent
-        ends = [end - self.centre for end in (self.low, self.high)]
-        low, high = (math.expm1(power * end) / power if power else end for end in ends)
-        powered = F.least(F.greatest(scaled * self.deviation + self.mean, F.lit(low)), F.lit(high))
-        return F.exp(self.centre + (F.log1p(power * powered) / power if power else powered))
+        power, powered = self.exponent, scaled * self.deviation + self.mean
+        inverse = F.exp(self.centre + (F.log1p(power * powered) / power if power else powered))
+        nearer_end = F.when(powered > 0, math.exp(self.high)).when(powered <= 0, math.exp(self.low))
+        return F.when(is_finite(F.log(inverse)), inverse).otherwise(nearer_end)
 
 
 def fit_power(

@@ -2,22 +2,24 @@
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.ml.base import Examples, Learner
-from tallyard.ml.design import Design, Roles, fit_design
+from tallyard.ml.base import Examples, Learner, fit_all
+from tallyard.ml.design import Design, Roles, fit_design, with_features
 from tallyard.ml.imputation import fit_neighbor_imputer
 from tallyard.operators.joins import stack_tables
 from tallyard.runtime import concurrently, constant_table, materialize
 from tallyard.sources.stored import StoredTable
 
-# Learners make hundreds of passes, so tasks should be neither trivial nor huge.
+# Learners make hundreds of passes, so tasks should be neither trivial nor huge. Up to SMALL_TASKS
+# tasks get the least number of rows; beyond that, tasks grow before there are more of them.
+SMALL_TASKS = 32
 LEAST_ROWS_PER_TASK = 4000
 MOST_ROWS_PER_TASK = 1_000_000
 
@@ -27,7 +29,8 @@ class Task(NamedTuple):
 
     `row_id` is a long column that breaks ties between rows. With `power`, numbers get a Yeo-Johnson
     transform and models learn the Box-Cox of the target. With `impute_neighbors`, gaps are filled
-    from that many nearest training rows instead of with the mean.
+    from that many nearest training rows instead of with the mean, `impute_passes` times over.
+    `screen_tags` takes a fit's own training rows and returns, in one column, the tags that get a slot.
     """
 
     row_id: str
@@ -36,13 +39,14 @@ class Task(NamedTuple):
     is_classification: bool
     power: bool = False
     impute_neighbors: int = 0
+    impute_passes: int = 2
+    screen_tags: Callable[[DataFrame], DataFrame] | None = None
 
 
 def for_training(rows: DataFrame, row_id: str, least_rows: int = LEAST_ROWS_PER_TASK) -> DataFrame:
-    """`rows` materialized in evenly sized partitions and in a random but repeatable order."""
-    rows = materialize(rows)
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(math.ceil(count / least_rows), cores), math.ceil(count / MOST_ROWS_PER_TASK))
+    """`rows` materialized in even partitions and a random order that depend on nothing but the rows."""
+    count = rows.count()
+    tasks = max(2, min(math.ceil(count / least_rows), SMALL_TASKS), math.ceil(count / MOST_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, row_id).sortWithinPartitions(F.xxhash64(row_id)))
 
 
@@ -59,10 +63,12 @@ class ModelSet:
         """Fit the preparation and then all learners, side by side, on `train` alone."""
         stages = []
         if task.impute_neighbors:
-            k, columns = task.impute_neighbors, task.roles.numeric
-            stages.append(fit_neighbor_imputer(train, task.row_id, columns, k))
-            train = materialize(stages[0].transform(train))
-        design = fit_design(train, task.roles, task.power, task.target if task.power else None)
+            imputer, train = fit_neighbor_imputer(
+                train, task.row_id, task.roles.numeric, task.impute_neighbors, task.impute_passes
+            )
+            stages, train = [imputer], materialize(train)
+        tags = task.screen_tags and [row[0] for row in task.screen_tags(train).collect()]
+        design = fit_design(train, task.roles, task.power, task.target if task.power else None, tags)
         if not design["n_rows"]:
             raise ValueError("there are no training rows")
 
@@ -70,23 +76,17 @@ class ModelSet:
         label = scale.scaled(task.target) if scale else F.col(task.target).cast("double")
         classes = {"ml_attr": {"type": "nominal", "num_vals": 2}} if task.is_classification else {}
         rows = design.transform(train).select(
-            F.col(task.row_id).alias("row_id"), "features", label.alias("label", metadata=classes)
+            F.col(task.row_id).alias("row_id"), "vector", label.alias("label", metadata=classes)
         )
-        width = len(design.slots())
-        examples = Examples(_with_vector(materialize(rows), width), design["n_rows"], width)
-        models = concurrently(train.sparkSession, lambda fit: fit(examples), learners.values())
-        return cls(PipelineModel([*stages, design]), dict(zip(learners, models)))
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add the `features` and the `vector` that the models read."""
-        return _with_vector(self.preparation.transform(rows), len(self.design.slots()))
+        examples = Examples(with_features(materialize(rows)), design["n_rows"], len(design.slots()))
+        return cls(PipelineModel([*stages, design]), fit_all(examples, learners))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `pred_<name>` for each model, in the target's own units, without a join.
 
         A classifier also adds `score_<name>`: its probability of label 1, or else its margin.
         """
-        scored = self.prepare(rows)
+        scored = self.preparation.transform(rows)
         for name, model in self.models.items():
             inputs, scored = scored.columns, model.transform(scored)
             outputs = set(scored.columns) - set(inputs)
@@ -127,11 +127,6 @@ class ModelSet:
         return cls(preparation, {name: model.stages[0] for name, model in zip(names, models)})
 
 
-def _with_vector(rows: DataFrame, width: int) -> DataFrame:
-    size = {"ml_attr": {"num_attrs": width}}
-    return rows.select("*", array_to_vector(F.col("features")).alias("vector", metadata=size))
-
-
 def out_of_fold(
     task: Task, rows: DataFrame, folds: int, learners: Mapping[str, Learner], refit: bool = False
 ) -> tuple[DataFrame, ModelSet | None]:

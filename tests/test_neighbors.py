@@ -1,5 +1,7 @@
 """Nearest neighbours, nearest sites and neighbour imputation against exhaustive search."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,21 @@ def test_fewer_donors_than_asked_for(spark, ids):
     assert_same_rows(found.select("neighbors.donor_id"), [(sorted(ids),)])
 
 
+def test_probes_per_query_stay_flat_as_the_donors_grow_tenfold(spark, no_broadcast):
+    random, copies = np.random.default_rng(6), []
+    queries = random.random((200, 3))
+    asking = table(spark, "q int, at array<double>", enumerate(queries.tolist()))
+    for points in (random.random((count, 3)) for count in (2000, 20_000)):
+        index = NeighborIndex(table(spark, DONORS, [(i, p, [0.0]) for i, p in enumerate(points.tolist())]), 3)
+        with mock.patch.object(index, "_search_cells", wraps=index._search_cells) as searched:
+            found = index.search(asking, F.col("at")).select("q", "neighbors.donor_id")
+        assert_same_rows(found, enumerate(brute_force_neighbors(q, points, range(len(points)), 3) for q in queries))
+        blocks = {cell: -(-n // index.block_rows) for cell, n in index.placed.groupBy("cell").count().collect()}
+        probes = [probe for call in searched.call_args_list for probe in call.args[0].collect()]
+        copies.append(sum(blocks.get(probe.cell, 0) for probe in probes))
+    assert copies[1] <= 1.4 * copies[0] and copies[1] <= 6 * len(queries)
+
+
 @pytest.fixture(scope="module")
 def gappy():
     random = np.random.default_rng(3)
@@ -87,12 +104,14 @@ def test_iterated_imputation(spark, gappy, either_way):
     assert_same_rows(result, iterate(*gappy, k=3, passes=2))
 
 
-def test_fitted_imputer_fills_all_columns_in_one_pass(spark, gappy, either_way):
+def test_fitted_imputer_fills_all_columns_in_each_pass(spark, gappy, either_way):
     values, is_training, ids = gappy
-    start, df = mean_filled(values, is_training), gappy_table(spark, *gappy)
-    columns = [refill(values, start, is_training, ids, column, 3) for column in range(4)]
-    imputer = fit_neighbor_imputer(df.where("train"), "id", list("abcd"), 3)
-    assert_same_rows(imputer.transform(df).drop("train"), zip(ids, *columns))
+    current, df = mean_filled(values, is_training), gappy_table(spark, *gappy)
+    for _ in range(2):
+        current = np.column_stack([refill(values, current, is_training, ids, column, 3) for column in range(4)])
+    imputer, train = fit_neighbor_imputer(df.where("train"), "id", list("abcd"), 3, passes=2)
+    assert_same_rows(imputer.transform(df).drop("train"), zip(ids, *current.T))
+    assert_same_rows(train.drop("train"), zip(ids[is_training], *current[is_training].T))
 
 
 def test_passenger_knn_imputation(spark, rough_dir):
