@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.numeric import equal_width_bin, is_finite
+from tallyard.functions.numeric import constant_array, equal_width_bin, is_finite
 from tallyard.operators.joins import join_lookup
 from tallyard.operators.quantiles import cuts_from_counts
 from tallyard.runtime import materialize
@@ -16,6 +16,8 @@ from tallyard.runtime import materialize
 KERNEL_REACH = 10
 CELLS_PER_BANDWIDTH = 8
 SERIES_TERMS = 14
+# A value that rounding has left this little of a bin below an edge is taken to lie on it.
+EDGE_TOLERANCE = 1e-9
 
 
 def density(df: DataFrame, value: str, by: Sequence[str], points: int = 1000) -> DataFrame:
@@ -106,3 +108,27 @@ def pair_histogram(
         equal_width_bin(F.col(x), x_low, x_high, bins).alias("x_bin"),
         equal_width_bin(F.col(y), y_low, y_high, bins).alias("y_bin"),
     ).agg(F.count("*").alias("n"))
+
+
+def pair_histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+    """Row counts `n` by `bin_a` and `bin_b` for each pair of columns, `variable_a` not after `variable_b`.
+
+    A column has the same bins, over the range of its finite values, in all its pairs. A pair counts
+    the rows where both values are finite. All pairs are counted in one scan after that for the ranges.
+    """
+    names = sorted(columns)
+    values = materialize(df.select([F.when(is_finite(c), F.col(c).cast("double")).alias(c) for c in names]))
+    ranges = values.agg(*[F.struct(F.min(name), F.max(name)) for name in names]).first()
+
+    def own_bin(name: str, low: float, high: float) -> Column:
+        return F.when(F.isnotnull(name), equal_width_bin(F.col(name), low, high, bins, EDGE_TOLERANCE))
+
+    cells = (
+        values.select(F.array(*[own_bin(name, *ends) for name, ends in zip(names, ranges)]).alias("bins"))
+        .select("bins", F.posexplode("bins").alias("a", "bin_a"))
+        .select("a", "bin_a", F.posexplode("bins").alias("b", "bin_b"))
+        .where("a <= b and bin_a is not null and bin_b is not null")
+    )
+    variables = [constant_array(names, "string")[F.col(side)].alias(f"variable_{side}") for side in "ab"]
+    counts = cells.groupBy("a", "b", "bin_a", "bin_b").agg(F.count("*").alias("n"))
+    return counts.select(*variables, "bin_a", "bin_b", "n")

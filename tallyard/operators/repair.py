@@ -56,16 +56,21 @@ class ValueMaps:
         return found.withColumn(column, F.col("_entry.value").try_cast("double")).drop("_entry")
 
 
-def check_patches(patches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `reason`: why a patch cannot be applied to `columns`, or null if it can."""
+def check_patches(patches: DataFrame, columns: Sequence[str], kinds: Sequence[str] = PATCH_KINDS) -> DataFrame:
+    """Add `reason`: why a patch cannot be applied to `columns` as one of `kinds`, or null if it can."""
     reason = F.when(~F.col("target_column").isin(*columns), "unknown column").when(
-        ~F.col("fix_kind").isin(*PATCH_KINDS), "unknown kind"
+        ~F.col("fix_kind").isin(*kinds), "unknown kind"
     )
     return patches.withColumn("reason", reason)
 
 
 def patch_by_key(
-    df: DataFrame, patches: DataFrame, key: str, columns: Sequence[str], order_by: str
+    df: DataFrame,
+    patches: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order_by: str,
+    kinds: Sequence[str] = PATCH_KINDS,
 ) -> DataFrame:
     """Overwrite numeric cells from hand-made fixes, and count each row's in `n_corrected`.
 
@@ -73,9 +78,10 @@ def patch_by_key(
     writes null, and `median` the column's median before any fix. Of several patches to one cell the
     greatest `order_by` wins; those that `check_patches` rejects are ignored.
     """
-    valid = check_patches(patches, columns).where("reason is null")
+    valid = check_patches(patches, columns, kinds).where("reason is null")
     kind, written = F.col("fix_kind"), {}
-    for column, median in medians(df, columns).items():
+    middles = medians(df, columns) if "median" in kinds else dict.fromkeys(columns)
+    for column, median in middles.items():
         value = F.when(kind == "set", nan_to_null("new_value")).when(kind == "median", median)
         rank = F.when(F.col("target_column") == column, F.col(order_by))
         # The struct tells a written null from a cell without a patch.

@@ -1,10 +1,11 @@
 """Raw listings and area figures to typed, repaired columns.
 
 A listing is one scrape of a home, identified by `KEY`. Steps named `with_...` add or replace
-columns and keep all others, so they can be chained; Spark reads only the columns a job ends up using.
+columns and keep all others, so they can be chained.
 """
 
 import datetime
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +119,28 @@ def type_listings(raw: DataFrame, maps: ValueMaps) -> DataFrame:
     return typed
 
 
-def clean_listings(raw: DataFrame, maps: ValueMaps) -> DataFrame:
-    """One typed row per listing with a usable price. Rows that share a `KEY` are copies."""
-    typed = type_listings(raw.dropDuplicates(list(KEY)), maps)
-    return typed.where(F.col("sold_price") < PRICE_CEILING)
+def clean_listings(
+    raw: DataFrame,
+    maps: ValueMaps,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The `KEY` and `columns` of each listing with a usable price. Rows that share a `KEY` are copies.
+
+    `columns` may name typed columns and those `derived` from them. Copies are dropped last, so that
+    neither outliers nor texts that were only read are shuffled.
+    """
+    priced = type_listings(raw, maps).where(F.col("sold_price") < PRICE_CEILING)
+    return priced.withColumns(dict(derived or {})).select(*dict.fromkeys([*KEY, *columns])).distinct()
 
 
-def read_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_listings(read_table(spark, data_dir, "listings"), read_value_maps(spark, data_dir))
+def read_clean_listings(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    return clean_listings(read_table(spark, data_dir, "listings"), read_value_maps(spark, data_dir), columns, derived)
 
 
 def lot_columns() -> dict[str, Column]:
@@ -176,6 +191,11 @@ def with_floor_area_limit(listings: DataFrame) -> DataFrame:
     return listings.withColumns({"sqft_calc": kept, "is_outlier": is_outlier, "upper_limit": limit})
 
 
+def with_places(listings: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Add the `PLACE_FIELDS` that the geocoder gave; they are null for a listing that it did not find."""
+    return join_lookup(listings, listing_places(geocodes).select("mls_num", *PLACE_FIELDS), ["mls_num"])
+
+
 def with_repaired_districts(listings: DataFrame, maps: ValueMaps) -> DataFrame:
     """Repair `district`, keeping the geocoder's in `raw_district`; drop listings left without one.
 
@@ -205,7 +225,7 @@ def with_repaired_districts(listings: DataFrame, maps: ValueMaps) -> DataFrame:
 
 def listing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings without copies or price outliers, as typed numbers, categories and flags."""
-    return read_clean_listings(spark, data_dir).select(*CLEAN_COLUMNS)
+    return read_clean_listings(spark, data_dir)
 
 
 def lot_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +241,7 @@ def demographics_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing's sale date, once per distinct look-up, estimated where there is none."""
-    listings = read_clean_listings(spark, data_dir).select(*KEY)
+    listings = read_clean_listings(spark, data_dir, KEY)
     looked_up = enrich(listings, read_table(spark, data_dir, "demographics"), ["mls_num"])
     dated = with_sale_dates(type_area_values(looked_up))
     return dated.select(*KEY, "sold_date", "is_estimated", "days_since_outbreak")
@@ -232,20 +252,18 @@ def listing_corrections(spark: SparkSession, data_dir: str, output: str | None =
     corrections = read_table(spark, data_dir, "corrections")
     rejected = check_patches(corrections, CORRECTABLE).where("reason is not null")
     write_tables(output or work_folder(spark, "corrections"), {"set_aside": rejected})
-    listings = read_clean_listings(spark, data_dir).withColumns(lot_columns())
-    return with_corrections(materialize(listings.select(*KEY, *CORRECTABLE)), corrections)
+    listings = read_clean_listings(spark, data_dir, CORRECTABLE, lot_columns())
+    return with_corrections(materialize(listings), corrections)
 
 
 def floor_area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's summed floor area, blanked where a mistyped room size has made it absurd."""
-    listings = read_clean_listings(spark, data_dir).select(*KEY, "sqft_calc")
-    return with_floor_area_limit(materialize(listings))
+    return with_floor_area_limit(materialize(read_clean_listings(spark, data_dir, ["sqft_calc"])))
 
 
 def district_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing whose district could be established, with the geocoder's answer beside it."""
     maps = read_value_maps(spark, data_dir)
-    listings = clean_listings(read_table(spark, data_dir, "listings"), maps)
-    placed = listings.join(listing_places(read_table(spark, data_dir, "geocodes")), "mls_num")
-    repaired = with_repaired_districts(stage(placed.select(*KEY, *PLACE_FIELDS)), maps)
+    listings = clean_listings(read_table(spark, data_dir, "listings"), maps, KEY)
+    repaired = with_repaired_districts(stage(with_places(listings, read_table(spark, data_dir, "geocodes"))), maps)
     return repaired.select(*KEY, "neighborhood", "raw_district", "district")

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.numeric import clip_lower
 from tallyard.ml.metrics import regression_report, residual_profile
-from tallyard.operators.distributions import box_stats, density, pair_histogram
+from tallyard.operators.distributions import box_stats, density, pair_histogram, pair_histograms
+from tallyard.operators.joins import join_lookup
 from tallyard.operators.quantiles import group_medians
 from tallyard.operators.repair import impute_group_median
 from tallyard.operators.statistics import correlation_matrix, missingness_effect, trend_lines
 from tallyard.operators.summaries import column_profile, null_profile, value_counts
 from tallyard.plans.housing import cleaning
-from tallyard.plans.housing.cleaning import CLEAN_COLUMNS, CLEAN_NUMBERS, read_clean_listings
-from tallyard.plans.housing.features import ROOM_INPUTS, ROOM_TEXTS, with_room_features
-from tallyard.plans.housing.intake import PLACE_FIELDS, locate_listings, located_stations
+from tallyard.plans.housing.cleaning import CLEAN_NUMBERS, KEY, read_clean_listings
+from tallyard.plans.housing.features import (
+    MODEL_NUMBERS,
+    ROOM_INPUTS,
+    ROOM_TEXTS,
+    read_featured_listings,
+    read_locations,
+    with_room_features,
+)
 from tallyard.runtime import materialize, stage, work_folder
 from tallyard.sources.stored import write_tables
 from tallyard.sources.tables import read_table
@@ -23,11 +31,6 @@ TREND_PREDICTORS = tuple(name for name in CLEAN_NUMBERS if name != "beds_other")
 LARGE_LOT = 15_000
 
 
-def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    sites = located_stations(read_table(spark, data_dir, "stations"))
-    return locate_listings(read_table(spark, data_dir, "geocodes"), sites)
-
-
 def listing_exploration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test whether homes without a floor area, taxes or a subway distance sold at other prices.
 
@@ -35,8 +38,8 @@ def listing_exploration(spark: SparkSession, data_dir: str, output: str | None =
     `missing_counts`, `log_price_densities` of both sides of each test, `trend_lines` and
     `price_by_garage`.
     """
-    listings = read_clean_listings(spark, data_dir).join(_locations(spark, data_dir), "mls_num", "left")
-    listings = stage(listings.select(*CLEAN_COLUMNS, "subway_dist"))
+    distances = read_locations(spark, data_dir).select("mls_num", "subway_dist")
+    listings = stage(join_lookup(read_clean_listings(spark, data_dir), distances, ["mls_num"]))
 
     sides = listings.unpivot("sold_price", list(OFTEN_MISSING), "column_name", "cell").selectExpr(
         "column_name", "if(cell is null, 'missing', 'present') side", "ln(sold_price) log_price"
@@ -64,13 +67,13 @@ def listing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category, basement and exterior occurs: the basis for lookups and flags."""
     columns = [*cleaning.CLEAN_CATEGORIES, "basement_details", "exterior_type"]
-    counts = value_counts(read_clean_listings(spark, data_dir), columns)
+    counts = value_counts(read_clean_listings(spark, data_dir, columns), columns)
     return counts.withColumnRenamed("n", "n_listings")
 
 
 def floor_area_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between the listed, summed and estimated floor area, as a check on the estimate."""
-    listings = read_clean_listings(spark, data_dir).select(*ROOM_INPUTS, *ROOM_TEXTS, "sqft_range")
+    listings = read_clean_listings(spark, data_dir, [*ROOM_INPUTS, *ROOM_TEXTS, "sqft_range"]).drop(*KEY)
     listings = with_room_features(cleaning.with_floor_area_limit(materialize(listings)))
     return correlation_matrix(listings, ["sqft_range", "sqft_calc", "sqft_estimated"])
 
@@ -81,12 +84,12 @@ def station_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing taxes are filled with the district's median first.
     """
     maps = cleaning.read_value_maps(spark, data_dir)
-    listings = cleaning.clean_listings(read_table(spark, data_dir, "listings"), maps)
-    measures = ["subway_name", "subway_dist", "sold_price", "taxes"]
-    located = listings.join(_locations(spark, data_dir), "mls_num").select(*PLACE_FIELDS, *measures)
-    served = cleaning.with_repaired_districts(stage(located), maps).where("subway_name is not null")
+    listings = cleaning.clean_listings(read_table(spark, data_dir, "listings"), maps, ["sold_price", "taxes"])
+    located = stage(join_lookup(listings, read_locations(spark, data_dir), ["mls_num"], "inner").drop(*KEY))
+    served = cleaning.with_repaired_districts(located, maps).where("subway_name is not null")
 
     by = ["district", "subway_name"]
+    served = stage(served.select(*by, "subway_dist", "sold_price", "taxes"))
     summary = (
         impute_group_median(served, "taxes", ["district"], "filled_taxes")
         .groupBy(by)
@@ -105,27 +108,64 @@ def station_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of the sale price for each number of garage spaces."""
-    boxes = box_stats(read_clean_listings(spark, data_dir), "sold_price", ["garage_spaces"])
-    return boxes.withColumnRenamed("n", "n_listings")
+    listings = read_clean_listings(spark, data_dir, ["sold_price", "garage_spaces"])
+    return box_stats(listings, "sold_price", ["garage_spaces"]).withColumnRenamed("n", "n_listings")
 
 
 def price_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate least-squares line of the sale price on each numeric predictor."""
-    lines = trend_lines(read_clean_listings(spark, data_dir), TREND_PREDICTORS, "sold_price")
-    return lines.withColumnRenamed("n", "n_listings")
+    listings = read_clean_listings(spark, data_dir, ["sold_price", *TREND_PREDICTORS])
+    return trend_lines(listings, TREND_PREDICTORS, "sold_price").withColumnRenamed("n", "n_listings")
 
 
 def price_lot_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale price against lot size by home type, as counts on a 20 by 20 grid."""
-    listings = read_clean_listings(spark, data_dir).withColumns(cleaning.lot_columns())
+    listings = read_clean_listings(spark, data_dir, ["sold_price", "home_type", "lot_size"], cleaning.lot_columns())
     ordinary = listings.where(F.col("lot_size") < LARGE_LOT).fillna({"home_type": "None"})
     counts = pair_histogram(ordinary, "sold_price", "lot_size", ["home_type"])
     return counts.toDF("home_type", "price_bin", "lot_bin", "n_listings")
 
 
+def listing_pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint distribution of every two numeric features, as counts on 20 by 20 grids."""
+    counts = pair_histograms(read_featured_listings(spark, data_dir), [*MODEL_NUMBERS, "days_since_outbreak"])
+    return counts.withColumnRenamed("n", "n_listings")
+
+
+def rental_exploration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rental homes after all fixes, with their beds per unit and their taxes per unit and bed.
+
+    Writes the joint distributions `price_by_taxes_per_unit` and `price_by_taxes`.
+    """
+    rentals = read_featured_listings(spark, data_dir).where(
+        "desc_rental_property = 1 and not rental_beds_per_unit <=> 0"
+    )
+    beds_per_unit = clip_lower(F.col("rental_beds_per_unit"), 1)
+    rentals = rentals.select(
+        *KEY,
+        "sold_price",
+        "district",
+        F.lower("description").alias("description"),
+        *[F.col(name).cast("double") for name in ("beds", "beds_other", "baths", "taxes")],
+        "sqft_estimated",
+        "mean_room_size",
+        F.col("rental_taxes_per_unit").alias("taxes_per_unit"),
+        F.col("rental_taxes_per_bed").alias("taxes_per_bed"),
+        beds_per_unit.alias("beds_per_unit"),
+        (F.col("taxes") * beds_per_unit).alias("unit_bed_taxes"),
+    )
+    rentals = stage(rentals)
+    grids = {
+        f"price_by_{name}": pair_histogram(rentals, "sold_price", name).toDF("price_bin", f"{name}_bin", "n_listings")
+        for name in ("taxes_per_unit", "taxes")
+    }
+    write_tables(output or work_folder(spark, "rental-exploration"), grids)
+    return rentals
+
+
 def _asked_and_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = read_clean_listings(spark, data_dir).where("list_price is not null")
-    return materialize(listings.select("city", "sold_price", "list_price"))
+    listings = read_clean_listings(spark, data_dir, ["city", "sold_price", "list_price"])
+    return materialize(listings.where("list_price is not null").drop(*KEY))
 
 
 def price_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,6 +222,29 @@ SELECT {_KEY}, list_sum(list_transform(
 FROM ({LISTING_CLEAN}) clean JOIN {_LISTINGS} USING ({_KEY})
 """
 
+_CONTEXT_FLAGS = ("desc_pool", "room_theatre", "desc_property_value", "desc_rental_property")
+
+
+def _fixed(name: str) -> str:
+    fixes = f"list(new_value ORDER BY fix_id DESC) FILTER (target_column = '{name}')"
+    return f"if(len({fixes}) > 0, ({fixes})[1], any_value({name}))"
+
+
+DESCRIPTION_CORRECTIONS = f"""
+WITH fixes AS (
+    SELECT fix_id, trim(mls_num) AS mls_num, target_column,
+           if(fix_kind = 'set' AND NOT isnan(new_value), new_value, NULL) AS new_value
+    FROM description_fixes
+    WHERE (target_column IN {_CONTEXT_FLAGS} AND fix_kind = 'set' AND new_value IN (0, 1))
+       OR (target_column = 'sqft_merged' AND fix_kind IN ('set', 'clear'))
+)
+SELECT {_KEY}, {", ".join(f"{_fixed(name)}::INT AS {name}" for name in _CONTEXT_FLAGS)},
+       {_fixed("sqft_merged")} AS sqft_merged, count(DISTINCT target_column)::INT AS n_corrected
+FROM ({DESCRIPTION_CONTEXT_FLAGS}) JOIN ({DESCRIPTION_FLOOR_AREA}) USING ({_KEY})
+LEFT JOIN fixes USING (mls_num)
+GROUP BY {_KEY}
+"""
+
 KEYWORD_SENTENCES = rf"""
 WITH sentences AS (
     SELECT *, unnest(parts) AS sentence, generate_subscripts(parts, 1) AS place

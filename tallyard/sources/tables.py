@@ -50,6 +50,7 @@ SCHEMAS = {
     "stations": "station_id long, place string, latitude double, longitude double",
     "corrections": """correction_id long, mls_num string, target_column string, fix_kind string,
         new_value double""",
+    "description_fixes": "fix_id long, mls_num string, target_column string, fix_kind string, new_value double",
     "value_maps": "map_name string, raw_value string, mapped_value string",
     "passengers": """passenger_id long, source_file string, survived int, pclass int,
         full_name string, sex string, age double, sibsp int, parch int, ticket string, fare double,

@@ -16,6 +16,7 @@ NEVER_NULL = {
     "geocodes": "mls_num",
     "stations": "station_id",
     "corrections": "correction_id mls_num target_column fix_kind",
+    "description_fixes": "fix_id mls_num target_column fix_kind",
     "value_maps": "map_name raw_value",
     "passengers": "passenger_id source_file",
     "feed_posts": "post_id channel listing feed_rank fetched_at created_utc title",
@@ -112,6 +113,13 @@ ODD_ROWS = {
         {"mls_num": "T0000001", "target_column": "baths", "fix_kind": "median"},
         {"mls_num": "T0000001", "target_column": "baths", "fix_kind": "Clear"},
     ],
+    "description_fixes": [
+        {"mls_num": " T0000001 ", "target_column": "desc_pool", "fix_kind": "set", "new_value": 1.0},
+        {"mls_num": "T0000001", "target_column": "desc_pool", "fix_kind": "set", "new_value": NAN},
+        {"mls_num": "T0000001", "target_column": "desc_pool", "fix_kind": "clear", "new_value": 0.0},
+        {"mls_num": "T0000001", "target_column": "sqft_merged", "fix_kind": "set", "new_value": NAN},
+        {"mls_num": "T0000001", "target_column": "sqft_merged", "fix_kind": "median"},
+    ],
     "passengers": [
         {"ticket": "", "cabin": "", "full_name": "", "age": NAN, "fare": NAN},
         {"ticket": "", "cabin": "-1", "full_name": 'Ü, Dr. "A", Señor. B\nC', "age": 0.0},

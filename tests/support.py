@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyard.sources.stored import StoredTable
 from tallyard.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -40,6 +41,11 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def stored(spark, folder, name: str) -> DataFrame:
+    """The side table `name` that a job wrote under `folder`."""
+    return StoredTable(spark, f"{folder}/{name}").read()
+
+
 def assert_same_rows(actual: DataFrame, expected, rel: float = 1e-9, tolerance: float = 1e-9):
     """The same rows in any order. Expected rows are tuples, or dicts that also fix the names."""
     expected = list(expected)

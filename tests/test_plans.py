@@ -35,6 +35,13 @@ def test_cleaning_stays_in_the_jvm_and_shuffles_only_to_drop_copies(plan, job, s
     assert not re.search("Python|Join ", described)
 
 
+def test_copies_are_dropped_after_the_price_filter_and_without_their_texts(plan):
+    after_shuffle, before_shuffle = plan("rental_ratios").split("Exchange")
+    assert "6500000" in before_shuffle and "6500000" not in after_shuffle
+    assert "description" not in after_shuffle + before_shuffle.splitlines()[0]
+    assert "Sort" not in after_shuffle + before_shuffle
+
+
 def test_scans_read_only_the_columns_in_use(plan):
     assert columns_read(plan("lot_dimensions")) == {"mls_num", "date_scraped", "lot_size"}
     assert columns_read(plan("listing_holdout_split")) == {"mls_num", "date_scraped", "city", "sold_price"}

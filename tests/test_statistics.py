@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import distributions, repair, summaries
 from tallyard.operators import statistics as stats
-from tallyard.plans.housing import cleaning, exploration, features, sql
+from tallyard.plans.housing import exploration, features, sql
 from tallyard.plans.housing.intake import listing_locate
 from tallyard.plans.passengers.exploration import survival_missingness_tests
 from tallyard.sources.stored import StoredTable
@@ -129,19 +129,3 @@ def test_floor_area_components(spark, rough_dir):
     scores = zip(sizes.mls_num, sizes.date_scraped, centred @ axes.T)
     expected = [(*key, *own, *shares) for *key, own in scores]
     assert_same_rows(features.floor_area_components(spark, rough_dir), expected, tolerance=1e-7)
-
-
-def test_model_table_agrees_with_the_single_steps(spark, rough_dir):
-    def by_key(rows):
-        return {tuple(row[name] for name in cleaning.KEY): row for row in rows}
-
-    rows = rows_of(features.listing_model_table(spark, rough_dir))
-    steps = sql.DISTRICT_REPAIR, sql.LISTING_CORRECTIONS, sql.FLOOR_AREA_OUTLIERS, sql.LISTING_KEYWORD_FLAGS
-    steps = [by_key(run_sql(rough_dir, statement)) for statement in steps]
-    assert len(rows) == len(steps[0])
-    for key, row in by_key(rows).items():
-        for step in steps:
-            shared = row.keys() & step[key].keys()
-            assert {c: row[c] for c in shared} == pytest.approx({c: step[key][c] for c in shared})
-        if row["beds_total"] is not None:
-            assert row["beds_total"] == row["beds"] + row["beds_other"]

@@ -50,10 +50,12 @@ def test_significant_word_flags(spark, rough_dir, described, effects, tmp_path):
     significant = sorted(row[0] for row in effects if row[-1] < 1e-8)
     assert significant
     found = [(key, [word for word in significant if word in used]) for key, _, used in described]
-    result = descriptions.significant_word_flags(spark, rough_dir, str(tmp_path))
+    result = descriptions.significant_word_flags(spark, rough_dir, str(tmp_path), len(significant) - 1)
     assert_same_rows(result, [(*key, listed, len(listed)) for key, listed in found])
     flags = [(*key, *[int(word in listed) for word in significant]) for key, listed in found]
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/flags").read(), flags)
+    first, second = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("flags", "flags_2"))
+    assert second.columns[2:] == [f"desc_{significant[-1]}"]
+    assert_same_rows(first.join(second, second.columns[:2]), flags)
 
 
 def test_listed_words_are_the_same_shipped_or_joined(spark, either_way):
