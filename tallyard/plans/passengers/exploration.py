@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.numeric import fixed_bins, flag, nonzero
+from tallyard.functions.numeric import fixed_bins, flag, is_finite, nonzero
 from tallyard.functions.text import empty_to_null
 from tallyard.ml.metrics import confusion_matrices
 from tallyard.operators.distributions import density
@@ -11,6 +11,7 @@ from tallyard.operators.joins import rows_with_shared_key, split_by_keys, stack_
 from tallyard.operators.ordering import with_position
 from tallyard.operators.statistics import correlation_matrix, missingness_effect
 from tallyard.operators.summaries import (
+    MAX_LEVELS,
     crosstab,
     dummies,
     group_summary,
@@ -45,6 +46,8 @@ TICKET_PAIRS = (("ticket_len", "embarked"), ("ticket_len", "pclass"), ("first_di
 NUMERIC_COLUMNS = ("survived", "pclass", "age", "sibsp", "parch", "fare")
 AGE_GROUP_YEARS = 20
 CHILD_AGE_LIMIT = 13
+COMMON_TICKET_LENGTHS = (4, 5, 6, 7)
+NEGLIGIBLE_DENSITY = 1e-12
 
 
 def _training_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +89,11 @@ def survival_missingness_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.withColumnsRenamed({"mean_present": "rate_present", "mean_missing": "rate_missing"})
 
 
-def passenger_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_correlations(spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Pairwise correlations of survival, the numeric columns, and each class and port."""
     train = _training_file(spark, data_dir)
     numbers = {name: F.col(name) for name in NUMERIC_COLUMNS}
-    return correlation_matrix(train, numbers | dummies(train, ["pclass", "embarked"]))
+    return correlation_matrix(train, numbers | dummies(train, ["pclass", "embarked"], max_levels))
 
 
 def survival_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +161,37 @@ def fare_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density(grouped, "log", ["breakdown", "level"]).withColumnRenamed("x", "log_fare")
 
 
+def ticket_length_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each common length of a ticket number, the curve of its log fares and its survival by class.
+
+    `point_no` numbers the points of a `fare` curve, and is the class of a `survival` row.
+    """
+    holders = _training_file(spark, data_dir).withColumns(parsed_fields())
+    holders = holders.where(F.col("ticket_len").isin(*COMMON_TICKET_LENGTHS))
+    holders = materialize(holders.select("ticket_len", "pclass", "survived", F.log("fare").alias("log")))
+
+    sizes = holders.where(is_finite("log")).groupBy("ticket_len").agg(F.count("*").alias("n_passengers"))
+    curves = density(holders, "log", ["ticket_len"]).join(sizes, "ticket_len")
+    curves = curves.selectExpr(
+        "'fare' as measure",
+        "ticket_len",
+        "point_no",
+        "n_passengers",
+        "x as log_fare",
+        f"if(density < {NEGLIGIBLE_DENSITY}, 0, density) as density",
+    )
+    rates = rate_with_interval(holders, [("ticket_len", "pclass")], "survived").selectExpr(
+        "'survival' as measure",
+        "int(values[0]) as ticket_len",
+        "int(values[1]) as point_no",
+        "n as n_passengers",
+        "rate as survival_rate",
+        "low as rate_low",
+        "high as rate_high",
+    )
+    return stack_tables(curves, rates)
+
+
 def survival_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrices of three rules of thumb, the baselines that a model has to beat."""
     is_female = F.col("sex") == "female"

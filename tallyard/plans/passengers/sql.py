@@ -187,6 +187,32 @@ SELECT breakdown, level, point_no, log_fare,
 FROM points JOIN logs USING (breakdown, level) GROUP BY ALL
 """
 
+TICKET_LENGTH_EXPLORATION = f"""
+WITH holders AS (
+    SELECT ticket_len, p.fare, p.survived, p.pclass
+    FROM passengers p JOIN ({PASSENGER_TEXT_FIELDS}) USING (passenger_id)
+    WHERE p.source_file = 'train' AND ticket_len BETWEEN 4 AND 7
+), logs AS (
+    SELECT ticket_len, ln(fare) AS x FROM holders WHERE isfinite(fare) AND fare > 0
+), points AS (
+    SELECT ticket_len, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h,
+           min(x) AS lo, max(x) - min(x) AS width, unnest(range(1000))::INT AS point_no
+    FROM logs GROUP BY ticket_len HAVING min(x) < max(x)
+), curves AS (
+    SELECT ticket_len, point_no, n, log_fare, avg(exp(-pow((log_fare - x) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS d
+    FROM (SELECT *, lo - width / 2 + point_no * 2 * width / 999 AS log_fare FROM points) JOIN logs USING (ticket_len)
+    GROUP BY ALL
+), rates AS (
+    SELECT ticket_len, pclass, count(*) AS n, avg(survived) AS rate, 1.96 * stddev_samp(survived) / sqrt(n) AS margin
+    FROM holders WHERE survived IS NOT NULL AND pclass IS NOT NULL GROUP BY ticket_len, pclass
+)
+SELECT 'fare' AS measure, ticket_len, point_no, n AS n_passengers, log_fare, if(d < 1e-12, 0, d) AS density,
+       NULL AS survival_rate, NULL AS rate_low, NULL AS rate_high
+FROM curves
+UNION ALL
+SELECT 'survival', ticket_len, pclass, n, NULL, NULL, rate, rate - margin, rate + margin FROM rates
+"""
+
 SURVIVAL_CONFUSION = """
 WITH guesses AS (
     SELECT survived, unnest(['female', 'first_class', 'female_or_child']) AS model,
