@@ -55,10 +55,9 @@ def fit_price_models(history: DataFrame, maps: ValueMaps, output: str) -> None:
     spark = history.sparkSession
     if ModelSet.is_saved(spark, f"{output}/models"):
         return
-    train = with_split(clean_listings(history, maps)).where("split = 'train'")
-    columns = [*KEY, PRICE.row_id, PRICE.target, *PRICE.roles.columns()]
-    train = for_training(train.select(columns), PRICE.row_id)
-    StoredTable(spark, f"{output}/training_keys").replace(train.select(*KEY))
+    listings = with_split(clean_listings(history, maps, [PRICE.target, *PRICE.roles.columns()]))
+    train = for_training(listings.where("split = 'train'"), PRICE.row_id)
+    StoredTable(spark, f"{output}/training_keys").replace(train.select(*KEY).orderBy("date_scraped", "mls_num"))
     ModelSet.fit(PRICE, train, price_learners(*SCORING_FAMILIES)).save(spark, f"{output}/models")
 
 
@@ -75,14 +74,14 @@ def score_listings(listings: DataFrame, maps: ValueMaps, output: str) -> DataFra
     def score(batch: DataFrame) -> None:
         typed = type_listings(batch, maps).select(*KEY, "sold_price", *PRICE.roles.columns())
         typed = materialize(typed.distinct())
-        trained = known_keys(training_keys, typed, KEY).withColumn("trained", F.lit(True))
+        trained = known_keys(training_keys, typed, KEY, "date_scraped").withColumn("trained", F.lit(True))
         scored = models.predict(typed.join(trained, list(KEY), "left")).select(
             *KEY,
             "sold_price",
             F.isnotnull("trained").alias("was_trained_on"),
             *[f"pred_{name}" for name in models.models],
         )
-        append_new(predictions, scored, KEY)
+        append_new(predictions, scored, KEY, cluster_by="date_scraped")
 
     drain(listings, score, f"{output}/predictions_progress")
     return predictions.read()

@@ -1,6 +1,6 @@
-"""Keeping the stored posts up to date from a stream of feed pulls.
+"""Keeping the stored posts up to date from a stream of feed pulls, and predicting their verdicts.
 
-Neither job has a watermark: a `top` feed brings back posts of any age, so no row is ever too late.
+No job has a watermark: a `top` feed brings back posts of any age, so no row is ever too late.
 What was seen before is remembered by the stored table rather than in streaming state.
 """
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.plans.posts.loading import POST_COLUMNS, clean_posts, post_versions
+from tallyard.plans.posts.models import VerdictScorer
 from tallyard.sources.feeds import LISTINGS, select_feed
 from tallyard.sources.merging import MergedTable, append_new
 from tallyard.sources.stored import StoredTable
@@ -19,7 +20,9 @@ def load_post_versions(feed: DataFrame, output: str) -> DataFrame:
     table = StoredTable(feed.sparkSession, f"{output}/posts")
 
     def load(batch: DataFrame) -> None:
-        append_new(table, post_versions(batch), ["version_id"])
+        # The day is counted in UTC, so that a later run in another time zone finds the same.
+        versions = post_versions(batch).withColumn("created_day", F.expr("unix_seconds(created_at) div 86400"))
+        append_new(table, versions, ["version_id"], cluster_by="created_day")
 
     drain(feed, load, f"{output}/posts_progress")
     return table.read().select(*POST_COLUMNS)
@@ -51,3 +54,24 @@ def upsert_latest_posts(feed: DataFrame, output: str) -> DataFrame:
 
     drain(feed, upsert, f"{output}/latest_posts_progress")
     return table.read().select(*POST_COLUMNS, "first_fetched_at", "last_fetched_at")
+
+
+def score_posts(feed: DataFrame, output: str) -> DataFrame:
+    """Predict the verdict of each arriving text, with the scorer that was saved under `output`.
+
+    Each distinct title and body of a post is appended to `<output>/verdicts` once, judged yet or not.
+    """
+    scorer = VerdictScorer.load(feed.sparkSession, output)
+    table = StoredTable(feed.sparkSession, f"{output}/verdicts")
+
+    def score(batch: DataFrame) -> None:
+        texts = clean_posts(select_feed(batch, LISTINGS)).select("post_id", "title", "body").dropna().distinct()
+        keys = {
+            "text_id": F.unhex(F.sha2(F.to_json(F.struct(*texts.columns)), 256)),
+            # Where ids are given out in order, a batch of mostly new posts has few of these.
+            "id_range": F.left("post_id", F.length("post_id") - 3),
+        }
+        append_new(table, scorer.score(texts).withColumns(keys), ["text_id"], cluster_by="id_range")
+
+    drain(feed, score, f"{output}/verdicts_progress")
+    return table.read().drop("text_id", "id_range")

@@ -7,12 +7,13 @@ import pytest
 
 from tallyard.ml.training import ModelSet
 from tallyard.plans.housing import cleaning, preparation
+from tallyard.plans.posts import models as verdicts
 from tallyard.plans.posts import sql
 from tallyard.sources.stored import StoredTable
 from tallyard.sources.tables import LISTING_COLUMNS, read_table, stream_table
 from tallyard.streaming import batches, listings, posts
 from tests import page_trees
-from tests.support import assert_same_rows, records, rows_of, run_sql
+from tests.support import assert_same_rows, records, rows_of, run_sql, table
 
 
 @pytest.fixture
@@ -100,3 +101,21 @@ def test_streamed_prices_equal_those_of_the_saved_models(
     assert all(0 < row[name] < 1e7 for row in rows_of(prices) for name in ("pred_huber", "pred_forest"))
     train = preparation.listing_holdout_split(spark, rough_dir).where("split = 'train'").select(*cleaning.KEY)
     assert_same_rows(result.where("was_trained_on").select(*cleaning.KEY), rows_of(train))
+
+
+@pytest.mark.slow
+def test_streamed_verdicts_are_the_saved_models(spark, arriving, with_a_stop, rough_dir, tmp_path, monkeypatch):
+    feed, output = arriving("feed_posts"), f"{tmp_path}/out"
+    trained = verdicts.verdict_dense_classifier(spark, rough_dir, output, lengths=[3])
+    monkeypatch.delattr(verdicts, "train_dense_classifier")
+    verdicts.VerdictScorer.fit_unless_saved(read_table(spark, rough_dir, "feed_posts"), output)
+    result = with_a_stop(posts, lambda: posts.score_posts(feed, output))
+
+    texts = {
+        (post["post_id"], post["title"].lower(), post["selftext"].replace("\n", ""))
+        for post in records(rough_dir, "feed_posts")
+        if post["selftext"] is not None and post["listing"] in ("top", "hot", "new")
+    }
+    texts = table(spark, "post_id string, title string, body string", texts)
+    assert_same_rows(result, rows_of(verdicts.VerdictScorer.load(spark, output).score(texts)))
+    assert trained.select("post_id", "score").subtract(result.select("post_id", "score")).isEmpty()
