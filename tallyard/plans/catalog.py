@@ -5,19 +5,25 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from tallyard import plans
 
 
 @cache
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of `(spark, data_dir)` in this package, except its `read_...` helpers."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            if name.startswith(("_", "read_")) or not inspect.isfunction(value):
-                continue
-            arguments = list(inspect.signature(value).parameters)
-            if value.__module__ == found.name and arguments[:2] == ["spark", "data_dir"]:
-                jobs[name] = value
-    return jobs
+    """The jobs of all modules in this package."""
+    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_of(importlib.import_module(found.name)).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """The module's own public functions of `(spark, data_dir)`, except its `read_...` helpers."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if not name.startswith(("_", "read_"))
+        and inspect.isfunction(value)
+        and value.__module__ == module.__name__
+        and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    }
