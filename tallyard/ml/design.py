@@ -1,7 +1,6 @@
 """Columns to numeric vectors by role, with all levels and scales learned from training rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -116,6 +115,8 @@ class Design(FittedModel):
     Levels are looked up in hash tables, so a row costs only as much as it has non-zero slots.
     """
 
+    _encoding: tuple[list[Column], PipelineModel] | None = None
+
     def power_scale(self, column: str) -> PowerScale | None:
         fitted = self["powers"].get(column)
         return fitted and PowerScale(*fitted)
@@ -150,13 +151,12 @@ class Design(FittedModel):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         filled = {f"_filled_{column}": value for column, value in _filled(self["means"]).items()}
-        inputs, assemble = self._encoding
+        inputs, assemble = self._encoding = self._encoding or self._build_encoding()
         encoded = assemble.transform(rows.withColumns(filled).select("*", *inputs))
         vector = _sized(F.col("_assembled"), "vector", len(self.slots()))
         return with_features(encoded.select(*map(quoted, rows.columns), vector))
 
-    @cached_property
-    def _encoding(self) -> tuple[list[Column], PipelineModel]:
+    def _build_encoding(self) -> tuple[list[Column], PipelineModel]:
         """The columns from which the blocks of the vector are made, and the steps that make them."""
         roles, levels = Roles(*self["roles"]), self["levels"]
         inputs, steps, blocks = [], [], []

@@ -132,7 +132,7 @@ def test_only_the_clusters_of_a_batch_are_searched_for_its_keys(spark, tmp_path)
 @pytest.mark.parametrize("name, is_split", [('Doe, Ms. "Jo"', True), ("Doe,\nMs. Jo", False)])
 def test_one_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, name, is_split):
     header = "passenger_id survived pclass full_name sex age sibsp parch ticket fare cabin embarked".split()
-    rows = [(i, 1, 3, "Roe, Mr. Al" if i != 777 else name, "male", 2.5, 0, 0, "7", 1.0, "C1", "S") for i in range(999)]
+    rows = [(i, 1, 3, "Roe, Al" if i != 777 else name, "male", 2.5, 0, 0, "PC 7", 1.0, "C1", "S") for i in range(999)]
     with open(tmp_path / "train.csv", "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([header, *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
