@@ -15,9 +15,10 @@ from tallyard.operators.joins import join_lookup
 MAX_LINK_SHARE = 0.8
 # Records, such as comments, count this much in the search for the article.
 RECORD_WEIGHT = 0.05
+# A box around the headline holds the article if it has this share of the open text.
+HEADLINE_SHARE = 0.2
 
 _NO_TEMPLATE = {"fixed": (), "records": (), "slots": (), "slot_chars": ()}
-_LANDMARKS = ("main", "article", "h1")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -30,6 +31,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     A page without a host, or with too few others on it, has an empty template, so all its text is open.
     Null or empty html gives an empty text. Every row gives one row; a repeated row counts as a page.
+    Pages of any length are read whole. An input column `text` is replaced, and all others pass through.
     """
     host, template = scratch_name(), scratch_name()
     templates = deduce_templates(pages) if templates is None else templates
@@ -76,23 +78,23 @@ def _is_copy(blocks: list[Block], is_open: list[bool]) -> bool:
     )
 
 
-def _without_furniture(outline: Outline) -> list[Block]:
-    """The blocks outside declared furniture, and the headings in an article's own header.
+def _wrappers(outline: Outline) -> set[Element]:
+    """The elements that are no furniture, whatever they are called, because the article is in them.
 
-    An element that holds a landmark and most of the page's text is a wrapper, whatever it is called.
+    They hold the page's `main`, an `article` with a headline, or a headline and most of the page's text.
     """
     chars = _subtree_sums(outline, [(block.element, len(block.text)) for block in outline.blocks])
-    root, wrappers = outline.elements[0], set()
-    for tag in _LANDMARKS:
-        element = next((element for element in outline.elements if element.tag == tag), None)
-        while element and 2 * chars[element] <= chars[root]:
-            element = element.parent
-        while element:
-            wrappers.add(element)
-            element = element.parent
-        if wrappers:
-            break
+    headlines = _subtree_sums(outline, [(element, 1) for element in outline.elements if element.tag == "h1"])
+    titled = [element for element in outline.elements if headlines[element]]
+    landmarks = [element for element in outline.elements if element.tag == "main"][:1]
+    landmarks += [element for element in titled if element.tag == "article"][:1]
+    landmarks += [element for element in titled if 2 * chars[element] > chars[outline.elements[0]]]
+    return set(+_subtree_sums(outline, [(element, 1) for element in landmarks if element.tag != "header"]))
 
+
+def _without_furniture(outline: Outline) -> list[Block]:
+    """The blocks outside declared furniture, and the headings in an article's own header."""
+    root, wrappers = outline.elements[0], _wrappers(outline)
     signs, in_article = {root: frozenset()}, {root: False}
     for element in outline.elements[1:]:
         signs[element] = signs[element.parent] | (frozenset() if element in wrappers else element.furniture)
@@ -113,7 +115,7 @@ def _without_menus(blocks: list[Block]) -> list[Block]:
 
 
 def _article_element(outline: Outline, blocks: list[Block], template: dict) -> Element:
-    """Descend from the root for as long as one box holds most of the open text.
+    """Climb from the headline to a box with much open text, then descend while one box holds most of that.
 
     A slot weighs its text on this page plus its mean over the host, so a short article still wins.
     """
@@ -121,23 +123,22 @@ def _article_element(outline: Outline, blocks: list[Block], template: dict) -> E
     weights = [
         (element, (len(text) - links + usual.pop(element.role, 0)) * (RECORD_WEIGHT if element in records else 1))
         for element, text, links in blocks
+        if element.tag != "h1"
     ]
     weights, heaviest, holds_text = _subtree_sums(outline, weights), {}, set()
     for element in outline.elements[1:]:
-        if element.tag in TEXT_TAGS and element.tag != "h1" and weights[element]:
+        if element.tag == "p" and weights[element]:
             holds_text.add(element.parent)
-        rival = heaviest.get(element.parent)
-        if element.tag not in TEXT_TAGS and weights[element] > weights[rival]:
+        if element.tag not in TEXT_TAGS and weights[element] > weights[heaviest.get(element.parent)]:
             heaviest[element.parent] = element
 
-    marked = [element for element in outline.elements if element.tag == "article" and element not in records]
-    article = root = outline.elements[0]
-    headlines = _subtree_sums(outline, [(block.element, 1) for block in blocks if block.element.tag == "h1"])
-    if titled := [element for element in marked if headlines[element]]:
-        return max(titled, key=weights.get)
+    root = outline.elements[0]
+    article = next((block.element.parent for block in blocks if block.element.tag == "h1"), root)
+    while article.tag != "article" and weights[article] < HEADLINE_SHARE * weights[root]:
+        article = article.parent
     while (child := heaviest.get(article)) and 2 * weights[child] > weights[article]:
         # A box with paragraphs of its own is the article, even if a table or a section in it is longer.
-        if article in marked or (article in holds_text and article is not root):
+        if article.tag == "article" or (article in holds_text and article is not root):
             break
         article = child
     return article

@@ -95,7 +95,8 @@ class OutlineReader:
             start, end, name, signs = self._read_tag(markup)
             tag = start or end
             if tag in INLINE_TAGS:
-                in_link = not end if tag == "a" else in_link
+                if tag == "a":
+                    in_link = not end and "href" in markup.lower()
                 if not end and (signs or muted[-1:] == [tag]):
                     muted.append(tag)
                 elif not start and muted[-1:] == [tag]:

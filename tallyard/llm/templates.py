@@ -11,6 +11,7 @@ never gathered, however many it has.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,29 @@ TEMPLATE = "fixed array<long>, records array<long>, slots array<long>, slot_char
 
 _TOKEN_COLUMNS = ("host", "token", "parent", "kind", "vector", "repeats", "chars")
 _TEXT, _HEADING, _ELEMENT = range(3)
+# A slot with this much of its text in a few frequent wordings is a choice between fixed texts.
+_CHOICE_SHARE = 0.95
+
+
+@dataclass(eq=False)
+class _Token:
+    """A frequent token of one host. `parent` is the token of the element that it stands in."""
+
+    token: int
+    parent: int
+    kind: int
+    support: int
+    vector: int
+    repeats: int
+    chars: int
+
+
+@dataclass(eq=False)
+class _Class:
+    """The tokens with one occurrence vector, and the valid classes that are nested in its slots."""
+
+    tokens: list[_Token] = field(default_factory=list)
+    nested: list["_Class"] = field(default_factory=list)
 
 
 def host_key(url: Column | str) -> Column:
@@ -53,7 +77,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     def nest(frequent: pa.Table) -> pa.Table:
-        return pa.table({"host": frequent["host"][:1], "template": _nest(frequent.to_pylist())})
+        own = [_Token(**row) for row in frequent.drop_columns(["host", "n_pages"]).to_pylist()]
+        return pa.table({"host": frequent["host"][:1], "template": _template(_nested_classes(own), own)})
 
     hosted = pages.select(host_key("url").alias("host"), text_or_empty("html").alias("html"))
     counted = hosted.where("host IS NOT NULL AND html != ''")
@@ -83,35 +108,62 @@ def _page_tokens(reader: OutlineReader, html: str) -> Iterator[tuple]:
     return ((*token, terms[count], count - 1, chars[token[0]]) for token, count in counts.items())
 
 
-def _nest(tokens: list[dict]) -> pa.StructArray:
-    """The template that one host's frequent tokens form."""
-    by_token, classes = {row["token"]: row for row in tokens}, defaultdict(set)
-    for row in tokens:
-        classes[row["support"], row["vector"]].add(row["token"])
-
-    def lies_in(row: dict, members: set[int]) -> bool:
-        while row["token"] != ROOT and row["parent"] not in members:
-            row = by_token[row["parent"]]
-        return row["token"] != ROOT
+def _nested_classes(tokens: list[_Token]) -> list[_Class]:
+    """The valid classes, outermost first: the page's own, and each that lies within one other valid class.
 
-    # A class hangs in the class of its outermost elements' parent. Text belongs to a class only
-    # within that class's own elements: sentences that merely occur together, as in copies, do not nest.
-    fixed, open_chars = [], {row["token"]: row["chars"] for row in tokens if row["kind"] != _TEXT}
-    for row in tokens:
-        if row["kind"] == _TEXT and lies_in(row, classes[row["support"], row["vector"]]):
-            fixed.append(row["token"])
-            open_chars[row["parent"]] -= row["chars"]
-    slots = {role: chars / by_token[role]["support"] for role, chars in open_chars.items() if chars > 0}
+    Text belongs to a class only inside that class's own elements. Sentences that merely occur
+    together, as in copies of an article, therefore form none.
+    """
+    by_token, by_vector = {token.token: token for token in tokens}, defaultdict(_Class)
+    class_of = {token.token: by_vector[token.support, token.vector] for token in tokens}
+
+    def is_outermost(token: _Token) -> bool:
+        own = class_of[token.token]
+        while token.token != ROOT and class_of[token.parent] is not own:
+            token = by_token[token.parent]
+        return token.token == ROOT
+
+    enclosing = defaultdict(set)
+    for token in tokens:
+        own, outermost = class_of[token.token], token.token != ROOT and is_outermost(token)
+        if not (outermost and token.kind == _TEXT):
+            own.tokens.append(token)
+            enclosing[own].update([class_of[token.parent]] if outermost else [])
+    for own, outer in enclosing.items():
+        if len(outer) == 1:
+            outer.pop().nested.append(own)
+
+    valid = [class_of[ROOT]]
+    for outer in valid:
+        valid += outer.nested
+    return valid
+
+
+def _template(classes: list[_Class], tokens: list[_Token]) -> pa.StructArray:
+    """The fixed texts, the records and the remaining slots of the valid classes, as one `TEMPLATE`."""
+    members = {token for own in classes for token in own.tokens}
+    elements = {token.token: token for token in members if token.kind != _TEXT}
+    wordings = defaultdict(list)
+    for token in tokens:
+        if token.kind == _TEXT and token.parent in elements:
+            wordings[token.parent].append(token)
+
+    fixed, slots = [], {}
+    for role, element in sorted(elements.items()):
+        is_choice = sum(text.chars for text in wordings[role]) >= _CHOICE_SHARE * element.chars
+        own = [text for text in wordings[role] if text in members or is_choice]
+        fixed += [text.token for text in own]
+        if open_chars := element.chars - sum(text.chars for text in own):
+            slots[role] = open_chars / element.support
 
     # A class that repeats within a page and wraps several fields is a list of records.
     records = []
-    for members in classes.values():
-        rows = [by_token[token] for token in members]
-        fields = [row for row in rows if row["kind"] == _TEXT or row["token"] in slots]
-        fields = [row for row in fields if row["kind"] != _HEADING]
-        if rows[0]["repeats"] and len(fields) > 1 and any(lies_in(row, members) for row in fields):
-            records += [row["token"] for row in rows if row["kind"] != _TEXT]
-
-    lists = [pa.array([values], pa.list_(pa.int64())) for values in (fixed, records, list(slots))]
+    for own in classes:
+        roles = {token.token for token in own.tokens if token.kind != _TEXT}
+        fields = [t for t in own.tokens if t.kind == _TEXT or (t.kind == _ELEMENT and t.token in slots)]
+        if own.tokens[0].repeats and len(fields) > 1 and any(token.parent in roles for token in fields):
+            records += roles
+
+    lists = [pa.array([sorted(values)], pa.list_(pa.int64())) for values in (fixed, records, slots)]
     lists.append(pa.array([list(slots.values())], pa.list_(pa.float64())))
     return pa.StructArray.from_arrays(lists, ["fixed", "records", "slots", "slot_chars"])

@@ -45,6 +45,13 @@ def declared(seed, lines):
         <aside>{prose(7000 + seed, 30)}</aside><footer>&copy; {seed}</footer></div></form>"""
 
 
+def rotating_offers(seed, lines):
+    """One of three offers stands inside the article, and a plain list of replies is far longer than it."""
+    offer = f'<div class="o">{prose(50 + seed % 3, 8)}</div>'
+    replies = "".join(f"<li><b>{prose(-seed, 1)}</b> {prose(9000 + 10 * seed + i, 60)}" for i in range(3))
+    return f'<div class="m">{body(lines[:2])}{offer}<p>{"<p>".join(lines[2:])}</div><div class="r"><ol>{replies}</div>'
+
+
 def laid_out_by_table(seed, lines):
     return f"<table><tr><td><a href=/>Start</a><br>{prose(-seed, 5)}<td>{'<br>'.join(lines)}<tr><td>Imprint</table>"
 
@@ -52,6 +59,7 @@ def laid_out_by_table(seed, lines):
 SITES = {
     "boxes": [(unnamed_boxes(seed, lines := article(seed, 2 if seed == 5 else 40)), lines) for seed in range(2, 14)],
     "declared": [(declared(seed, article(seed)), article(seed)) for seed in range(1, 7)],
+    "offers": [(rotating_offers(seed, article(seed)), article(seed)) for seed in range(1, 13)],
     "table": [(laid_out_by_table(seed, article(seed)), article(seed)) for seed in range(1, 6)],
     "alone": [(declared(1, article(1)), article(1))],
     "copies": [(declared(seed, article(3)), article(3)) for seed in range(5)],
@@ -61,6 +69,7 @@ SITES = {
         ("", []),
         ("<nav>Only a menu</nav>", []),
         ("just\n text &amp; <b>bo</b>ld&#33; 1 < 2", ["just text & bold! 1 < 2"]),
+        (f"<article class=has-ads><h1>A</h1><h2><a id=b>B</a></h2></article><aside>{prose(1, 50)}", ["A", "B"]),
         ("<div>" * 20_000 + "deep</p></span>", ["deep"]),
         ("<p>line " * 20_000 + "<a href=", ["line"] * 20_000),
     ],
