@@ -8,6 +8,7 @@ probability. Words are hashed to a fixed number of slots, which bounds the table
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -29,7 +30,10 @@ HIDDEN_UNITS = 32
 
 # Runs of punctuation are words of their own, and case is kept: both say much about quality.
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x20]")
-_N_FEATURES = 2 * DIMENSIONS + 2
+_N_FEATURES = 2 * DIMENSIONS + 3
+# A whole vector weighs in the input as much as this many single measures, and not as much as all its parts.
+_VECTOR_WEIGHT = 4
+_SPREAD = np.where(np.arange(_N_FEATURES) < 2 * DIMENSIONS, (DIMENSIONS / _VECTOR_WEIGHT) ** 0.5, 1)
 _CALIBRATION_SHARE = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 _EXAMPLES_PER_STEP = 256
@@ -41,26 +45,8 @@ def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
 
     Each task sums its own rows first. The sums are integers, so they do not depend on the partitions.
     """
-
-    def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Left and right neighbours have different index vectors, which keeps the word order.
-        random = np.random.default_rng(seed)
-        places = random.integers(DIMENSIONS, size=(2, INDEX_ENTRIES, SLOTS))
-        signs = random.choice([-1, 1], size=places.shape)
-        sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
-        for part in slices(batches):
-            words = Words.split(part["text"], _TOKEN_BYTES)
-            slots, at = _slots(words), np.flatnonzero(words.remaining() > 1)
-            pairs, counts = np.unique(slots[at] * SLOTS + slots[at + 1], return_counts=True)
-            left, right = np.divmod(pairs, SLOTS)
-            for side, (word, neighbor) in enumerate([(left, right), (right, left)]):
-                for place, sign in zip(places[side], signs[side]):
-                    np.add.at(sums.ravel(), word * DIMENSIONS + place[neighbor], sign[neighbor] * counts)
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"slot": seen, "sums": from_matrix(sums[seen])})
-
     texts = docs.select(text_or_empty("text").alias("text"))
-    sums = texts.mapInArrow(context_sums, "slot long, sums array<long>").groupBy("slot")
+    sums = texts.mapInArrow(partial(_context_sums, seed=seed), "slot long, sums array<long>").groupBy("slot")
     sums = sums.agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(DIMENSIONS)]).alias("sums")).toArrow()
     vectors = np.zeros((SLOTS, DIMENSIONS))
     vectors[sums["slot"].to_numpy()] = to_matrix(sums["sums"]).reshape(-1, DIMENSIONS)
@@ -69,8 +55,29 @@ def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     return _unit(vectors - vectors @ common.T * common).astype(np.float32)
 
 
+def _context_sums(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    # Left and right neighbours have different index vectors, which keeps the word order.
+    random = np.random.default_rng(seed)
+    places = random.integers(DIMENSIONS, size=(2, INDEX_ENTRIES, SLOTS))
+    signs = random.choice([-1, 1], size=places.shape)
+    sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
+    for part in slices(batches):
+        words = Words.split(part["text"], _TOKEN_BYTES)
+        slots, at = _slots(words), np.flatnonzero(words.remaining() > 1)
+        pairs, counts = np.unique(slots[at] * SLOTS + slots[at + 1], return_counts=True)
+        left, right = np.divmod(pairs, SLOTS)
+        for side, (word, neighbor) in enumerate([(left, right), (right, left)]):
+            for place, sign in zip(places[side], signs[side]):
+                np.add.at(sums.ravel(), word * DIMENSIONS + place[neighbor], sign[neighbor] * counts)
+    seen = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch({"slot": seen, "sums": from_matrix(sums[seen])})
+
+
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each text the mean and deviation of its word vectors, and the log counts of all and distinct ones."""
+    """For each text the mean and deviation of its word vectors, and three measures of the pool as a whole.
+
+    Those are the logs of the number of vectors and of the uses per distinct vector, and the mean's length.
+    """
     words = Words.split(texts, _TOKEN_BYTES)
     used, counts = np.unique(words.owners() * SLOTS + _slots(words), return_counts=True)
     rows, slots = np.divmod(used, SLOTS)
@@ -80,8 +87,9 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     for row, (start, stop) in enumerate(pairwise(bounds.tolist())):
         own = vectors.take(slots[start:stop], axis=0)
         means[row], squares[row] = shares[start:stop] @ own, shares[start:stop] @ (own * own)
-    sizes = np.log1p([words.counts, np.diff(bounds)], dtype=np.float32).T
-    return np.hstack([means, np.sqrt(np.maximum(squares - means**2, 0)), sizes])
+    size, distinct = np.log1p([words.counts, np.diff(bounds)], dtype=np.float32)
+    deviations = np.sqrt(np.maximum(squares - means**2, 0))
+    return np.column_stack([means, deviations, size, size - distinct, np.linalg.norm(means, axis=1)])
 
 
 @dataclass(frozen=True)
@@ -113,7 +121,7 @@ class QualityModel:
             return cls(vectors, np.zeros(_N_FEATURES), np.ones(_N_FEATURES), weights)
 
         pools, targets = to_matrix(examples["pool"]), examples["quality"].to_numpy()
-        model = cls(vectors, pools.mean(axis=0), pools.std(axis=0) + 1e-3, weights)
+        model = cls(vectors, pools.mean(axis=0), (pools.std(axis=0) + 1e-3) * _SPREAD, weights)
         calibrates = np.arange(1, len(targets) + 1) % _CALIBRATION_SHARE == 0
         training = np.flatnonzero(~calibrates)
 
@@ -146,7 +154,8 @@ class QualityModel:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `quality_score`: the probability of label 1, judged on each whole `text` and nothing else.
 
-    A null text scores as an empty one, whose pool is all zeros. Each row is judged alone.
+    A null text scores as an empty one, whose pool is all zeros. Each row is judged alone, whatever its
+    id and length. An input column of that name is replaced, and all others pass through.
     """
     # A broadcast cannot carry a class that executors have not installed, so only the table goes that way.
     vectors, rest = docs.sparkSession.sparkContext.broadcast(model.vectors), replace(model, vectors=None)
