@@ -2,5 +2,6 @@
 
 Most take a table of documents with the columns `doc_id` and `text`. They return its rows with their
 results added: other columns pass through, except that a result replaces a column of the same name.
+An empty table always gives an empty result with the usual columns, and no text is ever cut short.
 Nothing else in the library depends on this package.
 """

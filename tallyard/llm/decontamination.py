@@ -51,7 +51,8 @@ def find_contamination(
     text. `item_ids` are distinct and sorted as strings.
 
     Null texts have no words. An item with a null id causes hits but is not listed, repeated items
-    count once, and an empty benchmark hits nothing. Each row is judged alone, whatever its id.
+    count once, and an empty benchmark hits nothing. Each row is judged alone and whole, whatever its id
+    and length. Input columns with the four names are replaced, and all others pass through.
 
     A benchmark whose windows measure more than `max_automaton_bytes` is split over several automata.
     Each then takes its own pass over the texts, and the result is the same.

@@ -34,7 +34,8 @@ _PARAGRAPHS_AT_A_TIME = 8192
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text's paragraphs, which are its non-empty lines, as 320 bytes.
 
-    A repeated paragraph counts each time. A null or empty text has the fingerprint `EMPTY`.
+    A repeated paragraph counts each time. A null or empty text has the fingerprint `EMPTY`. The result
+    depends on nothing but the whole text, however long, so repeated rows get equal fingerprints.
     """
     return per_text(lambda texts: _packed(_sums(texts)), "binary", text)
 

@@ -139,7 +139,8 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     """Add `lang_pred` and `lang_score`, from 0 to 1, judged on each whole `text` and nothing else.
 
     A text that is null or has no letter is `und` with the score 0, as is every text if the network
-    knows no language. Of tied languages the first in sort order wins. Each row is judged alone.
+    knows no language. Of tied languages the first in sort order wins. Each row is judged alone,
+    whatever its id and length. Input columns with the two names are replaced, and all others pass through.
     """
     return with_fields(docs, per_text(network.predict, "lang_pred string, lang_score double", "text"))
 

@@ -23,7 +23,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256, small_sha
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an error.
     Every row gets a place of its own, also if it is repeated or its id is null, and an empty table
     gives an empty result. Rounding wastes at most about one in `n_groups` sequences. Pieces of up to
-    `small_share` of the capacity are not rounded but fill the gaps.
+    `small_share` of the capacity are not rounded but fill the gaps. Input columns with the two names
+    are replaced, and all others pass through.
     """
     rows = stage(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
     counts = dict(collect_at_most(rows.groupBy("length").count(), capacity, "different piece lengths"))

@@ -113,7 +113,8 @@ def masked(text: str) -> str:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add `pii_spans`: each `Span` of the whole `text`, in the order of `KINDS` and then of their starts.
 
-    A null or empty text has none. Spans of different kinds may overlap. Each row is judged alone.
+    A null or empty text has none. Spans of different kinds may overlap. Each row is judged alone,
+    whatever its id and length. An input column of that name is replaced, and all others pass through.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

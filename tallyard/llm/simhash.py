@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits. Null and empty texts have the
     fingerprint 0 and link like any other. Every input row gives a row, repeated or not. A null id
-    names a group only if the group has no other. `max_bucket` changes the plan, not the result.
+    names a group only if the group has no other. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives an empty result. `max_bucket` changes the plan, not the result.
     """
     groups = _grouped(docs, shingle_words, max_distance, max_bucket)
     return groups.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -73,7 +74,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_bucket: int = 1024
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of the least id."""
+    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: that of the least id.
+
+    Rows with the same id are ordered by a hash of their content, and one with a null id comes last.
+    """
 
     def identity(doc_id: Column, version: Column) -> Column:
         return F.concat_ws(":", doc_id, version).alias("identity")
