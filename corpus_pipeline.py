@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables.
-It works on all that the stage before it kept. All but the last return the columns of `documents`.
+It works on all that the stage before it kept. All but the last return the columns of `documents`,
+and any further ones unchanged. Every stage reads whole texts and takes empty tables and nulls in any column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share 10 consecutive words with a benchmark item."""
+    """Drop the documents that share 10 consecutive words with a benchmark item. Null texts stay."""
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
@@ -40,7 +41,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a training sequence. A null text is just an end id."""
     return packing_manifest(spread(docs))
 
 
