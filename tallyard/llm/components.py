@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node",
             F.coalesce("grandparent", "parent").alias("parent"),
         )
-        links = stage(handed_on.groupBy("group").applyInArrow(contract_group, EDGES))
+        # Every group that met a hub has sent the same edge for it, and those must not meet in one task.
+        links = stage(handed_on.distinct().groupBy("group").applyInArrow(contract_group, EDGES))
     return links.withColumnRenamed("parent", "root")
 
 
