@@ -1,27 +1,27 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
-import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyard.llm.batches import slices, text_or_empty
-from tallyard.llm.words import byte_classes, cut_at, raw_bytes
+from tallyard.llm.words import cut_at
 
 TOKEN_ID = np.dtype("<u4")
 
-# The most memory that a task's memo of encoded words may take, and its cost per word besides the ids.
-_MEMO_BYTES = 128 * 2**20
-_MEMO_ENTRY_BYTES = 160
-# A byte that ends a character other than white space, and one that starts such a character of two bytes.
-_ENDS_VISIBLE, _STARTS_VISIBLE = 1, 2
-_VISIBLE = byte_classes(rb"[\x21-\x7E]", rb"[\xC3-\xDF]")
+# How a byte-level BPE splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+_LONG_RUN_CHARS = 512
+_LONG_RUN = re.compile(rf"\s{{{_LONG_RUN_CHARS}}}|\S{{{_LONG_RUN_CHARS}}}")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -33,15 +33,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     `ids` holds little-endian unsigned 32-bit numbers. Each row is cut alone, even if its id is null or
     repeated. Only the machine that submits the job needs the file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    by_word = _splits_before_spaces(json.loads(definition.value))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast((definition, _merge_ranks(json.loads(definition))))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = _Encoder(*shared.value)
         for part in slices(batches):
-            encoder = encoder or _Encoder(definition.value, by_word)
-            ids, offsets = encoder.encode(part["text"])
-            yield _cut(part["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
+            encoded = [encoder.encode(text) for text in part["text"].to_pylist()]
+            n_ids = np.array(list(map(len, encoded)))
+            ids = np.insert(np.concatenate(encoded), n_ids.cumsum(), end_id).astype(TOKEN_ID)
+            yield _cut(part["doc_id"], ids, n_ids + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
@@ -63,53 +64,47 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, n_ids: np.ndarray, max_length: int)
     return pa.record_batch(columns)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether a text may be cut between a visible character and a space without changing its ids."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    )
+def _merge_ranks(definition: dict) -> dict | None:
+    """The tokenizer as arguments of `tiktoken`, if it is a plain byte-level BPE with ids in merge order."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    options = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    options += [token[option] for token in added for option in ("lstrip", "rstrip", "single_word")]
+    if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(options):
+        return None
+
+    # The file writes each visible byte as itself, and the others in order from U+0100 on.
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    bytes_of = {byte: byte for byte in range(256) if byte not in hidden} | dict(enumerate(hidden, 256))
+    tokens = [*map(chr, bytes_of), *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    ids = [model["vocab"].get(token, -1) for token in tokens]
+    if min(ids) < 0 or (np.diff(ids[len(bytes_of) :]) <= 0).any():
+        return None
+    return {
+        "mergeable_ranks": {token.translate(bytes_of).encode("latin-1"): own for token, own in zip(tokens, ids)},
+        "special_tokens": {token["content"]: token["id"] for token in added},
+    }
 
 
 class _Encoder:
-    """Encodes texts word by word where the tokenizer allows it, and each distinct word only once."""
-
-    def __init__(self, definition: str, by_word: bool):
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._memo, self._memo_bytes = {}, 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offset of each text's ids with that of the end."""
-        data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            kind = np.frombuffer(data.translate(_VISIBLE), np.uint8)
-            after_visible = (kind[1:-1] == _ENDS_VISIBLE) | (kind[:-2] == _STARTS_VISIBLE)
-            is_cut[2:-1] = after_visible & (np.frombuffer(data, np.uint8)[2:] == ord(" "))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_at(data, cuts).cast(pa.string()).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, ends = raw_bytes(encoded.take(words.indices))
-        return np.frombuffer(ids, TOKEN_ID), ends[cuts.searchsorted(offsets)] // TOKEN_ID.itemsize
-
-    def _encode_distinct(self, words: np.ndarray) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        if new := [word for word in words if word not in self._memo]:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN_ID.itemsize
-            self._memo.update(zip(new, cut_at(ids, bounds).to_numpy(zero_copy_only=False)))
-            self._memo_bytes += 2 * len(ids) + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+    """Gives the ids that `tokenizers` does, but with the many times faster `tiktoken` where that is possible."""
+
+    def __init__(self, definition: str, ranks: dict | None):
+        self._definition, self._ranks = definition, ranks
+
+    def encode(self, text: str) -> np.ndarray:
+        # One very long word or run of white space would be slow or fatal for `tiktoken`.
+        if self._ranks and not any(_LONG_RUN.match(text, at) for at in range(0, len(text), _LONG_RUN_CHARS)):
+            return self._ranked.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("from-file", pat_str=_BYTE_LEVEL_SPLIT, **self._ranks)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer

@@ -80,6 +80,8 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name):
     draw = random.Random(0)
     parts = [" ", " ", "  ", "\n", " ", " ", "a", "é", "ß", "'s", "7", "!", "中", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500))]
+    decoded = Tokenizer.from_file(tokenizer_file(name)).decode_batch([[i] for i in range(49_000)])
+    texts += ["\n".join(decoded), "".join(draw.sample(decoded, 9000))]
     rows = [*enumerate(texts), (3, "x"), (None, "no id"), (-1, " a" * 63), (-2, " a" * 64)]
     pieces = token_pieces(documents(spark, rows), tokenizer_file(name), 64, end_id=2)
     assert_same_rows(pieces, plain_pieces(rows, tokenizer_file(name), 64))
