@@ -45,9 +45,12 @@ class _Search:
         records = np.empty(len(keys), self.record)
         records["key"], records["place"], records["doc"] = keys, places, docs
         yield self._packed(records[docs == least], routes[docs == least], settled=False)
-        found = records[self.matches(docs, least, greatest)]
+        yield self._settled(records[self.matches(docs, least, greatest)])
+
+    def _settled(self, found: np.ndarray) -> pa.RecordBatch:
+        """Matching occurrences need their key no more, and go to a bucket chosen by their document."""
         found["key"] = 0
-        yield self._packed(found, mix(found["doc"].astype(np.uint64)), settled=True)
+        return self._packed(found, mix(found["doc"].astype(np.uint64)), settled=True)
 
     def _packed(self, records: np.ndarray, routes: np.ndarray, settled: bool) -> pa.RecordBatch:
         buckets = (routes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
@@ -62,20 +65,22 @@ class _Search:
         """For each document with matching occurrences, their places as the array `name`."""
 
         def match(bucket: pa.Table) -> pa.Table:
-            found, asked = (
-                np.frombuffer(raw_bytes(bucket["records"].filter(rows).combine_chunks())[0], self.record)
-                for rows in (bucket["settled"], pc.invert(bucket["settled"]))
-            )
+            asked = self._unpacked(bucket.filter(pc.invert(bucket["settled"])))
             is_match = self.matches(asked["doc"], *_range_by_key(asked["key"], asked["doc"]))
-            found = np.concatenate([found, asked[is_match]])
+            found = np.concatenate([self._unpacked(bucket.filter(bucket["settled"])), asked[is_match]])
+            return pa.table(self._settled(found))
+
+        def gather(bucket: pa.Table) -> pa.Table:
+            found = self._unpacked(bucket)
             docs, owners = np.unique(found["doc"], return_inverse=True)
             places = to_lists(owners, pa.array(found["place"].astype(np.int64)), len(docs))
-            return pa.table({"doc_id": docs, "places": places})
+            return pa.table({"doc_id": docs, name: places})
+
+        matched = dealt.groupBy("bucket").applyInArrow(match, _PACKED)
+        return matched.groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} array<long>")
 
-        matched = dealt.groupBy("bucket").applyInArrow(match, "doc_id long, places array<long>")
-        # A document's rows come from different tasks, so there is nothing to combine before the shuffle.
-        by_document = matched.repartition("doc_id").groupBy("doc_id")
-        return by_document.agg(F.flatten(F.collect_list("places")).alias(name))
+    def _unpacked(self, rows: pa.Table) -> np.ndarray:
+        return np.frombuffer(raw_bytes(rows["records"].combine_chunks())[0], self.record)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int | None = None) -> DataFrame:
@@ -122,7 +127,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
             rows = words.owners()[at]
             places = (part["version"].to_numpy()[rows] << _POSITION_BITS) + at - words.firsts[rows]
             hashes = _window_hashes(words.hashes(), at, min_words)
-            yield from repeated.deal(*hashes, part["doc_id"].to_numpy()[rows], places)
+            yield from repeated.deal(*hashes, part["doc_id"].take(rows).to_numpy(), places)
 
     def cut(texts: pa.Array, versions: pa.Array, windows: pa.Array) -> pa.Array:
         words = Words.split(texts)
