@@ -27,7 +27,9 @@ from tallyard.runtime import shuffle_width
 # One bucket, which a task holds in memory, gets the anchors of this much text.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TEXT_BYTES_PER_DEAL = 2 * 2**20
-_PACKED = "bucket long, settled boolean, records binary"
+# Records are open occurrences or, where there are `gaps`, runs of matches with their length as the key.
+_PACKED = "bucket long, records binary, gaps binary"
+_GAP = np.dtype("<u2")
 _POSITION_BITS = 32
 
 
@@ -39,48 +41,61 @@ class _Search:
     matches: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     n_buckets: int
 
-    def deal(self, keys, routes, docs, places) -> Iterator[pa.RecordBatch]:
+    def deal(
+        self, keys: np.ndarray, routes: np.ndarray, docs: np.ndarray, places: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         """Pack occurrences by bucket. Only those of a key's least document go to the key's bucket."""
         least, greatest = _range_by_key(keys, docs)
-        records = np.empty(len(keys), self.record)
-        records["key"], records["place"], records["doc"] = keys, places, docs
-        yield self._packed(records[docs == least], routes[docs == least], settled=False)
-        yield self._settled(records[self.matches(docs, least, greatest)])
-
-    def _settled(self, found: np.ndarray) -> pa.RecordBatch:
-        """Matching occurrences need their key no more, and go to a bucket chosen by their document."""
-        found["key"] = 0
-        return self._packed(found, mix(found["doc"].astype(np.uint64)), settled=True)
+        is_match, asked = self.matches(docs, least, greatest), np.flatnonzero(docs == least)
+        yield self._packed_matches(docs[is_match], places[is_match])
 
-    def _packed(self, records: np.ndarray, routes: np.ndarray, settled: bool) -> pa.RecordBatch:
-        buckets = (routes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        buckets = self._buckets(routes[asked])
         order = buckets.argsort(kind="stable")
-        buckets = buckets[order].astype(np.int64)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        packed = cut_at(records.take(order).tobytes(), np.append(firsts, len(order)) * records.itemsize)
-        columns = {"bucket": buckets[firsts], "settled": np.full(len(firsts), settled), "records": packed}
-        return pa.record_batch(columns)
+        asked, bounds = asked[order], _run_bounds(buckets[order])
+        records = self._records(keys[asked], places[asked], docs[asked], bounds)
+        yield _packed_rows(buckets[order[bounds[:-1]]], records, pa.nulls(len(records), pa.binary()))
 
     def places_by_document(self, dealt: DataFrame, name: str) -> DataFrame:
         """For each document with matching occurrences, their places as the array `name`."""
 
         def match(bucket: pa.Table) -> pa.Table:
-            asked = self._unpacked(bucket.filter(pc.invert(bucket["settled"])))
-            is_match = self.matches(asked["doc"], *_range_by_key(asked["key"], asked["doc"]))
-            found = np.concatenate([self._unpacked(bucket.filter(bucket["settled"])), asked[is_match]])
-            return pa.table(self._settled(found))
+            asked = _joined(bucket["records"].filter(bucket["gaps"].is_null()), self.record)
+            found = asked[self.matches(asked["doc"], *_range_by_key(asked["key"], asked["doc"]))]
+            docs, places = self._unpacked_matches(bucket.drop_null())
+            return pa.table(self._packed_matches(np.append(docs, found["doc"]), np.append(places, found["place"])))
 
         def gather(bucket: pa.Table) -> pa.Table:
-            found = self._unpacked(bucket)
-            docs, owners = np.unique(found["doc"], return_inverse=True)
-            places = to_lists(owners, pa.array(found["place"].astype(np.int64)), len(docs))
-            return pa.table({"doc_id": docs, name: places})
+            docs, places = self._unpacked_matches(bucket)
+            docs, owners = np.unique(docs, return_inverse=True)
+            return pa.table({"doc_id": docs, name: to_lists(owners, pa.array(places), len(docs))})
 
         matched = dealt.groupBy("bucket").applyInArrow(match, _PACKED)
         return matched.groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} array<long>")
 
-    def _unpacked(self, rows: pa.Table) -> np.ndarray:
-        return np.frombuffer(raw_bytes(rows["records"].combine_chunks())[0], self.record)
+    def _packed_matches(self, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        """Matches go to a bucket chosen by their document, as a first place and the gaps to the next ones."""
+        buckets = self._buckets(mix(docs.astype(np.uint64)))
+        order = np.lexsort((places, docs, buckets))
+        buckets, docs, places = buckets[order], docs[order], places[order]
+        gaps = np.diff(places, prepend=0).astype(np.uint64)
+        runs = np.union1d(_run_bounds(docs), np.flatnonzero(gaps > np.iinfo(_GAP).max))
+        gaps[runs[:-1]], bounds = 0, _run_bounds(buckets)
+        records = self._records(np.diff(runs), places[runs[:-1]], docs[runs[:-1]], runs.searchsorted(bounds))
+        return _packed_rows(buckets[bounds[:-1]], records, cut_at(gaps.astype(_GAP).tobytes(), bounds * _GAP.itemsize))
+
+    def _unpacked_matches(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        runs, steps = _joined(rows["records"], self.record), _joined(rows["gaps"], _GAP).cumsum(dtype=np.int64)
+        lengths = runs["key"].astype(np.int64)
+        return runs["doc"].repeat(lengths), (runs["place"] - steps[lengths.cumsum() - lengths]).repeat(lengths) + steps
+
+    def _buckets(self, routes: np.ndarray) -> np.ndarray:
+        # NumPy sorts narrow integers much faster.
+        return (routes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+
+    def _records(self, keys: np.ndarray, places: np.ndarray, docs: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        records = np.empty(len(keys), self.record)
+        records["key"], records["place"], records["doc"] = keys, places, docs
+        return cut_at(records.tobytes(), bounds * self.record.itemsize)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int | None = None) -> DataFrame:
@@ -92,7 +107,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
     shorter anchors, and the same result.
 
     A null text counts as empty. A row with a null id neither loses words nor takes any from others.
-    Rows with the same id take nothing from each other, and each gets its own result.
+    Rows with the same id take nothing from each other, and each gets its own result. Texts of any
+    length are read whole. Input columns with the two added names are replaced, and all others pass through.
     """
     period = period or (min_words + 1) // 2
     if not 1 <= period <= min_words:
@@ -102,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
 
     doc_id, text = F.col("doc_id").cast("long"), text_or_empty("text")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(2 * shuffle_width(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_buckets = max(shuffle_width(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
     # A false match of anchors only costs an extension, so their keys can be short. The place of a
     # window includes a hash of its text, which tells apart rows with the same id.
     shared = _Search(_record("u4", "i4"), lambda doc, least, greatest: least < greatest, n_buckets)
@@ -166,6 +182,21 @@ def _record(key: str, place: str) -> np.dtype:
     return np.dtype([("key", f"<{key}"), ("place", f"<{place}"), ("doc", "<i8")])
 
 
+def _packed_rows(buckets: np.ndarray, records: pa.Array, gaps: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": buckets.astype(np.int64), "records": records, "gaps": gaps})
+
+
+def _joined(binaries: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(raw_bytes(binaries.combine_chunks())[0], dtype)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def _window_hashes(word_hashes: np.ndarray, at: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit hashes of the `n_words` words from each of `at`."""
     weights = mix(np.arange(1, 2 * n_words + 1, dtype=np.uint64)).reshape(n_words, 2, 1) | 1
