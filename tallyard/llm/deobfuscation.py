@@ -86,10 +86,17 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Names of digits and a leading `plus`, but only in a run of three or more numbers."""
+    """Names of digits and a leading `plus`, but only in a run of three or more numbers.
+
+    A single name just before or after the numerals is an ordinary word, such as the article `un`.
+    """
     for run in _NUMBER_RUN.finditer(text):
-        for match in _SPELLED.finditer(text, *run.span()):
-            yield *match.span(), _DIGITS.get(match[1].lower(), match[1]) if match[1] else "+"
+        names = list(_SPELLED.finditer(text, *run.span()))
+        for match in names:
+            if not match[1]:
+                yield *match.span(), "+"
+            elif len(names) > 1 or run.start() < match.start() < match.end() < run.end():
+                yield *match.span(), _DIGITS.get(match[1].lower(), match[1])
 
 
 def bare_at(text: str) -> Iterator[Edit]:

@@ -93,6 +93,7 @@ def test_prose_is_left_alone(text):
 def test_neighbouring_and_overlapping_finds_are_all_masked():
     assert masked("4111111111111111 4111111111111111, +1 (555) 555-0100 192.0.2.170") == "<CARD> <CARD>, <PHONE> <IP>"
     assert masked("look at jo.7@example.org or x192.0.2.1y@example.org") == "look at <EMAIL> or <EMAIL>"
+    assert masked("au +1 (555) 555-0100 un jour") == "au <PHONE> un jour"
 
 
 @pytest.mark.parametrize("unit", "a|1|1 |1.|a@|+1 |one |a at |a.|а|a dot |a at a dot ".split("|"))
