@@ -56,7 +56,9 @@ def _main_text(outline: Outline, template: dict | None) -> str:
         blocks = [block for block, keep in zip(blocks, is_open) if keep]
 
     article = _article_element(outline, blocks, template)
-    inside, around = (_within(outline, {element.role}) for element in (article, article.parent or article))
+    # An article may be printed in several like boxes, but another `article` element is another article.
+    parts = {article} if article.tag == "article" else _with_roles(outline, {article.role})
+    inside, around = _within(outline, parts), _within(outline, {article.parent or article})
     # The headline often stands just outside the element with the paragraphs.
     return "\n".join(
         text for element, text, _ in blocks if element in inside or (element.tag == "h1" and element in around)
@@ -119,7 +121,8 @@ def _article_element(outline: Outline, blocks: list[Block], template: dict) -> E
 
     A slot weighs its text on this page plus its mean over the host, so a short article still wins.
     """
-    usual, records = dict(zip(template["slots"], template["slot_chars"])), _within(outline, set(template["records"]))
+    usual = dict(zip(template["slots"], template["slot_chars"]))
+    records = _within(outline, _with_roles(outline, set(template["records"])))
     weights = [
         (element, (len(text) - links + usual.pop(element.role, 0)) * (RECORD_WEIGHT if element in records else 1))
         for element, text, links in blocks
@@ -153,10 +156,14 @@ def _subtree_sums(outline: Outline, amounts: list[tuple[Element, float]]) -> Cou
     return sums
 
 
-def _within(outline: Outline, roles: set[int]) -> set[Element]:
-    """The elements that have one of these roles, and all their descendants."""
-    found = set()
+def _with_roles(outline: Outline, roles: set[int]) -> set[Element]:
+    return {element for element in outline.elements if element.role in roles}
+
+
+def _within(outline: Outline, tops: set[Element]) -> set[Element]:
+    """These elements and all their descendants."""
+    found = set(tops)
     for element in outline.elements:
-        if element.role in roles or element.parent in found:
+        if element.parent in found:
             found.add(element)
     return found

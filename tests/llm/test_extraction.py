@@ -70,6 +70,8 @@ SITES = {
         ("<nav>Only a menu</nav>", []),
         ("just\n text &amp; <b>bo</b>ld&#33; 1 < 2", ["just text & bold! 1 < 2"]),
         (f"<article class=has-ads><h1>A</h1><h2><a id=b>B</a></h2></article><aside>{prose(1, 50)}", ["A", "B"]),
+        ("<article><h1>This</h1><p>story</article><article><h2>Another</h2><p>one</article>", ["This", "story"]),
+        ("<div class=part1><p>The long first part</div><div class=part2><p>More", ["The long first part", "More"]),
         ("<div>" * 20_000 + "deep</p></span>", ["deep"]),
         ("<p>line " * 20_000 + "<a href=", ["line"] * 20_000),
     ],
