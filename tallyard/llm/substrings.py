@@ -15,21 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.arrays import to_lists
 from tallyard.llm.batches import per_text, scratch_name, slices, struct_of, text_or_empty, with_fields
+from tallyard.llm.postings import decode_postings, encode_postings
 from tallyard.llm.words import Words, covered, cut_at, mix, raw_bytes
 from tallyard.runtime import shuffle_width
 
 # One bucket, which a task holds in memory, gets the anchors of this much text.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TEXT_BYTES_PER_DEAL = 2 * 2**20
-# Records are open occurrences or, where there are `gaps`, runs of matches with their length as the key.
-_PACKED = "bucket long, records binary, gaps binary"
-_GAP = np.dtype("<u2")
+# Occurrences that come with their `keys` are still to be compared. Those without are known to match.
+_PACKED = "bucket long, postings binary, keys binary"
 _POSITION_BITS = 32
 
 
@@ -37,7 +35,7 @@ _POSITION_BITS = 32
 class _Search:
     """Finds the occurrences of hashed windows for which `matches(doc, least_doc, greatest_doc)`."""
 
-    record: np.dtype
+    key_type: np.dtype
     matches: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     n_buckets: int
 
@@ -51,52 +49,40 @@ class _Search:
 
         buckets = self._buckets(routes[asked])
         order = buckets.argsort(kind="stable")
-        asked, bounds = asked[order], _run_bounds(buckets[order])
-        records = self._records(keys[asked], places[asked], docs[asked], bounds)
-        yield _packed_rows(buckets[order[bounds[:-1]]], records, pa.nulls(len(records), pa.binary()))
+        asked = asked[order]
+        yield _packed(buckets[order], docs[asked], places[asked], keys[asked].astype(self.key_type))
 
     def places_by_document(self, dealt: DataFrame, name: str) -> DataFrame:
-        """For each document with matching occurrences, their places as the array `name`."""
+        """For each document with matching occurrences, their postings as the column `name`."""
 
         def match(bucket: pa.Table) -> pa.Table:
-            asked = _joined(bucket["records"].filter(bucket["gaps"].is_null()), self.record)
-            found = asked[self.matches(asked["doc"], *_range_by_key(asked["key"], asked["doc"]))]
-            docs, places = self._unpacked_matches(bucket.drop_null())
-            return pa.table(self._packed_matches(np.append(docs, found["doc"]), np.append(places, found["place"])))
+            asked, known = bucket.drop_null(), bucket.filter(bucket["keys"].is_null())
+            keys = np.frombuffer(raw_bytes(asked["keys"].combine_chunks())[0], self.key_type)
+            _, docs, places = decode_postings(asked["postings"].combine_chunks())
+            is_match = self.matches(docs, *_range_by_key(keys, docs))
+            _, known_docs, known_places = decode_postings(known["postings"].combine_chunks())
+            matches = np.append(known_docs, docs[is_match]), np.append(known_places, places[is_match])
+            return pa.table(self._packed_matches(*matches))
 
         def gather(bucket: pa.Table) -> pa.Table:
-            docs, places = self._unpacked_matches(bucket)
-            docs, owners = np.unique(docs, return_inverse=True)
-            return pa.table({"doc_id": docs, name: to_lists(owners, pa.array(places), len(docs))})
+            _, docs, places = decode_postings(bucket["postings"].combine_chunks())
+            order = np.lexsort((places, docs))
+            docs, bounds = docs[order], _run_bounds(docs[order])
+            return pa.table({"doc_id": docs[bounds[:-1]], name: encode_postings(docs, places[order], bounds)})
 
         matched = dealt.groupBy("bucket").applyInArrow(match, _PACKED)
-        return matched.groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} array<long>")
+        return matched.groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} binary")
 
     def _packed_matches(self, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        """Matches go to a bucket chosen by their document, as a first place and the gaps to the next ones."""
+        """Matches go to a bucket chosen by their document, in the order that leaves the least gaps."""
         buckets = self._buckets(mix(docs.astype(np.uint64)))
         order = np.lexsort((places, docs, buckets))
-        buckets, docs, places = buckets[order], docs[order], places[order]
-        gaps = np.diff(places, prepend=0).astype(np.uint64)
-        runs = np.union1d(_run_bounds(docs), np.flatnonzero(gaps > np.iinfo(_GAP).max))
-        gaps[runs[:-1]], bounds = 0, _run_bounds(buckets)
-        records = self._records(np.diff(runs), places[runs[:-1]], docs[runs[:-1]], runs.searchsorted(bounds))
-        return _packed_rows(buckets[bounds[:-1]], records, cut_at(gaps.astype(_GAP).tobytes(), bounds * _GAP.itemsize))
-
-    def _unpacked_matches(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        runs, steps = _joined(rows["records"], self.record), _joined(rows["gaps"], _GAP).cumsum(dtype=np.int64)
-        lengths = runs["key"].astype(np.int64)
-        return runs["doc"].repeat(lengths), (runs["place"] - steps[lengths.cumsum() - lengths]).repeat(lengths) + steps
+        return _packed(buckets[order], docs[order], places[order])
 
     def _buckets(self, routes: np.ndarray) -> np.ndarray:
         # NumPy sorts narrow integers much faster.
         return (routes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
 
-    def _records(self, keys: np.ndarray, places: np.ndarray, docs: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        records = np.empty(len(keys), self.record)
-        records["key"], records["place"], records["doc"] = keys, places, docs
-        return cut_at(records.tobytes(), bounds * self.record.itemsize)
-
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int | None = None) -> DataFrame:
     """Cut from each text the windows of `min_words` words that a document with a smaller id also has.
@@ -121,8 +107,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
     n_buckets = max(shuffle_width(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
     # A false match of anchors only costs an extension, so their keys can be short. The place of a
     # window includes a hash of its text, which tells apart rows with the same id.
-    shared = _Search(_record("u4", "i4"), lambda doc, least, greatest: least < greatest, n_buckets)
-    repeated = _Search(_record("u8", "i8"), lambda doc, least, greatest: least < doc, n_buckets)
+    shared = _Search(np.dtype("<u4"), lambda doc, least, greatest: least < greatest, n_buckets)
+    repeated = _Search(np.dtype("<u8"), lambda doc, least, greatest: least < doc, n_buckets)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, n_bytes=_TEXT_BYTES_PER_DEAL):
@@ -136,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
     def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, n_bytes=_TEXT_BYTES_PER_DEAL):
             words = Words.split(part["text"])
-            rows, positions = _flatten(part["anchors"])
+            rows, _, positions = decode_postings(part["anchors"])
             anchor = (words.firsts[rows] + positions)[positions < words.counts[rows]]
             reached = covered(np.maximum(anchor - period + 1, 0), anchor + 1, len(words))
             at = np.flatnonzero(reached & (words.remaining() >= min_words))
@@ -147,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
 
     def cut(texts: pa.Array, versions: pa.Array, windows: pa.Array) -> pa.Array:
         words = Words.split(texts)
-        rows, places = _flatten(windows)
+        rows, _, places = decode_postings(windows)
         version, positions = np.divmod(places, 2**_POSITION_BITS)
         at = (words.firsts[rows] + positions)[version == versions.to_numpy()[rows]]
         return _without(words, covered(at, at + min_words, len(words)))
@@ -178,16 +164,14 @@ def difference_cover(period: int) -> list[int]:
     return sorted(cover)
 
 
-def _record(key: str, place: str) -> np.dtype:
-    return np.dtype([("key", f"<{key}"), ("place", f"<{place}"), ("doc", "<i8")])
-
-
-def _packed_rows(buckets: np.ndarray, records: pa.Array, gaps: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": buckets.astype(np.int64), "records": records, "gaps": gaps})
-
-
-def _joined(binaries: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(raw_bytes(binaries.combine_chunks())[0], dtype)
+def _packed(
+    buckets: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One `_PACKED` row for each run of occurrences with the same bucket."""
+    bounds = _run_bounds(buckets)
+    postings = encode_postings(docs, places, bounds)
+    keys = pa.nulls(len(postings), pa.binary()) if keys is None else cut_at(keys.tobytes(), bounds * keys.itemsize)
+    return pa.record_batch({"bucket": buckets[bounds[:-1]].astype(np.int64), "postings": postings, "keys": keys})
 
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:
@@ -221,12 +205,6 @@ def _range_by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     return least, greatest
 
 
-def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of each item of some lists, which may be null."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.arange(len(lists)).repeat(lengths), lists.flatten().to_numpy()
-
-
 def _without(words: Words, removed: np.ndarray) -> pa.StructArray:
     """The texts without each run of removed words, and the counts of all and of removed words."""
     first, last = words.runs(removed)
