@@ -84,6 +84,7 @@ def _wrappers(outline: Outline) -> set[Element]:
     """The elements that are no furniture, whatever they are called, because the article is in them.
 
     They hold the page's `main`, an `article` with a headline, or a headline and most of the page's text.
+    A form or a box around all of the page's text needs only a heading of any rank.
     """
     chars = _subtree_sums(outline, [(block.element, len(block.text)) for block in outline.blocks])
     headlines = _subtree_sums(outline, [(element, 1) for element in outline.elements if element.tag == "h1"])
@@ -91,6 +92,9 @@ def _wrappers(outline: Outline) -> set[Element]:
     landmarks = [element for element in outline.elements if element.tag == "main"][:1]
     landmarks += [element for element in titled if element.tag == "article"][:1]
     landmarks += [element for element in titled if 2 * chars[element] > chars[outline.elements[0]]]
+    headings = _subtree_sums(outline, [(element, 1) for element in outline.elements if element.tag in HEADING_TAGS])
+    shown = sum(len(block.text) for block in outline.blocks if block.element.tag != "title")
+    landmarks += [element for element in +headings if element.tag in ("form", "div") and chars[element] == shown]
     return set(+_subtree_sums(outline, [(element, 1) for element in landmarks if element.tag != "header"]))
 
 

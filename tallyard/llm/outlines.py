@@ -33,6 +33,8 @@ _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td",
 _ENDED_BY["tr"] = ("td", "th", "tr")
 _IGNORED_TAGS = frozenset(("html", "head", "body"))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as `has-sidebar` or `tag-social` describes an element, but does not say what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:(?:category|tag|topic)|(?:[a-z]+[-_]+)?(?:has|with|without|no))[-_A-Z]\S*")
 _HIDDEN = re.compile(r"hidden=|aria-hidden=true|style=.*(?:display|visibility)\s*:\s*(?:none|hidden)")
 
 
@@ -70,6 +72,10 @@ def _read_tag(markup: str) -> tuple[str | None, str | None, str, frozenset[str]]
     """The tags that it opens and closes, the element's name without numbers, and its signs of furniture."""
     start, attributes, end, _ = read_markup(markup)
     values = dict(pair.split("=", 1) for pair in reversed(attributes))
+    values["class"] = _DESCRIPTION.sub("", values.get("class", ""))
+    # The id of a heading repeats its words, as in `related-work`.
+    if start in HEADING_TAGS:
+        values.pop("id", None)
     names = [" ".join(_NAME_WORD.findall(values.get(key, ""))).lower() for key in ("class", "id", "role")]
     signs = FURNITURE_WORDS.intersection(" ".join(names).split()) | (FURNITURE_TAGS & {start})
     if any(map(_HIDDEN.match, attributes)):

@@ -56,7 +56,21 @@ def laid_out_by_table(seed, lines):
     return f"<table><tr><td><a href=/>Start</a><br>{prose(-seed, 5)}<td>{'<br>'.join(lines)}<tr><td>Imprint</table>"
 
 
+def described(seed, lines):
+    """The classes tell the article's topics, and it has no `h1`."""
+    return f"""<div class="content-with-sidebar"><article class="post category-social tag-{prose(seed, 1)}">
+        <h2 id="related-work">{lines[0]}</h2><p>{"<p>".join(lines[1:])}</article>
+        <div class="sidebar no-print"><p>{prose(7000 + seed, 300)}</div></div><footer>Imprint</footer>"""
+
+
+def within_a_form(seed, lines):
+    return f"""<title>Site</title><form><div class="story"><h2>{lines[0]}</h2><p>{"<p>".join(lines[1:])}</div>
+        <div class="comments"><h2>Replies</h2><p>{prose(9000 + seed, 300)}</div></form>"""
+
+
 SITES = {
+    "described": [(described(seed, article(seed)), article(seed)) for seed in range(1, 6)],
+    "form": [(within_a_form(seed, article(seed)), article(seed)) for seed in range(1, 6)],
     "boxes": [(unnamed_boxes(seed, lines := article(seed, 2 if seed == 5 else 40)), lines) for seed in range(2, 14)],
     "declared": [(declared(seed, article(seed)), article(seed)) for seed in range(1, 7)],
     "offers": [(rotating_offers(seed, article(seed)), article(seed)) for seed in range(1, 13)],
@@ -68,6 +82,7 @@ SITES = {
         (None, []),
         ("", []),
         ("<nav>Only a menu</nav>", []),
+        ("<form><p>Only a form</form>", []),
         ("just\n text &amp; <b>bo</b>ld&#33; 1 < 2", ["just text & bold! 1 < 2"]),
         (f"<article class=has-ads><h1>A</h1><h2><a id=b>B</a></h2></article><aside>{prose(1, 50)}", ["A", "B"]),
         ("<article><h1>This</h1><p>story</article><article><h2>Another</h2><p>one</article>", ["This", "story"]),
