@@ -1,9 +1,11 @@
 """Transducers that undo disguises in a text and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters and some signs, over the ASCII characters that they look like.
 HOMOGLYPHS = dict(
@@ -13,6 +15,8 @@ HOMOGLYPHS = dict(
         strict=True,
     )
 )
+# Letters that pass for digits within a number.
+DIGIT_HOMOGLYPHS = str.maketrans("OolI", "0011")
 # The digits from 0 to 9 in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -20,14 +24,27 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 _NAMES = "|".join(_DIGITS)
+# The at sign and the dot in those languages but English.
+_FOREIGN_AT = "arobase|arroba"
+_FOREIGN_DOT = "punkt|point|punto"
 
 _NUMBER = rf"(?:{_NAMES}|[0-9]++)\b"
 _NUMBER_RUN = re.compile(rf"\b(?:plus +)?{_NUMBER}(?:(?: dot |[ ().,-]{{1,3}}){_NUMBER}){{2,}}+", re.IGNORECASE)
 _SPELLED = re.compile(rf"\b(?:plus +|({_NAMES})\b(?:,? ?-?(?=(?:{_NAMES}|[0-9])\b))?)", re.IGNORECASE)
-_BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?|_(?:(at)|dot)_", re.IGNORECASE)
-_SPACED = re.compile(r"(?<=\w)(?: (?:dot|\.) | (@) )(?=\w)", re.IGNORECASE)
+_REPEATED = re.compile(rf"\b(?:double|(triple))(?= ({_NAMES}|[0-9])\b)", re.IGNORECASE)
+_LIKE_A_NUMBER = re.compile(r"\b(?=[OolI]*+[0-9])[0-9]*+[OolI][0-9OolI]*+\b")
+_ESCAPE = re.compile(r"&(?:#[0-9]{2,5}|#[xX][0-9A-Fa-f]{2,4}|commat|period|plus);|%(?:40|2[BbEe])")
+_BRACKETED = re.compile(
+    rf" ?[\[({{<] ?(?:(at|@|{_FOREIGN_AT})|dot|\.|{_FOREIGN_DOT}) ?[\])}}>] ?|_(?:(at)|dot)_| -(?:(at)|dot)- ",
+    re.IGNORECASE,
+)
+_BRACKETED_PLUS = re.compile(r"[\[({<] ?(?:plus|\+) ?[\])}>] ?", re.IGNORECASE)
+_SPREAD_OUT = re.compile(r"(?<!\S)\w(?: [\w.@+-](?!\w)){5,}+")
+_DICTATED = re.compile(rf"(?<![\w.-])[\w.-]++(?: (?:{_FOREIGN_AT}|{_FOREIGN_DOT}) [\w.-]++)++", re.IGNORECASE)
+_DICTATED_SIGN = re.compile(rf" (?:({_FOREIGN_AT})|{_FOREIGN_DOT}) ", re.IGNORECASE)
+_SPACED = re.compile(r"(?<=\w)(?: (?:dot|\.) | ?(@) )(?=\w)", re.IGNORECASE)
 _BARE_AT = re.compile(
     r"(?<![\w.%+@-])([\w.%+-]++)( at )(?=([a-z0-9-]++(?:(?:\.| dot )[a-z0-9-]++)++)(?!@))", re.IGNORECASE
 )
@@ -37,7 +54,8 @@ _UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
 
 # Every text with a digit or an at sign, and every text in which a transducer can make one, matches this.
 MAY_HOLD_IDENTIFIER = (
-    rf"[0-9@]|{_UNUSUAL.pattern}|(?i:dot|[\[({{<_] ?at| at [a-z-]+\W*\.\W*?[\])}}>]| at [a-z-]+\.[a-z-]"
+    rf"[0-9@]|{_UNUSUAL.pattern}|(?i:dot|[\[({{<_-] ?at| at [a-z-]+\W*\.\W*?[\])}}>]| at [a-z-]+\.[a-z-]"
+    rf"|{_FOREIGN_AT}|[\[({{<] ?(?:{_FOREIGN_DOT})|(?:double|triple) (?:{_NAMES})"
     rf"|(?:{_NAMES})\W+(?:{_NAMES})\W+(?:{_NAMES}))"
 )
 
@@ -68,6 +86,11 @@ class Rewriting:
         return source_end + at - edit_end, source_end + at - edit_end + 1
 
 
+def escaped_characters(text: str) -> Iterator[Edit]:
+    """Character references such as `&#64;`, and the signs of an address as a url escapes them."""
+    return ((*match.span(), html.unescape(unquote(match[0]))) for match in _ESCAPE.finditer(text))
+
+
 def plain_characters(text: str) -> Iterator[Edit]:
     """Look-alike letters, full-width and other styled forms and foreign digits; invisible signs go."""
     for match in _UNUSUAL.finditer(text):
@@ -85,6 +108,36 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
     return ((*match.span(), "@" if match.lastindex else ".") for match in _BRACKETED.finditer(text))
 
 
+def bracketed_plus(text: str) -> Iterator[Edit]:
+    """`(plus)` and `[+]` become the plain word, which `spelled_digits` reads if a number follows."""
+    return ((*match.span(), "plus ") for match in _BRACKETED_PLUS.finditer(text))
+
+
+def spread_out_addresses(text: str) -> Iterator[Edit]:
+    """The spaces in `j o @ e x a m p l e . o r g`."""
+    for match in _SPREAD_OUT.finditer(text):
+        if "@" in match[0]:
+            yield from ((space, space + 1, "") for space in range(match.start() + 1, match.end(), 2))
+
+
+def dictated_signs(text: str) -> Iterator[Edit]:
+    """`jo arroba example punto org`. Without such an at sign, `point` and `punto` are ordinary words."""
+    for chain in _DICTATED.finditer(text):
+        signs = list(_DICTATED_SIGN.finditer(text, *chain.span()))
+        if any(sign[1] for sign in signs):
+            yield from ((*sign.span(), "@" if sign[1] else ".") for sign in signs)
+
+
+def lettered_digits(text: str) -> Iterator[Edit]:
+    """`O1OO` and `4lll`: words of digits and of letters that look like digits."""
+    return ((*match.span(), match[0].translate(DIGIT_HOMOGLYPHS)) for match in _LIKE_A_NUMBER.finditer(text))
+
+
+def repeated_digits(text: str) -> Iterator[Edit]:
+    """`double five` and `triple 0`."""
+    return ((*match.span(), f"{match[2]} {match[2]}" if match[1] else match[2]) for match in _REPEATED.finditer(text))
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """Names of digits and a leading `plus`, but only in a run of three or more numbers.
 
@@ -108,11 +161,23 @@ def bare_at(text: str) -> Iterator[Edit]:
 
 
 def spaced_signs(text: str) -> Iterator[Edit]:
-    """The word `dot`, and a dot or an at sign that stands between spaces."""
+    """The word `dot`, a dot between spaces, and an at sign that a space follows."""
     return ((*match.span(), match[1] or ".") for match in _SPACED.finditer(text))
 
 
-TRANSDUCERS = (plain_characters, bracketed_signs, spelled_digits, bare_at, spaced_signs)
+TRANSDUCERS = (
+    escaped_characters,
+    plain_characters,
+    bracketed_signs,
+    bracketed_plus,
+    spread_out_addresses,
+    dictated_signs,
+    lettered_digits,
+    repeated_digits,
+    spelled_digits,
+    bare_at,
+    spaced_signs,
+)
 
 
 class Deobfuscated:

@@ -65,17 +65,19 @@ def _is_phone(found: str) -> bool:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
-_EMAIL = rf"{_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_ACCENTED_MAILBOX = "[A-Za-zÀ-ÖØ-öø-ÿ0-9._%+-]"
+_DOMAIN = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PLAIN_DETECTORS = (
-    Detector("email", _EMAIL, bool, run=_MAILBOX),
+    Detector("email", f"{_MAILBOX}++@{_DOMAIN}", bool, run=_MAILBOX),
     Detector("ip", r"[0-9]++(?:\.[0-9]++){3}", _is_address, run="[0-9]"),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 # A rebuilt address must end in a name. The last two find a number that another follows after a space.
 REVEALING_DETECTORS = (
-    Detector("email", _EMAIL, lambda found: found[-2:].isalpha(), run=_MAILBOX),
+    Detector("email", f"{_ACCENTED_MAILBOX}++@{_DOMAIN}", lambda found: found[-2:].isalpha(), run=_ACCENTED_MAILBOX),
     *PLAIN_DETECTORS[1:],
+    Detector("card", r"\b[3-6][0-9]{3}([ ./_-]{1,3})[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b", _is_card),
     Detector("card", r"[0-9](?:-?[0-9])++", _is_card),
     Detector("phone", r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?= [0-9])", _is_phone),
 )

@@ -53,6 +53,12 @@ def test_the_quick_pass_never_rules_out_a_text_with_a_find(text):
     assert not personal_spans(text) or pc.match_substring_regex(text, MAY_HOLD_IDENTIFIER).as_py()
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(soup("jo", "a.b", "org", " at ", " -at- ", " arroba ", " punto ", "(punkt)", "(plus)", "triple oh ", "%40"))
+def test_the_quick_pass_knows_dictated_and_escaped_forms(text):
+    assert not personal_spans(text) or pc.match_substring_regex(text, MAY_HOLD_IDENTIFIER).as_py()
+
+
 @pytest.mark.parametrize(
     "kind, disguised",
     [
@@ -62,12 +68,26 @@ def test_the_quick_pass_never_rules_out_a_text_with_a_find(text):
         ("email", "jo.doe at example.org"),
         ("email", "jo @ example . org"),
         ("email", "jо＠ехаm​рlе．оrg"),
+        ("email", "jo -at- example -dot- org"),
+        ("email", "jo@ example.org"),
+        ("email", "j o @ e x a m p l e . o r g"),
+        ("email", "&#106;o&#x40;example&period;org"),
+        ("email", "jo%40example.org"),
+        ("email", "jo point doe arobase example point org"),
+        ("email", "jo arroba example.org"),
+        ("email", "jörg (at) example (punkt) org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "Four " + "one, " * 6 + "one 1111 1111"),
         ("card", "4111–1111–1111–111­1"),
+        ("card", "4111.1111.1111.1111"),
+        ("card", "4111 - 1111 - 1111 - 1111"),
+        ("card", "4lll 1111 1111 111I"),
+        ("phone", "+1 555 555 O1OO"),
+        ("phone", "(plus) 1 555 555 0100"),
+        ("phone", "plus one triple five triple 5 oh one double oh"),
         ("phone", "plus one five five five five five five zero one zero zero"),
         ("phone", "+49 (30) fünf fünf fünf-null eins 00"),
     ],
@@ -84,6 +104,8 @@ def test_disguised_data_is_mapped_back_to_its_source_characters(kind, disguised)
         "Visit us at example.org, or meet at noon. One of two dot patterns was at fault.",
         "Version 1.2.3 of 300.1.1.1 has 4111 1111 1111 1112 parts, plus one or two.",
         "Привет, как дела? Un deux trois, uno dos tres.",
+        "Oh, a double two is a point in case. Follow us @example.org for 20%40 off &#38; a b c d e f g.",
+        "The (plus) sign, lo and behold, in 1990/1991/1992/1997 and 4111.1111.1111.1112.",
     ],
 )
 def test_prose_is_left_alone(text):
@@ -96,7 +118,7 @@ def test_neighbouring_and_overlapping_finds_are_all_masked():
     assert masked("au +1 (555) 555-0100 un jour") == "au <PHONE> un jour"
 
 
-@pytest.mark.parametrize("unit", "a|1|1 |1.|a@|+1 |one |a at |a.|а|a dot |a at a dot ".split("|"))
+@pytest.mark.parametrize("unit", "a|1|1 |1.|a@|+1 |one |a at |a.|а|a dot |a at a dot |é|l|l1|a |a point |a-".split("|"))
 def test_long_repetitive_texts_take_linear_time(unit):
     began = time.process_time()
     personal_spans(unit * 50_000)
