@@ -6,7 +6,7 @@ result, whatever the lengths of the intervals and however busy one calendar is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_lookup, stack_tables
@@ -76,12 +76,11 @@ def overlap_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stretches of each group that two intervals cover; touching is not overlapping.
 
     A group holds the intervals of two parties, and those of one party must not overlap each other,
-    as with the result of `free_intervals`.
+    as with the result of `free_intervals`. A large group is swept by several tasks.
     """
-    earlier = Window.partitionBy(*by).orderBy("start", "stop")
-    covered_until = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = materialize(intervals.select(*by, "start", "stop"))
     return (
-        intervals.withColumn("covered_until", covered_until)
+        with_running(spans, "covered_until", "stop", ["start", "stop"], by, "max", inclusive=False)
         .where("start < covered_until")
         .select(*by, "start", F.least("stop", "covered_until").alias("stop"))
     )

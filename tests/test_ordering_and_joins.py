@@ -174,3 +174,12 @@ def test_touching_intervals_do_not_overlap(spark):
     both = [(1, *span) for span in [(9, 10), (11, 13), (14, 17), (10, 12), (15, 16)]]
     overlaps = intervals.overlap_intervals(table(spark, "g int, start long, stop long", both), ["g"])
     assert_same_rows(overlaps, [(1, 11, 12), (1, 15, 16)])
+
+
+def test_overlaps_of_a_large_group_are_found_across_its_ranges(spark):
+    staggered = [(1, 10 * i + shift, 10 * i + shift + 4) for i in range(1000) for shift in (0, 3)]
+    enclosed = [(None, 0, 10_000), *[(None, 10 * i, 10 * i + 5) for i in range(1000)]]
+    equal = [(3, 10 * i, 10 * i + 5) for i in range(200)]
+    spans = table(spark, "g int, start long, stop long", [*staggered, *enclosed, *equal, *equal])
+    expected = [*[(1, 10 * i + 3, 10 * i + 4) for i in range(1000)], *enclosed[1:], *equal]
+    assert_same_rows(intervals.overlap_intervals(spans, ["g"]), expected)
