@@ -7,11 +7,13 @@ that two documents share is then extended to the full windows through it, and on
 
 Occurrences are grouped by hash and never paired. They cross the network packed by bucket, and each
 task first settles the repeats among its own rows, so a passage in a third of all documents is no
-hot key. The texts are shuffled once.
+hot key. With very many buckets they go by way of relays, which settle repeats again and keep the
+packs full. The texts are shuffled once.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,27 @@ from tallyard.runtime import shuffle_width
 # One bucket, which a task holds in memory, gets the anchors of this much text.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TEXT_BYTES_PER_DEAL = 2 * 2**20
+# Dealt to more buckets than this, packs would hold too few occurrences to be worth their rows.
+MAX_FAN_OUT = 2**14
 # Occurrences that come with their `keys` are still to be compared. Those without are known to match.
-_PACKED = "bucket long, postings binary, keys binary"
+# On the way to a relay, the former also have `routes`: their final buckets.
+_PACKED = "bucket long, postings binary, keys binary, routes binary"
+_ROUTE = np.dtype("<u4")
 _POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Finds the occurrences of hashed windows for which `matches(doc, least_doc, greatest_doc)`."""
+    """Finds the occurrences of hashed windows for which `matches(doc, least_doc, greatest_doc)`.
+
+    While `n_relays` lie ahead, a pack serves a range of buckets, which each relay narrows.
+    """
 
     key_type: np.dtype
     matches: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     n_buckets: int
+    n_relays: int
+    fan_out: int
 
     def deal(
         self, keys: np.ndarray, routes: np.ndarray, docs: np.ndarray, places: np.ndarray
@@ -50,28 +61,49 @@ class _Search:
         buckets = self._buckets(routes[asked])
         order = buckets.argsort(kind="stable")
         asked = asked[order]
-        yield _packed(buckets[order], docs[asked], places[asked], keys[asked].astype(self.key_type))
+        onward = (routes[asked] % self.n_buckets).astype(_ROUTE) if self.n_relays else None
+        yield _packed(buckets[order], docs[asked], places[asked], keys[asked].astype(self.key_type), onward)
 
     def places_by_document(self, dealt: DataFrame, name: str) -> DataFrame:
         """For each document with matching occurrences, their postings as the column `name`."""
 
-        def match(bucket: pa.Table) -> pa.Table:
-            asked, known = bucket.drop_null(), bucket.filter(bucket["keys"].is_null())
-            keys = np.frombuffer(raw_bytes(asked["keys"].combine_chunks())[0], self.key_type)
-            _, docs, places = decode_postings(asked["postings"].combine_chunks())
+        def match(packs: pa.Table) -> pa.Table:
+            (keys, _, docs, places), (known_docs, known_places) = self._unpacked(packs)
             is_match = self.matches(docs, *_range_by_key(keys, docs))
-            _, known_docs, known_places = decode_postings(known["postings"].combine_chunks())
             matches = np.append(known_docs, docs[is_match]), np.append(known_places, places[is_match])
             return pa.table(self._packed_matches(*matches))
 
-        def gather(bucket: pa.Table) -> pa.Table:
-            _, docs, places = decode_postings(bucket["postings"].combine_chunks())
+        def gather(packs: pa.Table) -> pa.Table:
+            _, docs, places = decode_postings(packs["postings"].combine_chunks())
             order = np.lexsort((places, docs))
             docs, bounds = docs[order], _run_bounds(docs[order])
             return pa.table({"doc_id": docs[bounds[:-1]], name: encode_postings(docs, places[order], bounds)})
 
-        matched = dealt.groupBy("bucket").applyInArrow(match, _PACKED)
-        return matched.groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} binary")
+        matched = self._delivered(dealt).groupBy("bucket").applyInArrow(match, _PACKED)
+        return self._delivered(matched).groupBy("bucket").applyInArrow(gather, f"doc_id long, {name} binary")
+
+    def _delivered(self, dealt: DataFrame) -> DataFrame:
+        """The packs after all relays. A range has as many relays as buckets, so each gets a bucket's load."""
+        if not self.n_relays:
+            return dealt
+        nearer = replace(self, n_relays=self.n_relays - 1)
+
+        def deal_again(packs: pa.Table) -> pa.Table:
+            asked, known = nearer._unpacked(packs)
+            return pa.Table.from_batches([*nearer.deal(*asked), nearer._packed_matches(*known)])
+
+        relayed = dealt.withColumn("relay", F.pmod(F.xxhash64("postings"), self.fan_out**self.n_relays))
+        return nearer._delivered(relayed.groupBy("bucket", "relay").applyInArrow(deal_again, _PACKED))
+
+    def _unpacked(self, packs: pa.Table) -> tuple[tuple, tuple]:
+        """Keys, routes, documents and places of the open occurrences; documents and places of the matches."""
+        asked, known = packs.filter(packs["keys"].is_valid()), packs.filter(packs["keys"].is_null())
+        keys, routes = (
+            np.frombuffer(raw_bytes(asked[name].combine_chunks())[0], kind)
+            for name, kind in (("keys", self.key_type), ("routes", _ROUTE))
+        )
+        asked, known = (decode_postings(part["postings"].combine_chunks())[1:] for part in (asked, known))
+        return (keys, routes, *asked), known
 
     def _packed_matches(self, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         """Matches go to a bucket chosen by their document, in the order that leaves the least gaps."""
@@ -80,8 +112,9 @@ class _Search:
         return _packed(buckets[order], docs[order], places[order])
 
     def _buckets(self, routes: np.ndarray) -> np.ndarray:
+        ranges = routes % self.n_buckets // self.fan_out**self.n_relays
         # NumPy sorts narrow integers much faster.
-        return (routes % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        return ranges.astype(np.min_scalar_type(self.n_buckets))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int | None = None) -> DataFrame:
@@ -105,10 +138,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
     doc_id, text = F.col("doc_id").cast("long"), text_or_empty("text")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(shuffle_width(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_relays = int(math.log(n_buckets, MAX_FAN_OUT))
+    routing = n_buckets, n_relays, math.ceil(n_buckets ** (1 / (n_relays + 1)))
     # A false match of anchors only costs an extension, so their keys can be short. The place of a
     # window includes a hash of its text, which tells apart rows with the same id.
-    shared = _Search(np.dtype("<u4"), lambda doc, least, greatest: least < greatest, n_buckets)
-    repeated = _Search(np.dtype("<u8"), lambda doc, least, greatest: least < doc, n_buckets)
+    shared = _Search(np.dtype("<u4"), lambda doc, least, greatest: least < greatest, *routing)
+    repeated = _Search(np.dtype("<u8"), lambda doc, least, greatest: least < doc, *routing)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, n_bytes=_TEXT_BYTES_PER_DEAL):
@@ -165,13 +200,19 @@ def difference_cover(period: int) -> list[int]:
 
 
 def _packed(
-    buckets: np.ndarray, docs: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
+    buckets: np.ndarray,
+    docs: np.ndarray,
+    places: np.ndarray,
+    keys: np.ndarray | None = None,
+    routes: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     """One `_PACKED` row for each run of occurrences with the same bucket."""
     bounds = _run_bounds(buckets)
-    postings = encode_postings(docs, places, bounds)
-    keys = pa.nulls(len(postings), pa.binary()) if keys is None else cut_at(keys.tobytes(), bounds * keys.itemsize)
-    return pa.record_batch({"bucket": buckets[bounds[:-1]].astype(np.int64), "postings": postings, "keys": keys})
+    columns = {"bucket": buckets[bounds[:-1]].astype(np.int64), "postings": encode_postings(docs, places, bounds)}
+    absent = pa.nulls(len(bounds) - 1, pa.binary())
+    for name, values in (("keys", keys), ("routes", routes)):
+        columns[name] = absent if values is None else cut_at(values.tobytes(), bounds * values.itemsize)
+    return pa.record_batch(columns)
 
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from tallyard.llm import jobs
+from tallyard.llm import jobs, substrings
 from tallyard.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, passes_columns_through, prose
 from tests.support import assert_same_rows, plan_of, records, rows_of, settings
@@ -46,6 +46,20 @@ def test_matches_brute_force_at_every_alignment_and_on_odd_rows(spark, length, p
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("fan_out, n_relays", [(100, 0), (16, 1), (4, 2)])
+def test_relays_change_the_plan_but_not_the_result(spark, monkeypatch, fan_out, n_relays):
+    texts = [f"{prose(seed, seed % 40)} {prose(-1, 20 * (seed % 3))} {prose(seed, 30, 2)}" for seed in range(400)]
+    rows = [*enumerate([*texts, None, *texts[::7]]), (3, texts[5])]
+    monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", sum(map(len, texts)) // 40)
+    monkeypatch.setattr(substrings, "_TEXT_BYTES_PER_DEAL", 1000)
+    monkeypatch.setattr(substrings, "MAX_FAN_OUT", fan_out)
+
+    result = remove_repeated_passages(documents(spark, rows))
+    assert plan_of(result).count("deal_again") == 4 * n_relays
+    found = [(row["doc_id"], row["n_words"], row["text"].encode().split()) for row in rows_of(result)]
+    assert sorted(found) == sorted(brute_force(rows, 13))
+
+
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     result = remove_repeated_passages(documents(spark, [(1, "a b c"), (2, "x\n\na  b c\ty z\n")]), min_words=3)
     assert by_id(result)[2]["text"] == "x\n\n\ty z\n"
