@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def _main_text(outline: Outline, template: dict | None) -> str:
     template = template or _NO_TEMPLATE
     fixed = set(template["fixed"])
-    blocks = _without_menus(_without_furniture(outline))
+    blocks = _without_menus(outline, _without_furniture(outline))
     is_open = [token_of(block.text, block.element.role) not in fixed for block in blocks]
     if _is_copy(blocks, is_open):
         template = _NO_TEMPLATE
@@ -113,11 +113,21 @@ def _without_furniture(outline: Outline) -> list[Block]:
     ]
 
 
-def _without_menus(blocks: list[Block]) -> list[Block]:
+def _without_menus(outline: Outline, blocks: list[Block]) -> list[Block]:
+    """The blocks but those of slots that are mostly links. Among an article's paragraphs, such a slot is text."""
     excess = Counter()
     for element, text, link_chars in blocks:
         excess[element.role] += link_chars - MAX_LINK_SHARE * len(text)
-    return [block for block in blocks if excess[block.element.role] <= 0 or block.element.tag == "h1"]
+    in_article = _within(outline, {element for element in outline.elements if element.tag == "article"})
+    running = in_article & {element.parent for element, *_ in blocks if element.tag == "p" and excess[element.role] <= 0}
+    for element in outline.elements:
+        if element.parent in running and element.tag in TEXT_TAGS:
+            running.add(element)
+    return [
+        block
+        for block in blocks
+        if excess[block.element.role] <= 0 or block.element.tag == "h1" or block.element in running
+    ]
 
 
 def _article_element(outline: Outline, blocks: list[Block], template: dict) -> Element:

@@ -28,6 +28,8 @@ FURNITURE_WORDS = frozenset(
     advertisement advertising sponsor sponsored promo cookie cookies consent notice newsletter subscribe
     popup modal dialog comment comments replies""".split()
 )
+# Last words of a name that only give the shape: `share-button` is furniture, but `share-price` is not.
+SHAPE_WORDS = frozenset("bar box btn button buttons count icon icons item label link links slot text unit".split())
 # A start tag closes an open element of these names, if that is the innermost.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
@@ -77,12 +79,21 @@ def _read_tag(markup: str) -> tuple[str | None, str | None, str, frozenset[str]]
     if start in HEADING_TAGS:
         values.pop("id", None)
     names = [" ".join(_NAME_WORD.findall(values.get(key, ""))).lower() for key in ("class", "id", "role")]
-    signs = FURNITURE_WORDS.intersection(" ".join(names).split()) | (FURNITURE_TAGS & {start})
+    signs = FURNITURE_WORDS.intersection(" ".join(names).split())
+    if signs and start in INLINE_TAGS:
+        signs &= _telling_words(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+    signs |= FURNITURE_TAGS & {start}
     if any(map(_HIDDEN.match, attributes)):
         signs |= {"hidden"}
     return start, end, names[0] or names[1], signs
 
 
+def _telling_words(names: str) -> set[str]:
+    """Of each name, the last word that says what the element is. Running text is cut only for those."""
+    words = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
+    return {next((word for word in reversed(own) if word not in SHAPE_WORDS), "") for own in words}
+
+
 class OutlineReader:
     """Reads pages one after another, and remembers the tags that it has seen lately."""
 
@@ -103,6 +114,9 @@ class OutlineReader:
             if tag in INLINE_TAGS:
                 if tag == "a":
                     in_link = not end and "href" in markup.lower()
+                # In a listing, a class such as `comment` only colours the code.
+                if signs and self._n_open.get("pre"):
+                    signs -= FURNITURE_WORDS
                 if not end and (signs or muted[-1:] == [tag]):
                     muted.append(tag)
                 elif not start and muted[-1:] == [tag]:
