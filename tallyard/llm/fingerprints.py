@@ -10,21 +10,24 @@ text they share. They guard against chance collisions, not against forged ones.
 """
 
 import math
+from collections.abc import Sequence
 from hashlib import shake_128
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.batches import per_text, struct_of, text_or_empty
+from tallyard.functions.arrays import from_matrix
+from tallyard.llm.batches import per_text, scratch_name, struct_of, text_or_empty
 from tallyard.llm.words import cut_at, raw_bytes
 
 IDENTITY_LANES = 32
 LIKENESS_LANES = 128
+_N_LANES = IDENTITY_LANES + LIKENESS_LANES
 LANE = np.dtype("<i2")
-EMPTY = bytes((IDENTITY_LANES + LIKENESS_LANES) * LANE.itemsize)
+EMPTY = bytes(_N_LANES * LANE.itemsize)
 
 _IDENTITY_BYTES = IDENTITY_LANES * LANE.itemsize
 _DIGEST_BYTES = _IDENTITY_BYTES + LIKENESS_LANES // 8
@@ -53,6 +56,29 @@ def updated(old: Column | str, inserted: Column | str, deleted: Column | str) ->
     return per_text(update, "binary", inserted, text_or_empty(deleted), old)
 
 
+def sum_fingerprints(rows: DataFrame, by: Sequence[str], column: str = "fingerprint") -> DataFrame:
+    """`by` and `column`: for each group, the fingerprint of all its rows' paragraphs together.
+
+    That compares whole sources or snapshots, however their text is cut into documents. It also applies
+    any number of changes to stored fingerprints, if each change is a row that was `updated` from null.
+    Tasks sum their own rows first, so a group may be of any size. A null fingerprint stands for `EMPTY`,
+    null keys form a group, a repeated row counts each time, and no rows give no groups.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(fingerprints: pa.Array) -> pa.Array:
+        return from_matrix(_lanes(fingerprints).astype(np.int64))
+
+    @F.arrow_udf("binary")
+    def packed(sums: pa.Array) -> pa.Array:
+        return _packed(sums.flatten().fill_null(0).to_numpy().astype(LANE).reshape(-1, _N_LANES))
+
+    lanes = scratch_name()
+    sums = F.array(*[F.sum(F.col(lanes)[i]) for i in range(_N_LANES)])
+    totals = rows.select(*by, unpacked(column).alias(lanes)).groupBy(*by).agg(sums.alias(lanes))
+    return totals.select(*by, packed(lanes).alias(column))
+
+
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From two fingerprints, the share of their texts that lies in common paragraphs, from 0 to 1.
 
@@ -89,7 +115,7 @@ def _sums(texts: pa.Array) -> np.ndarray:
     lengths = pc.binary_length(paragraphs).to_numpy()
     owners, kept = np.arange(len(texts)).repeat(lines.value_lengths()), np.flatnonzero(lengths)
 
-    sums = np.zeros((len(texts), IDENTITY_LANES + LIKENESS_LANES), LANE)
+    sums = np.zeros((len(texts), _N_LANES), LANE)
     for part in np.array_split(kept, math.ceil(len(kept) / _PARAGRAPHS_AT_A_TIME) or 1):
         digests = b"".join(shake_128(line).digest(_DIGEST_BYTES) for line in paragraphs.take(part).to_pylist())
         digests = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
@@ -107,4 +133,4 @@ def _packed(lanes: np.ndarray) -> pa.Array:
 
 def _lanes(fingerprints: pa.Array) -> np.ndarray:
     data, _ = raw_bytes(fingerprints.cast(pa.large_binary()).fill_null(EMPTY))
-    return np.frombuffer(data, LANE).reshape(len(fingerprints), IDENTITY_LANES + LIKENESS_LANES)
+    return np.frombuffer(data, LANE).reshape(len(fingerprints), _N_LANES)

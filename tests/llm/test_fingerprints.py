@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.llm.fingerprints import EMPTY, compared, fingerprint, likeness, updated
+from tallyard.llm.fingerprints import EMPTY, compared, fingerprint, likeness, sum_fingerprints, updated
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support import table
+from tests.support import assert_same_rows, rows_of, table
 
 
 def paragraphs(seeds):
@@ -38,6 +38,22 @@ def test_an_update_equals_the_fingerprint_of_the_changed_text(spark):
     assert rows.select(agrees, from_nothing).collect() == [(True, True)] * len(changes)
 
 
+def test_summed_changes_equal_the_fingerprint_of_each_groups_final_text(spark):
+    changes = [
+        *[("hot", "a", None)] * 70_000,
+        ("edited", paragraphs(range(5)), None),
+        ("edited", paragraphs([7]), paragraphs([0, 1])),
+        ("edited", None, paragraphs([2])),
+        (None, "b", "b"),
+    ]
+    final = [("hot", "a\n" * 70_000), ("edited", paragraphs([7, 4, 3])), (None, None)]
+    rows = table(spark, "source string, inserted string, deleted string", changes).repartition(3)
+    rows = rows.withColumn("fingerprint", updated(F.lit(None).cast("binary"), "inserted", "deleted"))
+    expected = table(spark, "source string, text string", final).withColumn("fingerprint", fingerprint("text"))
+    assert_same_rows(sum_fingerprints(rows, ["source"]), rows_of(expected.drop("text")))
+    assert not sum_fingerprints(rows.limit(0), ["source"]).collect()
+
+
 def test_likeness_estimates_the_share_of_common_text(spark):
     pairs = [
         (common / 20, paragraphs(range(start, start + 20)), paragraphs(range(start + 20 - common, start + 40 - common)))
