@@ -17,7 +17,8 @@ def canonical_json(text: Column | str) -> Column:
 def schema_violations(text: Column, schema: Column) -> Column:
     """`<path>: <keyword>` for each rule of the JSON `schema` that the JSON `text` breaks.
 
-    The keywords are `type`, `enum`, `minimum`, `maximum`, `required`, `properties`, `items` and
+    The keywords are `type`, `enum`, `const`, `minimum`, `maximum` and their exclusive forms, `minLength`,
+    `maxLength`, `minItems`, `maxItems`, `uniqueItems`, `required`, `properties`, `items` and
     `additionalProperties`, at any depth; others are ignored. Null or malformed input breaks no rule.
     """
 
@@ -62,6 +63,8 @@ def _broken_rules(node: Column) -> Column:
     types = F.create_map(*[F.lit(part) for pair in _TYPES.items() for part in pair])
     kind = F.coalesce(F.try_element_at(types, F.left(text, F.lit(1))), F.when(text.isNotNull(), "number"))
     number = F.when(kind == "number", text.try_cast("double"))
+    length = F.when(kind == "string", F.length(value.cast("string")))
+    items = F.transform(F.try_variant_get(value, "$", _ARRAY), lambda item: F.to_json(item))
 
     def rule(keyword: str, rule_type: str) -> Column:
         return F.try_variant_get(schema, f"$.{keyword}", rule_type)
@@ -73,8 +76,17 @@ def _broken_rules(node: Column) -> Column:
         "additionalProperties": F.to_json(schema) == "false",
         "type": ~(F.array_contains(allowed, kind) | is_integer),
         "enum": ~F.exists(rule("enum", _ARRAY), lambda choice: F.to_json(choice) == text),
-        "minimum": number < rule("minimum", "double"),
-        "maximum": number > rule("maximum", "double"),
+        # The rule stands first, so that the value is not even measured if the schema lacks it.
+        "const": F.to_json(rule("const", "variant")) != text,
+        "minimum": rule("minimum", "double") > number,
+        "maximum": rule("maximum", "double") < number,
+        "exclusiveMinimum": rule("exclusiveMinimum", "string").try_cast("double") >= number,
+        "exclusiveMaximum": rule("exclusiveMaximum", "string").try_cast("double") <= number,
+        "minLength": rule("minLength", "long") > length,
+        "maxLength": rule("maxLength", "long") < length,
+        "minItems": rule("minItems", "long") > F.array_size(items),
+        "maxItems": rule("maxItems", "long") < F.array_size(items),
+        "uniqueItems": F.when(rule("uniqueItems", "boolean"), F.array_distinct(items) != items),
         "required": F.size(absent) > 0,
     }
     found = [F.when(is_broken, F.concat(node["path"], F.lit(f": {name}"))) for name, is_broken in broken.items()]

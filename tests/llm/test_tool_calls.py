@@ -160,3 +160,25 @@ def test_schemas_are_checked_at_any_depth(spark):
     }
     values = table(spark, "value string", zip(cases))
     assert dict(values.select("value", schema_violations(F.col("value"), F.lit(json.dumps(SCHEMA)))).collect()) == cases
+
+
+def test_each_bound_accepts_its_limit_and_ignores_values_of_other_types(spark):
+    # Each rule with a value that breaks it and some that do not.
+    rules = [
+        ("const", {"a": 1, "b": 2}, {"a": 1}, [{"b": 2, "a": 1}]),
+        ("const", None, 0, [None]),
+        ("exclusiveMinimum", 0, 0, [0.5, "0"]),
+        ("exclusiveMaximum", 1.5, 1.5, [1, True]),
+        ("minLength", 2, "😀", ["é\n", 7, None]),
+        ("maxLength", 1, "ab", ["😀", 123, ["a", "b"]]),
+        ("minItems", 1, [], [[None], "", {}]),
+        ("maxItems", 1, [1, 2], [[[1, 2]], "[1, 2]"]),
+        ("uniqueItems", True, [{"a": 1, "b": 2}, {"b": 2, "a": 1}], [[1, "1", None], []]),
+    ]
+    cases = [
+        (json.dumps({keyword: bound}), json.dumps(value), [] if number else [f"$: {keyword}"])
+        for keyword, bound, broken, sound in rules
+        for number, value in enumerate([broken, *sound])
+    ]
+    rows = table(spark, "schema string, value string", [case[:2] for case in cases])
+    assert rows.select("*", schema_violations(F.col("value"), F.col("schema"))).collect() == cases
