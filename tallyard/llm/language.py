@@ -146,7 +146,12 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: LanguageNetwork, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the network's languages with at least `min_score`."""
+    """The rows, unchanged, whose text is in one of the network's languages with at least `min_score`.
+
+    A network that knows no language has no grounds to reject a text, so then all with a letter stay.
+    """
+    if not network.languages:
+        return docs.where(text_or_empty("text").rlike(_LETTER))
 
     def is_identified(texts: pa.Array) -> pa.Array:
         language, score = network.predict(texts).flatten()

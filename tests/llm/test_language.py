@@ -54,6 +54,12 @@ def test_filtering_keeps_clear_rows_as_they_are(spark, network):
     assert_same_rows(keep_identified(docs, network, min_score=0.9), rows_of(documents(spark, clear)))
 
 
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark, labelled):
+    ignorant = LanguageNetwork.fit(labelled.selectExpr("text", "CAST(NULL AS string) AS lang"))
+    kept = keep_identified(documents(spark, [(1, "é"), (2, None), (3, "1 ... 2"), (4, prose(4, 9))]), ignorant)
+    assert set(by_id(kept)) == {1, 4} and passes_columns_through(kept)
+
+
 def test_empty_tables(spark, labelled, network):
     ignorant = LanguageNetwork.fit(labelled.limit(0))
     assert by_id(identify_languages(documents(spark, [(1, "text")]), ignorant))[1]["lang_pred"] == "und"
