@@ -21,6 +21,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are mostly in one of the languages learnt from their `lang` labels.
 
     Null texts and texts without a letter go. A document with a null `lang` is judged like any other.
+    If no document has a `lang`, there is nothing to learn from, and all texts with a letter stay.
     """
     return keep_identified(spread(docs), LanguageNetwork.fit(docs), min_score=0.5)
 
