@@ -1,11 +1,12 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
 from tallyard.runtime import broadcast_limit, materialize, shuffle_width
 
@@ -59,11 +60,19 @@ def salted_join(
     is_hot = key.isin([row.key for row in counts.orderBy(F.desc("count")).head(HOT_KEYS)])
 
     # A hash, unlike a random number, sends a row the same way when its task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), salts)
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    draw = F.pmod(F.hash(F.spark_partition_id(), *map(_hashable, rows.schema)), salts)
+    salt = f"_salt_{uuid.uuid4().hex}"
+    dealt = rows.withColumn(salt, F.when(is_hot, draw).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(copies))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = lookup.withColumn(salt, F.explode(copies))
+    return dealt.join(copied, [*on, salt], how).drop(salt)
+
+
+def _hashable(field: StructField) -> Column:
+    """A column of any name and type. Spark cannot hash maps and variants, or what holds them, but as text."""
+    column = F.col(f"`{field.name.replace('`', '``')}`")
+    is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    return column if is_plain else column.cast("string")
 
 
 def with_group_stats(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -102,6 +102,15 @@ def test_group_stats_are_the_same_broadcast_or_salted(spark, skewed, either_way)
     assert_same_rows(result, [(key, i, x, None if key is None else sizes[key]) for i, key, x in skewed])
 
 
+def test_salting_takes_columns_of_any_name_and_type(spark):
+    odd = ["map('a', id) AS headers", "array(parse_json('1')) AS json", "'theirs' AS _salt", "id AS `a.b`"]
+    rows = spark.range(100).selectExpr("id % 2 AS key", *odd)
+    joined = joins.salted_join(rows, table(spark, "key long, name string", [(1, "odd")]), ["key"])
+    assert joined.columns == [*rows.columns, "name"]
+    expected = [(i, "theirs", "odd" if i % 2 else None) for i in range(100)]
+    assert_same_rows(joined.select("headers.a", "_salt", "name"), expected)
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) as key")
     lookup = spark.range(30_000).selectExpr("id as key").hint("merge")
