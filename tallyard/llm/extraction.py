@@ -119,7 +119,8 @@ def _without_menus(outline: Outline, blocks: list[Block]) -> list[Block]:
     for element, text, link_chars in blocks:
         excess[element.role] += link_chars - MAX_LINK_SHARE * len(text)
     in_article = _within(outline, {element for element in outline.elements if element.tag == "article"})
-    running = in_article & {element.parent for element, *_ in blocks if element.tag == "p" and excess[element.role] <= 0}
+    paragraphs = [element for element, *_ in blocks if element.tag == "p" and excess[element.role] <= 0]
+    running = in_article & {paragraph.parent for paragraph in paragraphs}
     for element in outline.elements:
         if element.parent in running and element.tag in TEXT_TAGS:
             running.add(element)

@@ -58,6 +58,7 @@ class _Search:
         is_match, asked = self.matches(docs, least, greatest), np.flatnonzero(docs == least)
         yield self._packed_matches(docs[is_match], places[is_match])
 
+        asked = asked[_distinct(keys[asked], docs[asked], places[asked])]
         buckets = self._buckets(routes[asked])
         order = buckets.argsort(kind="stable")
         asked = asked[order]
@@ -75,7 +76,7 @@ class _Search:
 
         def gather(packs: pa.Table) -> pa.Table:
             _, docs, places = decode_postings(packs["postings"].combine_chunks())
-            order = np.lexsort((places, docs))
+            order = _distinct_order(docs, places)
             docs, bounds = docs[order], _run_bounds(docs[order])
             return pa.table({"doc_id": docs[bounds[:-1]], name: encode_postings(docs, places[order], bounds)})
 
@@ -108,7 +109,7 @@ class _Search:
     def _packed_matches(self, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         """Matches go to a bucket chosen by their document, in the order that leaves the least gaps."""
         buckets = self._buckets(mix(docs.astype(np.uint64)))
-        order = np.lexsort((places, docs, buckets))
+        order = _distinct_order(buckets, docs, places)
         return _packed(buckets[order], docs[order], places[order])
 
     def _buckets(self, routes: np.ndarray) -> np.ndarray:
@@ -126,8 +127,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
     shorter anchors, and the same result.
 
     A null text counts as empty. A row with a null id neither loses words nor takes any from others.
-    Rows with the same id take nothing from each other, and each gets its own result. Texts of any
-    length are read whole. Input columns with the two added names are replaced, and all others pass through.
+    Rows with the same id take nothing from each other, and each gets its own result, however often it is
+    repeated. Texts of any length are read whole, and an empty table gives an empty result. Input columns
+    with the two added names are replaced, and all others pass through.
     """
     period = period or (min_words + 1) // 2
     if not 1 <= period <= min_words:
@@ -215,6 +217,20 @@ def _packed(
     return pa.record_batch(columns)
 
 
+def _distinct_order(*columns: np.ndarray) -> np.ndarray:
+    """One index for each distinct row of the columns, in sort order. Repeats come from repeated documents."""
+    order = np.lexsort(columns[::-1])
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = np.any([np.diff(column[order]) != 0 for column in columns], axis=0)
+    return order[is_new]
+
+
+def _distinct(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One index for each distinct occurrence, in the given order. A hash rules repeats out more cheaply."""
+    hashes = np.sort(mix(mix(docs.astype(np.uint64)) + places.astype(np.uint64)) + keys)
+    return np.arange(len(keys)) if np.diff(hashes).all() else np.sort(_distinct_order(keys, docs, places))
+
+
 def _run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and where the last one ends."""
     is_bound = np.ones(len(values) + 1, bool)

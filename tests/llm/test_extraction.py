@@ -87,7 +87,7 @@ SITES = {
         (f"<article class=has-ads><h1>A</h1><h2><a id=b>B</a></h2></article><aside>{prose(1, 50)}", ["A", "B"]),
         ("<article><h1>This</h1><p>story</article><article><h2>Another</h2><p>one</article>", ["This", "story"]),
         ("<div class=part1><p>The long first part</div><div class=part2><p>More", ["The long first part", "More"]),
-        ("<p>At <span class=share-price>$4</span><a class='x shareButton'>Tell</a> now<b class=ad>Buy</b>", ["At $4 now"]),
+        ("<p>At <i class=share-price>$4</i><a class='x shareButton'>Tell</a> now<b class=ad>Buy</b>", ["At $4 now"]),
         ("<pre>x = 1 <span class=code-comment># one</span><button>Copy</button></pre>", ["x = 1 # one"]),
         (
             "<ul><li><a href=/>Home</a></ul><article><h2><a href=#a>Books</a></h2><p>Read<ul><li><a href=/b>It</a></ul>"

@@ -60,6 +60,13 @@ def test_relays_change_the_plan_but_not_the_result(spark, monkeypatch, fan_out,
     assert sorted(found) == sorted(brute_force(rows, 13))
 
 
+def test_the_matches_of_a_much_repeated_row_are_not_multiplied(spark):
+    # If each copy got the matches of all copies, that would make ten billion.
+    rows = [(1, prose(1, 40)), *[(2, f"{prose(1, 40)} end")] * 20_000]
+    counts = remove_repeated_passages(documents(spark, rows)).groupBy("doc_id", "n_removed").count()
+    assert_same_rows(counts, [(1, 0, 1), (2, 40, 20_000)])
+
+
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     result = remove_repeated_passages(documents(spark, [(1, "a b c"), (2, "x\n\na  b c\ty z\n")]), min_words=3)
     assert by_id(result)[2]["text"] == "x\n\n\ty z\n"
