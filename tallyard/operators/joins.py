@@ -27,16 +27,20 @@ def join_lookup(
 
 def lookup_joiner(lookup: DataFrame, on: Sequence[str], how: str = "left") -> Callable[[DataFrame], DataFrame]:
     """`join_lookup` as a function of the rows, for a lookup that is computed and measured only once."""
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    lookup, n_bytes = _materialize_and_measure(lookup)
+    if n_bytes <= broadcast_limit(lookup.sparkSession):
         return lambda rows: rows.join(F.broadcast(lookup), list(on), how)
     return lambda rows: salted_join(rows, lookup, on, how)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure `df` against the session's broadcast limit."""
+def _materialize_and_measure(df: DataFrame) -> tuple[DataFrame, int]:
+    """`df` materialized, and its bytes as counted by the same tasks. A task that runs twice can only add."""
     row_bytes = sum(map(_field_bytes, df.schema), F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(df.sparkSession)
+    metric = f"size_{uuid.uuid4().hex}"
+    observed = df.observe(metric, F.sum(row_bytes))
+    kept = materialize(observed)
+    # An `Observation` would wait for a listener event, which a busy cluster may drop.
+    return kept, observed._jdf.queryExecution().observedMetrics().apply(metric).get(0) or 0
 
 
 def _field_bytes(field: StructField) -> Column | int:

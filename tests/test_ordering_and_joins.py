@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators import intervals, joins, ordering, quantiles
 from tallyard.operators.chains import follow_chains
+from tallyard.runtime import BROADCAST_SETTING
 from tests.support import INF, NAN, assert_same_rows, plan_of, settings, table
 
 
@@ -102,6 +103,15 @@ def test_group_stats_are_the_same_broadcast_or_salted(spark, skewed, either_way)
     assert_same_rows(result, [(key, i, x, None if key is None else sizes[key]) for i, key, x in skewed])
 
 
+@pytest.mark.parametrize("n_rows, is_broadcast", [(0, True), (90, True), (110, False)])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, n_rows, is_broadcast):
+    lookup = spark.range(200).where(F.col("id") < n_rows).groupBy("id").agg(F.repeat(F.lit("é"), 500).alias("name"))
+    with settings(spark, {BROADCAST_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.join_lookup(spark.range(200), lookup.repartition(3), ["id"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+        assert joined.where("name IS NOT NULL").count() == n_rows
+
+
 def test_salting_takes_columns_of_any_name_and_type(spark):
     odd = ["map('a', id) AS headers", "array(parse_json('1')) AS json", "'theirs' AS _salt", "id AS `a.b`"]
     rows = spark.range(100).selectExpr("id % 2 AS key", *odd)
