@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tallyard.sources.folders import resolve
+
 BROADCAST_SETTING = "spark.tallyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 CONCURRENCY_SETTING = "spark.tallyard.concurrentJobs"
@@ -46,9 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: readers prune columns, and Spark knows the true size."""
+    """Like `materialize`, but as Parquet: readers prune columns, and Spark knows the true size.
+
+    The new folder that holds the rows is removed when the application ends.
+    """
     path = work_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, mode="errorifexists")
+    file_system, written = resolve(df.sparkSession, path)
+    file_system.deleteOnExit(written)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

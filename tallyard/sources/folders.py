@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path as that expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -13,7 +14,7 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, bool]:
 
     A path that does not exist has no entries.
     """
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return {}
     entries = file_system.listStatus(location)
@@ -22,11 +23,11 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, bool]:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether `path` is the output of a Spark write that ran to its end."""
-    file_system, marker = _resolve(spark, f"{path}/_SUCCESS")
+    file_system, marker = resolve(spark, f"{path}/_SUCCESS")
     return file_system.exists(marker)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
