@@ -2,7 +2,7 @@
 
 All word windows of the benchmark go into one automaton, which every executor gets. Each text is
 normalised, scanned once, and its matches are mapped back to offsets in the original. No text is
-shuffled.
+shuffled, unless the benchmark is too large for one automaton.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.arrays import to_lists
 from tallyard.llm.batches import per_text, scratch_name, struct_of, with_fields
+from tallyard.llm.window_filter import may_hold_any
 from tallyard.llm.words import Words, byte_classes, covered
 from tallyard.operators.joins import join_lookup
 from tallyard.runtime import stage
@@ -55,7 +56,8 @@ def find_contamination(
     and length. Input columns with the four names are replaced, and all others pass through.
 
     A benchmark whose windows measure more than `max_automaton_bytes` is split over several automata.
-    Each then takes its own pass over the texts, and the result is the same.
+    The further ones scan only the texts that a Bloom filter of all windows lets through, so the corpus
+    is not read again for each. The result is the same.
     """
     windows = stage(_windows(benchmark, window_words, item_texts))
     n_bytes = windows.agg(F.sum(F.octet_length(F.concat_ws("", "window", "item_id")))).first()[0] or 1
@@ -70,10 +72,11 @@ def find_contamination(
 
     key, earlier, passes = scratch_name(), scratch_name(), []
     docs = docs.withColumn(key, F.sha2("text", 256))
+    suspects = stage(docs.select(key, "text").where(may_hold_any("text", windows, _WORD_BYTES)).distinct())
     for part in range(1, n_parts):
         shared = automaton(part)
-        hit = with_fields(docs, _scan(shared, nothing)).where(F.col("n_hit") > 0)
-        passes.append(stage(hit.select(key, "hit_spans", "item_ids").distinct()))
+        hit = with_fields(suspects, _scan(shared, nothing)).where(F.col("n_hit") > 0)
+        passes.append(stage(hit.select(key, "hit_spans", "item_ids")))
         shared.destroy()
     merged = [F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids")]
     hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.struct(*merged).alias(earlier))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.batches import per_text, scratch_name, slices, struct_of, text_or_empty, with_fields
 from tallyard.llm.postings import decode_postings, encode_postings
-from tallyard.llm.words import Words, covered, cut_at, mix, raw_bytes
+from tallyard.llm.words import Words, covered, cut_at, mix, raw_bytes, window_hashes
 from tallyard.runtime import shuffle_width
 
 # One bucket, which a task holds in memory, gets the anchors of this much text.
@@ -152,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
             words = Words.split(part["text"])
             positions = words.positions()
             at = np.flatnonzero(in_cover[positions % period] & (words.remaining() >= anchor_words))
-            keys, _ = _window_hashes(words.hashes(), at, anchor_words)
+            keys, _ = window_hashes(words.hashes(), at, anchor_words)
             ids = part["doc_id"].to_numpy()[words.owners()[at]]
             yield from shared.deal(keys, keys >> 32, ids, positions[at])
 
@@ -165,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, period: int |
             at = np.flatnonzero(reached & (words.remaining() >= min_words))
             rows = words.owners()[at]
             places = (part["version"].to_numpy()[rows] << _POSITION_BITS) + at - words.firsts[rows]
-            hashes = _window_hashes(words.hashes(), at, min_words)
+            hashes = window_hashes(words.hashes(), at, min_words)
             yield from repeated.deal(*hashes, part["doc_id"].take(rows).to_numpy(), places)
 
     def cut(texts: pa.Array, versions: pa.Array, windows: pa.Array) -> pa.Array:
@@ -238,15 +238,6 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _window_hashes(word_hashes: np.ndarray, at: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of the `n_words` words from each of `at`."""
-    weights = mix(np.arange(1, 2 * n_words + 1, dtype=np.uint64)).reshape(n_words, 2, 1) | 1
-    sums = np.zeros((2, len(at)), np.uint64)
-    for step, weight in enumerate(weights):
-        sums += word_hashes[step:][at] * weight
-    return tuple(mix(sums))
-
-
 def _range_by_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence, the least and the greatest document that has its key."""
     order = keys.argsort()

@@ -45,6 +45,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def window_hashes(word_hashes: np.ndarray, at: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of the `n_words` words from each of `at`."""
+    weights = mix(np.arange(1, 2 * n_words + 1, dtype=np.uint64)).reshape(n_words, 2, 1) | 1
+    sums = np.zeros((2, len(at)), np.uint64)
+    for step, weight in enumerate(weights):
+        sums += word_hashes[step:][at] * weight
+    return tuple(mix(sums))
+
+
 def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` places lie in any of the half-open ranges."""
     opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in (starts, stops))
