@@ -4,6 +4,7 @@ import pytest
 
 from tallyard.ml import learners
 from tallyard.ml.design import Roles
+from tallyard.ml.selection import grid_search
 from tallyard.ml.training import Task, out_of_fold
 
 TASK = Task("id", "y", Roles(numeric=["x"]), is_classification=False)
@@ -27,3 +28,11 @@ def test_out_of_fold_fits_get_few_tasks(scattered):
     scored, _ = out_of_fold(TASK, scattered, 2, {"m": recording(seen)})
     assert seen == [(2, 300)] * 2
     assert scored.where("abs(pred_m - y) < 1e-6").count() == 600
+
+
+def test_the_fits_of_a_search_get_few_tasks(scattered):
+    seen = []
+    search = grid_search(TASK, scattered, {"m": recording(seen)}, {"m": {}}, "id", folds=2)
+    tasks, counts = zip(*seen)
+    assert tasks == (2, 2) and sum(counts) == 600
+    assert search.out_of_fold.where("abs(pred_m - y) < 1e-6").count() == 600
