@@ -37,3 +37,7 @@ def check_shared_fit(points, fit, target):
 
 def test_classification_trees(points):
     check_shared_fit(points, learners.fit_tree_classifier, "passed")
+
+
+def test_regression_trees(points):
+    check_shared_fit(points, learners.fit_tree_regressor, "amount")
