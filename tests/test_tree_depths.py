@@ -41,3 +41,7 @@ def test_classification_trees(points):
 
 def test_regression_trees(points):
     check_shared_fit(points, learners.fit_tree_regressor, "amount")
+
+
+def test_regression_forests(points):
+    check_shared_fit(points, learners.fit_forest_regressor, "amount")
