@@ -45,3 +45,7 @@ def test_regression_trees(points):
 
 def test_regression_forests(points):
     check_shared_fit(points, learners.fit_forest_regressor, "amount")
+
+
+def test_classification_forests(points):
+    check_shared_fit(points, learners.fit_forest_classifier, "passed")
