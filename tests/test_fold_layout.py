@@ -36,3 +36,10 @@ def test_the_fits_of_a_search_get_few_tasks(scattered):
     tasks, counts = zip(*seen)
     assert tasks == (2, 2) and sum(counts) == 600
     assert search.out_of_fold.where("abs(pred_m - y) < 1e-6").count() == 600
+
+
+def test_the_refit_of_a_stack_gets_few_tasks_and_predicts_the_unlabelled_rows(scattered):
+    seen, rows = [], scattered.selectExpr("id", "x", "if(id < 500, fold, null) as fold", "if(id < 500, y, null) as y")
+    scored, _ = out_of_fold(TASK, rows, 2, {"m": recording(seen)}, refit=True)
+    assert sorted(seen) == [(2, 250), (2, 250), (2, 500)]
+    assert scored.where("fold is null and abs(pred_m - 2 * x) < 1e-6").count() == 100
