@@ -71,7 +71,7 @@ def score_posts(feed: DataFrame, output: str) -> DataFrame:
             # Where ids are given out in order, a batch of mostly new posts has few of these.
             "id_range": F.left("post_id", F.length("post_id") - 3),
         }
-        append_new(table, scorer.score(texts).withColumns(keys), ["text_id"], cluster_by="id_range")
+        append_new(table, texts.withColumns(keys), ["text_id"], cluster_by="id_range", complete=scorer.score)
 
     drain(feed, score, f"{output}/verdicts_progress")
     return table.read().drop("text_id", "id_range")
